@@ -18,4 +18,15 @@ Sub-packages:
   vocabulary jobs.
 """
 
+import sys
+
 __version__ = "0.1.0"
+
+# Functions run inside Python workers (Arrow kernels) are shipped by value, so
+# executors need no installed copy of this package.
+try:
+    from pyspark import cloudpickle as _cloudpickle
+
+    _cloudpickle.register_pickle_by_value(sys.modules[__name__])
+except (ImportError, AttributeError, ValueError):
+    pass

@@ -101,6 +101,11 @@ def _top_k_block(q_ids, q_mat, c_ids, c_mat, k, exclude_self):
                          "similarity": pd.Series(out_s, dtype="float64")})
 
 
+def _fresh(df: DataFrame) -> DataFrame:
+    """Re-alias every column so two sides sharing lineage can be cogrouped."""
+    return df.select(*[F.col(c).alias(c) for c in df.columns])
+
+
 def _empty(schema: T.StructType) -> pd.DataFrame:
     return pd.DataFrame({f.name: pd.Series([], dtype=object) for f in schema.fields})
 
@@ -125,7 +130,7 @@ def _block_plan(q: DataFrame, c: DataFrame, block_rows: int):
         "part", "id", "vector",
         F.pmod(F.xxhash64("id"), F.col("cn")).cast("int").alias("cb"),
         F.explode(F.sequence(F.lit(0), F.col("qn") - 1)).alias("qb"))
-    return qq, cc
+    return qq, _fresh(cc)
 
 
 def blocked_top_k(queries: DataFrame, candidates: DataFrame, k: int,
@@ -201,8 +206,8 @@ def similar_word_pairs(vectors: DataFrame, threshold: float = 0.9,
     blk = F.pmod(F.xxhash64("id"), F.lit(nb)).cast("int")
     q = v.select("id", "vector", blk.alias("qb")).withColumn(
         "cb", F.explode(F.sequence(F.col("qb"), F.lit(nb - 1))))
-    c = v.select("id", "vector", blk.alias("cb")).withColumn(
-        "qb", F.explode(F.sequence(F.lit(0), F.col("cb"))))
+    c = _fresh(v.select("id", "vector", blk.alias("cb")).withColumn(
+        "qb", F.explode(F.sequence(F.lit(0), F.col("cb")))))
 
     def kernel(qdf: pd.DataFrame, cdf: pd.DataFrame) -> pd.DataFrame:
         if qdf.empty or cdf.empty:
