@@ -1,13 +1,44 @@
-"""Streaming queries over a folder of tables (filled in below)."""
+"""Streaming queries over a folder of tables.
 
+The ``log_messages`` table of the folder is read as a file stream and run to
+completion with an ``availableNow`` trigger; outputs and progress live in a
+fresh folder under the session's checkpoint folder.  Each function returns
+the final output table.
+"""
 
-def stream_corpus(spark, folder):
-    raise NotImplementedError
+from __future__ import annotations
 
+from pyspark.sql import DataFrame, SparkSession
 
-def stream_report(spark, folder):
-    raise NotImplementedError
+from cilex.plans import queries as Q
+from cilex.session import scratch_path
+from cilex.streaming import jobs as SJ
 
 
-def stream_vocabulary(spark, folder):
-    raise NotImplementedError
+def _topic_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return SJ.read_topic_files(spark, folder, glob="log_messages.parquet")
+
+
+def stream_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    root = scratch_path(spark, "stream-corpus")
+    q = SJ.stream_corpus(_topic_stream(spark, folder), f"{root}/lines", f"{root}/rejects",
+                         f"{root}/checkpoint")
+    q.awaitTermination()
+    return SJ.read_lines_table(spark, f"{root}/lines")
+
+
+def stream_report(spark: SparkSession, folder: str, model_date=None, k: int = Q.K) -> DataFrame:
+    root = scratch_path(spark, "stream-report")
+    d = model_date or Q.latest_dates(spark, folder)[0]
+    q = SJ.stream_report(_topic_stream(spark, folder), Q.versions(spark, folder), d,
+                         Q.stop_words(spark, folder), f"{root}/report", f"{root}/checkpoint", k)
+    q.awaitTermination()
+    return SJ.read_report_table(spark, f"{root}/report")
+
+
+def stream_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    root = scratch_path(spark, "stream-vocabulary")
+    q = SJ.stream_vocabulary(_topic_stream(spark, folder), Q.stop_words(spark, folder),
+                             f"{root}/counts", f"{root}/checkpoint")
+    q.awaitTermination()
+    return SJ.vocabulary_from_updates(spark, f"{root}/counts")
