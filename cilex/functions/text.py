@@ -83,10 +83,14 @@ def tokenize(c: str | Column) -> Column:
     one and concatenating the arrays gives the same tokens as tokenizing the
     lines joined with spaces.
     """
+    return F.filter(F.split(_rewrite(c), " +"), lambda t: t != F.lit(""))
+
+
+def _rewrite(c: str | Column) -> Column:
     text = _col(c)
     for pattern, replacement in _JAVA_TOKEN_RULES:
         text = F.regexp_replace(text, pattern, replacement)
-    return F.filter(F.split(text, " +"), lambda t: t != F.lit(""))
+    return text
 
 
 def simple_lower(c: str | Column) -> Column:
@@ -106,6 +110,24 @@ def normalize(tokens: str | Column, min_length: int = 4) -> Column:
     return F.filter(lowered, lambda t: F.length(t) >= min_length)
 
 
+def features(text: str | Column, stop_words: Iterable[str] = (), min_length: int = 4) -> Column:
+    """Tokens of a line, lower-cased, at least ``min_length`` code points, minus stop words.
+
+    Equal to ``without_words(normalize(tokenize(text)))`` but one pass: the
+    line is lower-cased before tokenizing (the rules do not depend on letter
+    case and simple lower-casing maps one code point to one), and the length
+    and stop-word tests share a single filter over the split text.
+    """
+    words = sorted(set(stop_words))
+    split = F.split(_rewrite(simple_lower(text)), " +")
+
+    def keep(t: Column) -> Column:
+        cond = F.length(t) >= min_length
+        return cond & ~t.isin(words) if words else cond
+
+    return F.filter(split, keep)
+
+
 def without_words(tokens: str | Column, words: Iterable[str]) -> Column:
     """Drop tokens equal to any of ``words``, keeping order and repeats."""
     words = sorted(set(words))

@@ -67,14 +67,29 @@ def strip_punctuation(clean_lines: DataFrame, column: str = "cleaned_message") -
 def line_features(clean_lines: DataFrame, stop_words: list[str],
                   text: str = "cleaned_message") -> DataFrame:
     """Add ``features``: the line's tokens, lower-cased, length-filtered, stop words removed."""
-    return clean_lines.withColumn(
-        "features", X.without_words(X.normalize(X.tokenize(text)), stop_words))
+    return clean_lines.withColumn("features", X.features(text, stop_words))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a narrow input over all cores before CPU-heavy text rules.
+
+    When a scan yields fewer splits than the cluster has task slots (one big
+    file, few row groups), rows are dealt round-robin to that many
+    partitions.  Inputs with at least as many splits, as any large input
+    has, are left as they are, so this never adds a shuffle at scale.
+    """
+    if df.isStreaming:
+        return df
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
 
 
 def topic_lines(topic: DataFrame, keep: tuple[str, ...] = (), failed: bool = False,
                 colors: bool = False, suffix: str = "xunit.xml") -> DataFrame:
     """Decoded, flattened, non-xunit, cleaned and non-blank lines of a topic."""
-    decoded = topic_source.decode_records(topic)
+    decoded = topic_source.decode_records(spread(topic))
     flat = R.exclude_artifacts(R.flatten_logs(decoded), suffix)
     if failed:
         flat = R.failed_only(flat)
@@ -154,8 +169,14 @@ def drop_short_documents(corpus: DataFrame, min_tokens: int = 3) -> DataFrame:
 
 
 def token_occurrences(lines: DataFrame, keep: tuple[str, ...] = ("artifact_url",)) -> DataFrame:
-    """One row per token occurrence: ``keep`` columns plus ``word``."""
-    return lines.select(*keep, F.explode("features").alias("word"))
+    """One row per token occurrence: ``keep`` columns plus ``word``.
+
+    ``explode_outer`` plus a null filter instead of ``explode``: Catalyst
+    would otherwise infer a ``size(features) > 0`` filter and push it below
+    the projection, evaluating the whole tokenizer twice per line.
+    """
+    return (lines.select(*keep, F.explode_outer("features").alias("word"))
+            .where(F.col("word").isNotNull()))
 
 
 def artifact_token_totals(lines: DataFrame) -> DataFrame:

@@ -53,19 +53,28 @@ def train_embeddings(corpus: DataFrame, vector_size: int = VECTOR_SIZE, min_coun
     from pyspark.ml.feature import Word2Vec
     from pyspark.ml.functions import vector_to_array
 
+    # Persisted around the fit: the emptiness check, MLlib's vocabulary pass
+    # and its training pass all read the same corpus.
     canonical = (corpus.select("artifact_url", "features")
                  .repartition(input_partitions, "artifact_url")
-                 .sortWithinPartitions("artifact_url"))
-    has_words = (canonical.select(F.explode("features").alias("w")).groupBy("w").count()
-                 .where(F.col("count") >= min_count).limit(1).count())
-    if has_words == 0:
-        raise EmptyVocabularyError(f"no token occurs at least {min_count} times")
-    w2v = Word2Vec(vectorSize=vector_size, minCount=min_count, seed=seed, windowSize=window_size,
-                   maxIter=max_iter, stepSize=step_size, numPartitions=num_partitions,
-                   inputCol="features", outputCol="vector")
-    model = w2v.fit(canonical)
-    return model.getVectors().select(
-        "word", vector_to_array("vector", dtype="float32").alias("vector"))
+                 .sortWithinPartitions("artifact_url")
+                 .persist())
+    try:
+        has_words = (canonical.select(F.explode_outer("features").alias("w"))
+                     .where(F.col("w").isNotNull()).groupBy("w").count()
+                     .where(F.col("count") >= min_count).limit(1).count())
+        if has_words == 0:
+            raise EmptyVocabularyError(f"no token occurs at least {min_count} times")
+        w2v = Word2Vec(vectorSize=vector_size, minCount=min_count, seed=seed,
+                       windowSize=window_size, maxIter=max_iter, stepSize=step_size,
+                       numPartitions=num_partitions, inputCol="features", outputCol="vector")
+        model = w2v.fit(canonical)
+        # The fitted vectors are held by the model, not derived from the
+        # corpus, so the corpus can be released once the fit returns.
+        return model.getVectors().select(
+            "word", vector_to_array("vector", dtype="float32").alias("vector"))
+    finally:
+        canonical.unpersist()
 
 
 def model_store(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,6 @@ from cilex.functions import text as X
 from cilex.operators import corpus as C
 from cilex.operators import records as R
 from cilex.operators import report as RP
-from cilex.operators import vocab as V
 from cilex.sources import topic as TS
 
 
@@ -18,13 +17,14 @@ def corpus_funnel(topic: DataFrame, stop_words: list[str], vectors: DataFrame,
                   min_tokens: int = 3, min_count: int = 3) -> DataFrame:
     """Rows surviving each stage, from raw messages to known keyword pairs.
 
-    Message-level stages are conditional counts of one pass over the topic;
-    the artifact and keyword stages are counts of the per-artifact and
-    per-(artifact, word) aggregates.
+    Two passes over the topic: message-level stages are conditional counts
+    of the decoded records; every later stage is derived from one
+    per-(artifact, word) count table, whose shuffle Spark reuses for all of
+    them.  Lines without tokens keep their artifact through a null word.
     """
-    decoded = TS.decode_records(topic)
+    decoded = TS.decode_records(C.spread(topic))
     flat = decoded.select(
-        "partition", "offset", (F.col("status") == S.STATUS_OK).alias("ok"),
+        (F.col("status") == S.STATUS_OK).alias("ok"),
         F.coalesce("original_url", F.lit("")).alias("original_url"),
         X.clean_message(F.coalesce("message", F.lit(""))).alias("cleaned_message"))
     non_xunit = F.col("ok") & ~F.col("original_url").endswith("xunit.xml")
@@ -35,14 +35,20 @@ def corpus_funnel(topic: DataFrame, stop_words: list[str], vectors: DataFrame,
         F.count(F.when(non_xunit, 1)).alias("non_xunit"),
         F.count(F.when(kept, 1)).alias("non_blank"))
     lines = C.corpus_lines(topic, stop_words)
-    totals = C.artifact_token_totals(lines).agg(
+    awc = (lines.select("artifact_url", F.explode_outer("features").alias("word"))
+           .groupBy("artifact_url", "word").agg(F.count("word").alias("n")))
+    per_artifact = awc.groupBy("artifact_url").agg(F.sum("n").alias("tokens"))
+    totals = per_artifact.agg(
         F.count(F.lit(1)).alias("artifacts"),
         F.coalesce(F.sum("tokens"), F.lit(0)).cast("long").alias("tokens"),
         F.count(F.when(F.col("tokens") >= min_tokens, 1)).alias("reportable_artifacts"))
-    kw = V.artifact_keywords(lines, min_tokens)
+    reportable = per_artifact.where(F.col("tokens") >= min_tokens).select("artifact_url")
+    kw = (awc.where(F.col("word").isNotNull()).join(reportable, "artifact_url", "left_semi")
+          .select("artifact_url", F.col("word").alias("keyword")))
     pairs = kw.agg(F.count(F.lit(1)).alias("keyword_pairs"))
     known = RP.known_keywords(kw, vectors).agg(F.count(F.lit(1)).alias("known_pairs"))
-    vocab = V.vocabulary(lines, min_count).agg(F.count(F.lit(1)).alias("vocabulary"))
+    vocab = (awc.where(F.col("word").isNotNull()).groupBy("word").agg(F.sum("n").alias("n"))
+             .where(F.col("n") >= min_count).agg(F.count(F.lit(1)).alias("vocabulary")))
     one = F.lit(1)
     wide = (stages.withColumn("_k", one).join(totals.withColumn("_k", one), "_k")
             .join(pairs.withColumn("_k", one), "_k").join(known.withColumn("_k", one), "_k")

@@ -66,9 +66,12 @@ def generate_report(lines: DataFrame, vectors: DataFrame, k: int = 10,
     keywords = V.artifact_keywords(lines, min_tokens)
     known = known_keywords(keywords, vectors)
     unknown = unknown_keywords(keywords, vectors)
-    neighbours = NB.nearest_words(vectors, k, queries=known.select(F.col("keyword").alias("word")))
-    docs = report_documents(neighbours)
+    # Numbering checkpoints the known pairs; the neighbour search reads its
+    # keywords from that checkpoint instead of recomputing the corpus.
     numbered = number_reports(known)
+    neighbours = NB.nearest_words(vectors, k,
+                                  queries=numbered.select(F.col("keyword").alias("word")))
+    docs = report_documents(neighbours)
     report = (numbered.join(docs, numbered["keyword"] == docs["Keywords"], "left")
               .select("id", "artifact_url", F.col("keyword").alias("Keywords"),
                       F.coalesce("Result", F.create_map().cast("map<string,string>"))

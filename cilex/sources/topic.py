@@ -60,7 +60,8 @@ def decode_records(topic: DataFrame, value: str = "value",
     is one JSON object, else ``no_ci_job`` when ``ci_job`` is absent, null or
     not an object, else ``no_artifacts`` likewise for ``ci_job.artifacts``, else
     ``ok``.  Fields are null for malformed values.  A narrow transformation:
-    no shuffle, one JSON parse per row.
+    no shuffle, one JSON parse per row (a second only for rows Spark flags
+    as corrupt, to tell type mismatches from malformed text).
     """
     text = F.col(value).cast("string")
     parsed = F.from_json(text, _PARSE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt",
@@ -76,8 +77,7 @@ def decode_records(topic: DataFrame, value: str = "value",
     def field(c: Column) -> Column:
         return F.when(is_obj, c)
 
-    return staged.select(
-        *keep,
+    record = F.struct(
         status.alias("status"),
         field(r["message"]).alias("message"),
         field(r["ci_job"]["name"]).alias("job_name"),
@@ -86,6 +86,11 @@ def decode_records(topic: DataFrame, value: str = "value",
         field(r["ci_job"]["artifacts"]["name"]).alias("artifact_name"),
         field(r["ci_job"]["artifacts"]["original_url"]).alias("original_url"),
     )
+    # The decoded fields are produced by a generator (one row in, one row
+    # out).  Predicates on generator output cannot be pushed below it, so the
+    # JSON is parsed once per message instead of once per reference in every
+    # downstream filter.
+    return staged.select(*keep, F.inline(F.array(record)))
 
 
 def split_invalid_records(topic: DataFrame) -> DataFrame:
