@@ -237,7 +237,8 @@ def similar_word_pairs(vectors: DataFrame, threshold: float = 0.9,
 
 
 def approx_nearest_words(vectors: DataFrame, k: int = 10, lists: int | None = None,
-                         probes: int | None = None, seed: int = 7,
+                         probes: int | None = None, seed: int = 7, iterations: int = 10,
+                         init_mode: str = "random",
                          block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Approximate top-``k`` neighbours with an inverted-file index.
 
@@ -261,10 +262,15 @@ def approx_nearest_words(vectors: DataFrame, k: int = 10, lists: int | None = No
         return nearest_words(vectors, k, queries=vectors.limit(0), block_rows=block_rows)
     n_lists = lists or max(1, int(round(math.sqrt(n / 2))))
     n_lists = min(n_lists, n)
-    n_probes = probes or max(1, math.ceil(n_lists / 4))
+    n_probes = probes or max(2, math.ceil(n_lists / 8))
     n_probes = min(n_probes, n_lists)
     feats = unit.select("word", "vector", array_to_vector("unit").alias("features"))
-    model = KMeans(k=n_lists, seed=seed, maxIter=20, featuresCol="features").fit(feats)
+    feats = feats.persist()
+    try:
+        model = KMeans(k=n_lists, seed=seed, maxIter=iterations, initMode=init_mode,
+                       featuresCol="features").fit(feats)
+    finally:
+        feats.unpersist()
     centres = np.stack([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
     cn = np.linalg.norm(centres, axis=1)
     centres = centres / np.where(cn > 0, cn, 1.0)[:, None]
