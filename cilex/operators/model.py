@@ -160,3 +160,24 @@ def neighbour_overlap(versions: DataFrame, date_a, date_b, k: int = 10) -> DataF
             .select(F.col("keyword").alias("word"),
                     F.coalesce("overlap", F.lit(0)).cast("int").alias("overlap"),
                     F.coalesce(F.col("fa") == F.col("fb"), F.lit(False)).alias("same_first")))
+
+
+def _norm(c: str):
+    return F.sqrt(F.aggregate(c, F.lit(0.0), lambda acc, x: acc + x.cast("double") * x))
+
+
+def vector_drift(versions: DataFrame, date_a, date_b) -> DataFrame:
+    """Per word in both versions: the cosine between its two vectors.
+
+    Low values mark words whose neighbourhood moved between builds.  A zero
+    vector, or vectors of different lengths, give similarity 0.  One join on
+    the word; the cosine is a native expression.
+    """
+    a = load_model_version(versions, date_a).select("word", F.col("vector").alias("va"))
+    b = load_model_version(versions, date_b).select("word", F.col("vector").alias("vb"))
+    dot = F.aggregate(F.zip_with("va", "vb", lambda x, y: x.cast("double") * y),
+                      F.lit(0.0), lambda acc, x: acc + F.coalesce(x, F.lit(0.0)))
+    na, nb = _norm("va"), _norm("vb")
+    same = F.size("va") == F.size("vb")
+    sim = F.when(same & (na > 0) & (nb > 0), dot / (na * nb)).otherwise(F.lit(0.0))
+    return a.join(b, "word").select("word", sim.alias("similarity"))

@@ -362,6 +362,19 @@ def nightly_log_extract(spark, folder, start: str | None = None, end: str | None
     return IX.extract_logs(hits, start, end).messages
 
 
+def rejected_index_hits(spark, folder):
+    """Unique search-index hits that cannot become log lines, with the reason."""
+    return IX.rejected_hits(read_table(spark, folder, "indexed_logs"))
+
+
+def vector_drift_between_models(spark, folder, date_a=None, date_b=None):
+    """Cosine between each shared word's vectors in two versions (two latest by default)."""
+    if date_a is None or date_b is None:
+        two = latest_dates(spark, folder, 2)
+        date_a, date_b = two[0], two[-1]
+    return M.vector_drift(versions(spark, folder), date_a, date_b)
+
+
 def snapshot_preview(spark, folder):
     snap = SN.read_snapshot(spark, table_path(folder, "indexed_logs"))
     return SN.snapshot_preview(snap, ["seq_no", "doc_id", "index_name"], 20)

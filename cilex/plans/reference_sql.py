@@ -400,6 +400,24 @@ PREPARE_INDEX_CORPUS = f"""WITH {_INDEX_PIPELINE}
 SELECT artifact_url, list_filter(features, lambda t: NOT list_contains(sw.words, t)) AS features
 FROM norm, sw"""
 
+REJECTED_INDEX_HITS = """SELECT index_name, doc_id,
+  CASE WHEN source IS NULL THEN 'no_source'
+       WHEN source.ci_job IS NULL THEN 'no_ci_job'
+       ELSE 'no_artifacts' END AS reason
+FROM (SELECT DISTINCT ON (index_name, doc_id) * FROM indexed_logs)
+WHERE source IS NULL OR source.ci_job IS NULL OR source.ci_job.artifacts IS NULL"""
+
+VECTOR_DRIFT_BETWEEN_MODELS = f"""WITH {_TWO_LATEST},
+va AS (SELECT word, CAST(vector AS DOUBLE[]) AS v FROM model_vectors, da WHERE model_date = da.a),
+vb AS (SELECT word, CAST(vector AS DOUBLE[]) AS v FROM model_vectors, da WHERE model_date = da.b)
+SELECT va.word,
+  CASE WHEN len(va.v) = len(vb.v) AND list_sum(list_transform(va.v, lambda x: x * x)) > 0
+            AND list_sum(list_transform(vb.v, lambda x: x * x)) > 0
+       THEN list_dot_product(va.v, vb.v) / sqrt(list_sum(list_transform(va.v, lambda x: x * x)))
+            / sqrt(list_sum(list_transform(vb.v, lambda x: x * x)))
+       ELSE 0.0 END AS similarity
+FROM va JOIN vb ON va.word = vb.word"""
+
 ORACLE_SQL = {
     "decode_topic_records": DECODE_TOPIC_RECORDS,
     "split_invalid_records": SPLIT_INVALID_RECORDS,
@@ -447,4 +465,6 @@ ORACLE_SQL = {
     "validate_run_requests": VALIDATE_RUN_REQUESTS,
     "snapshot_preview": SNAPSHOT_PREVIEW,
     "prepare_index_corpus": PREPARE_INDEX_CORPUS,
+    "rejected_index_hits": REJECTED_INDEX_HITS,
+    "vector_drift_between_models": VECTOR_DRIFT_BETWEEN_MODELS,
 }
