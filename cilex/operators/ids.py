@@ -24,7 +24,11 @@ def number_rows(df: DataFrame, order: list[str], id_col: str = "id",
     spark = df.sparkSession
     checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # The input is materialised first: range partitioning samples its input
+    # in a separate job, which would otherwise recompute the whole upstream
+    # plan once more.
+    source = df.checkpoint(eager=True)
+    ranged = source.repartitionByRange(n, *order).sortWithinPartitions(*order)
     placed = (ranged.withColumn("_pid", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id()
                           - F.shiftleft(F.col("_pid").cast("long"), 33))

@@ -55,7 +55,8 @@ def parse_args(argv=None) -> argparse.Namespace:
     p.add_argument("--stop_words", help="Parquet table of stop words (word, list_name)")
     p.add_argument("--run_date", help="model version date to write, default today (UTC)")
     p.add_argument("--max_records", type=int, help="cap raw input (first messages)")
-    p.add_argument("--num_partitions", type=int, default=1, help="Word2Vec training partitions")
+    p.add_argument("--num_partitions", type=int, default=None,
+                   help="Word2Vec training partitions (default: from the corpus size)")
     p.add_argument("--index_url", default=None)
     p.add_argument("--index_prefix", default=os.environ.get("ES_OUTPUT_INDEX", "ci-synonyms"))
     p.add_argument("--output_path", help="also write the report as a wide CSV table here")

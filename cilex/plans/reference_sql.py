@@ -418,6 +418,53 @@ SELECT va.word,
        ELSE 0.0 END AS similarity
 FROM va JOIN vb ON va.word = vb.word"""
 
+STREAM_CORPUS = f"""WITH {_PIPELINE}
+SELECT "partition", "offset", artifact_url, result, cleaned_message FROM kept"""
+
+STREAM_VOCABULARY = KEYWORD_DOCUMENT_FREQUENCY
+
+STREAM_REPORT = f"""WITH r AS ({_REPORT})
+SELECT CAST(0 AS BIGINT) AS batch_id, id, artifact_url, Keywords, Result FROM r"""
+
+WORD_SYNONYMS = f"""WITH {_PIPELINE},
+chosen AS (
+  SELECT word FROM occ WHERE word IN (SELECT word FROM vec)
+  GROUP BY word ORDER BY count(*) DESC, word LIMIT 1
+),
+{_neighbours("SELECT word FROM chosen")}
+SELECT keyword, CAST(rank AS INTEGER) AS rank, synonym, similarity FROM nb"""
+
+_ARTIFACT_VECTORS = f"""
+tot AS (SELECT artifact_url, len(features) AS tokens FROM corpus),
+kc AS (SELECT a.artifact_url, a.n, v.vector FROM awc a JOIN vec v ON a.word = v.word),
+known_n AS (SELECT artifact_url, sum(n) AS known_tokens FROM kc GROUP BY artifact_url),
+comp AS (
+  SELECT artifact_url, i, sum(n * x) AS s
+  FROM (SELECT artifact_url, n, unnest(vector) AS x, generate_subscripts(vector, 1) AS i FROM kc)
+  GROUP BY artifact_url, i
+),
+sums AS (SELECT artifact_url, list(s ORDER BY i) AS sv FROM comp GROUP BY artifact_url),
+dims AS (SELECT max(len(vector)) AS d FROM vec),
+av AS (
+  SELECT t.artifact_url, CAST(t.tokens AS BIGINT) AS tokens,
+    CAST(coalesce(k.known_tokens, 0) AS BIGINT) AS known_tokens,
+    CASE WHEN t.tokens = 0 OR s.sv IS NULL THEN list_transform(range(dims.d), lambda x: 0.0)
+         ELSE list_transform(s.sv, lambda x: x / t.tokens) END AS vector
+  FROM tot t LEFT JOIN sums s ON t.artifact_url = s.artifact_url
+    LEFT JOIN known_n k ON t.artifact_url = k.artifact_url, dims
+),
+avn AS (
+  SELECT artifact_url AS word, vector, sqrt(list_sum(list_transform(vector, lambda x: x * x))) AS nrm
+  FROM av
+)"""
+
+ARTIFACT_VECTORS = f"""WITH {_PIPELINE}, {_ARTIFACT_VECTORS}
+SELECT artifact_url, tokens, known_tokens, vector FROM av"""
+
+SIMILAR_ARTIFACTS = f"""WITH {_PIPELINE}, {_ARTIFACT_VECTORS},
+{_neighbours("SELECT word FROM avn", vectors="avn")}
+SELECT keyword AS artifact_url, CAST(rank AS INTEGER) AS rank, synonym AS other_url, similarity FROM nb"""
+
 ORACLE_SQL = {
     "decode_topic_records": DECODE_TOPIC_RECORDS,
     "split_invalid_records": SPLIT_INVALID_RECORDS,
@@ -466,5 +513,11 @@ ORACLE_SQL = {
     "snapshot_preview": SNAPSHOT_PREVIEW,
     "prepare_index_corpus": PREPARE_INDEX_CORPUS,
     "rejected_index_hits": REJECTED_INDEX_HITS,
+    "stream_corpus": STREAM_CORPUS,
+    "stream_vocabulary": STREAM_VOCABULARY,
+    "stream_report": STREAM_REPORT,
+    "word_synonyms": WORD_SYNONYMS,
+    "artifact_vectors": ARTIFACT_VECTORS,
+    "similar_artifacts": SIMILAR_ARTIFACTS,
     "vector_drift_between_models": VECTOR_DRIFT_BETWEEN_MODELS,
 }

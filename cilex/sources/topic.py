@@ -22,13 +22,15 @@ def read_topic(spark: SparkSession, servers: str, topic: str,
     """Bounded batch read of a Kafka topic from the earliest to the latest offset.
 
     Offsets are fixed when the query starts, so the batch is a consistent
-    snapshot; the work is split by topic partition across executors.
+    snapshot.  ``minPartitions`` splits large topic partitions into several
+    offset ranges so every task slot gets work without a shuffle.
     """
     reader = (spark.read.format("kafka")
               .option("kafka.bootstrap.servers", servers)
               .option("subscribe", topic)
               .option("startingOffsets", starting_offsets)
               .option("endingOffsets", ending_offsets)
+              .option("minPartitions", str(spark.sparkContext.defaultParallelism))
               .option("failOnDataLoss", "false"))
     for k, v in (options or {}).items():
         reader = reader.option(k, v)

@@ -26,11 +26,17 @@ BATCH_COL = "batch_id"
 def read_topic_stream(spark: SparkSession, servers: str, topic: str,
                       starting_offsets: str = "earliest",
                       max_offsets_per_trigger: int | None = None) -> DataFrame:
-    """The Kafka topic as a stream from the earliest offset."""
+    """The Kafka topic as a stream from the earliest offset.
+
+    ``minPartitions`` lets the source split large topic partitions into
+    several offset ranges, so a topic with few partitions still keeps every
+    task slot busy without a shuffle.
+    """
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", servers)
               .option("subscribe", topic)
               .option("startingOffsets", starting_offsets)
+              .option("minPartitions", str(spark.sparkContext.defaultParallelism))
               .option("failOnDataLoss", "false"))
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
@@ -38,14 +44,22 @@ def read_topic_stream(spark: SparkSession, servers: str, topic: str,
 
 
 def read_topic_files(spark: SparkSession, path: str, glob: str | None = None,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet copies of the topic (Kafka columns) arriving in a folder, as a stream."""
+                     max_files_per_trigger: int | None = None, spread: bool = True) -> DataFrame:
+    """Parquet copies of the topic (Kafka columns) arriving in a folder, as a stream.
+
+    A file is one task; with ``spread`` each micro-batch's rows are dealt
+    round-robin to all task slots before the text rules, which cost far more
+    per row than the exchange.
+    """
     reader = spark.readStream.schema(S.TOPIC)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    stream = reader.parquet(path)
+    if spread:
+        stream = stream.repartition(spark.sparkContext.defaultParallelism)
+    return stream
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:

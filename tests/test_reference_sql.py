@@ -6,6 +6,7 @@ import pytest
 
 from cilex.plans import queries as Q
 from cilex.plans import reference_sql
+from cilex.streaming import queries as SQ
 from tests.compare import duck_rows, same_rows
 from tests.conftest import data_dir
 
@@ -16,7 +17,8 @@ NAMES = sorted(reference_sql.ORACLE_SQL)
 @pytest.mark.parametrize("name", NAMES)
 def test_query_matches_reference_sql(spark, name, scale):
     folder = data_dir(scale)
-    got = getattr(Q, name)(spark, folder).collect()
+    fn = getattr(Q, name, None) or getattr(SQ, name)
+    got = fn(spark, folder).collect()
     want = duck_rows(folder, reference_sql.ORACLE_SQL[name])
     a, b = same_rows(got, want)
     assert len(a) == len(b), f"{name}: {len(a)} rows, reference {len(b)}"
