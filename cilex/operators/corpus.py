@@ -163,6 +163,27 @@ def prepare_corpus(topic: DataFrame, stop_words: list[str], failed: bool = False
     return features_of(corpus_lines(topic, stop_words, failed=failed, colors=colors))
 
 
+# Offsets per training sentence: an artifact's lines are cut into consecutive
+# ranges of this many offsets within a topic partition.
+SENTENCE_OFFSETS = 4096
+
+
+def training_sentences(lines: DataFrame, span: int = SENTENCE_OFFSETS) -> DataFrame:
+    """Bounded token sequences for training: ``artifact_url, partition, chunk, features``.
+
+    Each artifact's lines are cut into consecutive offset ranges of ``span``
+    and each range is joined in order, so no artifact, however large, becomes
+    one row.  Word2Vec splits sentences into pieces of 1000 known words
+    anyway; the cut only moves a few context windows to range edges.
+    """
+    keyed = lines.withColumn("chunk", F.floor(F.col("offset") / F.lit(span)).cast("long"))
+    entry = F.struct("offset", "features")
+    grouped = keyed.groupBy("artifact_url", "partition", "chunk").agg(
+        F.sort_array(F.collect_list(entry)).alias("_l"))
+    return grouped.select("artifact_url", "partition", "chunk",
+                          F.flatten(F.transform("_l", lambda e: e["features"])).alias("features"))
+
+
 def drop_short_documents(corpus: DataFrame, min_tokens: int = 3) -> DataFrame:
     """Keep artifacts with at least ``min_tokens`` tokens, repeats counted."""
     return corpus.where(F.size("features") >= min_tokens)

@@ -45,6 +45,10 @@ def train_embeddings(corpus: DataFrame, vector_size: int = VECTOR_SIZE, min_coun
                      input_partitions: int = 1) -> DataFrame:
     """Fit skip-gram Word2Vec on ``features`` arrays; return ``word, vector``.
 
+    ``corpus`` holds one sentence per row: whole artifacts
+    (``artifact_url, features``) or bounded training sentences
+    (``artifact_url, partition, chunk, features``).
+
     The vocabulary is every token with at least ``min_count`` occurrences over
     all arrays.  Training input is put into a canonical layout (hashed by
     artifact into ``input_partitions`` partitions, sorted by artifact) so the
@@ -60,9 +64,10 @@ def train_embeddings(corpus: DataFrame, vector_size: int = VECTOR_SIZE, min_coun
 
     # Persisted around the fit: the emptiness check, MLlib's vocabulary pass
     # and its training pass all read the same corpus.
-    canonical = (corpus.select("artifact_url", "features")
-                 .repartition(input_partitions, "artifact_url")
-                 .sortWithinPartitions("artifact_url")
+    order = [c for c in ("artifact_url", "partition", "chunk") if c in corpus.columns]
+    canonical = (corpus.select(*order, "features")
+                 .repartition(input_partitions, *order)
+                 .sortWithinPartitions(*order)
                  .persist())
     try:
         stats = (canonical.select(F.explode_outer("features").alias("w"))

@@ -26,10 +26,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-DEFAULT_BLOCK_ROWS = 8192
+DEFAULT_BLOCK_ROWS = 16384
 # Query rows scored per matrix product inside a task (bounds task memory to
-# QUERY_CHUNK x block_rows doubles).
-QUERY_CHUNK = 1024
+# QUERY_CHUNK x block_rows doubles, 64 MiB at the defaults).
+QUERY_CHUNK = 512
 
 _TOPK_SCHEMA = T.StructType([
     T.StructField("query", T.StringType()),
@@ -236,6 +236,86 @@ def similar_word_pairs(vectors: DataFrame, threshold: float = 0.9,
             .applyInPandas(kernel, _PAIR_SCHEMA))
 
 
+_EDGE_SCHEMA = T.StructType([
+    T.StructField("a", T.StringType()),
+    T.StructField("b", T.StringType()),
+])
+
+
+def _local_components(mat: np.ndarray, threshold: float) -> np.ndarray:
+    """Component label of each row of ``mat`` (unit vectors) in the graph
+    joining rows with cosine at least ``threshold``.
+
+    A first chunked pass finds rows with any neighbour; the others are their
+    own component.  Breadth-first search then expands whole frontiers with
+    one matrix product per chunk, so work stays that of one all-pairs product.
+    """
+    n = mat.shape[0]
+    label = np.full(n, -1, dtype=np.int64)
+    linked = np.zeros(n, dtype=bool)
+    for s in range(0, n, QUERY_CHUNK):
+        block = mat[s:s + QUERY_CHUNK] @ mat.T
+        rows = np.arange(block.shape[0])
+        block[rows, s + rows] = -np.inf
+        linked[s:s + QUERY_CHUNK] = (block >= threshold).any(axis=1)
+    alone = np.nonzero(~linked)[0]
+    label[alone] = alone
+    for start in np.nonzero(linked)[0]:
+        if label[start] >= 0:
+            continue
+        label[start] = start
+        frontier = np.array([start])
+        while frontier.size:
+            reach = np.zeros(n, dtype=bool)
+            for s in range(0, frontier.size, QUERY_CHUNK):
+                part = frontier[s:s + QUERY_CHUNK]
+                reach |= ((mat @ mat[part].T) >= threshold).any(axis=1)
+            frontier = np.nonzero(reach & (label < 0))[0]
+            label[frontier] = start
+    return label
+
+
+def similar_word_edges(vectors: DataFrame, threshold: float = 0.9,
+                       block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Edges (``a, b``) whose connected components equal those of the similar pairs.
+
+    Each block pair finds the components of its own thresholded similarity
+    graph and emits a star per component (smallest word to every other
+    member).  Every similar pair lies in some block pair, so the union of the
+    stars connects exactly what the pairs connect, while a task emits at most
+    one edge per vertex even when thousands of words are mutually similar.
+    """
+    v = vectors.select(F.col("word").alias("id"), "vector")
+    n = v.count()
+    nb = max(1, math.ceil(n / block_rows))
+    blk = F.pmod(F.xxhash64("id"), F.lit(nb)).cast("int")
+    q = v.select("id", "vector", blk.alias("qb")).withColumn(
+        "cb", F.explode(F.sequence(F.col("qb"), F.lit(nb - 1))))
+    c = _fresh(v.select("id", "vector", blk.alias("cb")).withColumn(
+        "qb", F.explode(F.sequence(F.lit(0), F.col("cb")))))
+
+    def kernel(qdf: pd.DataFrame, cdf: pd.DataFrame) -> pd.DataFrame:
+        if qdf.empty or cdf.empty:
+            return _empty(_EDGE_SCHEMA)
+        same = int(qdf["qb"].iloc[0]) == int(cdf["cb"].iloc[0])
+        ids = qdf["id"].to_numpy(dtype=object)
+        mats = [_unit_rows(qdf["vector"])]
+        if not same:
+            ids = np.concatenate([ids, cdf["id"].to_numpy(dtype=object)])
+            mats.append(_unit_rows(cdf["vector"]))
+        label = _local_components(np.vstack(mats), threshold)
+        out_a, out_b = [], []
+        for lab in np.unique(label):
+            members = sorted(ids[label == lab].tolist())
+            out_a.extend([members[0]] * (len(members) - 1))
+            out_b.extend(members[1:])
+        return pd.DataFrame({"a": pd.Series(out_a, dtype=object),
+                             "b": pd.Series(out_b, dtype=object)})
+
+    return (q.groupBy("qb", "cb").cogroup(c.groupBy("qb", "cb"))
+            .applyInPandas(kernel, _EDGE_SCHEMA))
+
+
 def approx_nearest_words(vectors: DataFrame, k: int = 10, lists: int | None = None,
                          probes: int | None = None, seed: int = 7, iterations: int = 10,
                          init_mode: str = "random",

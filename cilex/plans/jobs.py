@@ -18,6 +18,9 @@ def build_model(topic: DataFrame, stop_words: list[str], store_root: str, run_da
                 **train_args) -> DataFrame:
     """Nightly build: topic -> corpus -> Word2Vec -> store under ``run_date``.
 
+    The corpus is fed to training as bounded sentences (consecutive line
+    ranges of each artifact) so no artifact becomes one oversized row.
+
     ``max_records`` caps the raw input at the first messages in (partition,
     offset) order before any decoding, as the original training run did.
     Rejected records go to ``quarantine`` when given.  An empty vocabulary
@@ -27,8 +30,8 @@ def build_model(topic: DataFrame, stop_words: list[str], store_root: str, run_da
         topic = TS.first_records(topic, max_records)
     if quarantine:
         TS.split_invalid_records(topic).write.mode("overwrite").parquet(quarantine)
-    corpus = C.prepare_corpus(topic, stop_words)
-    vectors = M.train_embeddings(corpus, **train_args)
+    sentences = C.training_sentences(C.corpus_lines(topic, stop_words))
+    vectors = M.train_embeddings(sentences, **train_args)
     M.save_model_version(vectors, store_root, run_date)
     d = run_date if isinstance(run_date, dt.date) else dt.date.fromisoformat(str(run_date))
     return (M.model_store(topic.sparkSession, store_root)

@@ -242,7 +242,7 @@ def model_vocabulary_diff(spark, folder, older=None, newer=None):
 
 
 def train_embeddings(spark, folder):
-    return M.train_embeddings(prepare_corpus(spark, folder))
+    return M.train_embeddings(C.training_sentences(lines(spark, folder)))
 
 
 # ---------------------------------------------------------------- neighbours
@@ -278,9 +278,8 @@ def similar_word_pairs(spark, folder, model_date=None, threshold: float = PAIR_T
 
 def synonym_clusters(spark, folder, model_date=None, threshold: float = PAIR_THRESHOLD):
     vecs = model(spark, folder, model_date)
-    pairs = NB.similar_word_pairs(vecs, threshold).select(
-        F.col("word_a").alias("a"), F.col("word_b").alias("b"))
-    comp = G.connected_components(vecs.select(F.col("word").alias("node")), pairs)
+    edges = NB.similar_word_edges(vecs, threshold)
+    comp = G.connected_components(vecs.select(F.col("word").alias("node")), edges)
     return comp.select(F.col("node").alias("word"), F.col("component").alias("cluster"),
                        F.col("size").cast("long").alias("size"))
 

@@ -36,6 +36,11 @@ def test_vocabulary_and_training(spark):
     assert all(len(v) == 100 for v in a.values())
     b = {r.word: r.vector for r in M.train_embeddings(corpus.repartition(5)).collect()}
     assert a == b
+    sentences = C.training_sentences(lines, span=7)
+    assert sentences.count() > corpus.count()
+    c = {r.word: r.vector for r in M.train_embeddings(sentences).collect()}
+    d = {r.word: r.vector for r in M.train_embeddings(sentences.repartition(3)).collect()}
+    assert set(c) == vocab and c == d
 
 
 def test_empty_vocabulary_is_an_error(spark):

@@ -89,6 +89,19 @@ def test_similar_pairs_equal_brute_force(spark):
         assert got == want
 
 
+def test_component_edges_connect_like_pairs(spark):
+    words, mat = random_vectors(300, 8, 5, dup=40)
+    v = vectors_df(spark, list(zip(words, mat.tolist())))
+    nodes = spark.createDataFrame([(w,) for w in words], "node string")
+    pairs = NB.similar_word_pairs(v, 0.95).selectExpr("word_a as a", "word_b as b")
+    want = {r.node: (r.component, r.size) for r in G.connected_components(nodes, pairs).collect()}
+    for block in (16384, 41):
+        edges = NB.similar_word_edges(v, 0.95, block_rows=block)
+        assert edges.count() < pairs.count()
+        got = {r.node: (r.component, r.size) for r in G.connected_components(nodes, edges).collect()}
+        assert got == want
+
+
 def test_connected_components(spark):
     rng = np.random.default_rng(4)
     nodes = [f"n{i:03d}" for i in range(120)]
