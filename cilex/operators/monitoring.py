@@ -10,6 +10,7 @@ from cilex.functions import text as X
 from cilex.operators import corpus as C
 from cilex.operators import records as R
 from cilex.operators import report as RP
+from cilex.session import checkpoint_dir
 from cilex.sources import topic as TS
 
 
@@ -19,8 +20,8 @@ def corpus_funnel(topic: DataFrame, stop_words: list[str], vectors: DataFrame,
 
     Two passes over the topic: message-level stages are conditional counts
     of the decoded records; every later stage is derived from one
-    per-(artifact, word) count table, whose shuffle Spark reuses for all of
-    them.  Lines without tokens keep their artifact through a null word.
+    per-(artifact, word) count table, checkpointed once because five counts
+    read it.  Lines without tokens keep their artifact through a null word.
     """
     decoded = TS.decode_records(C.spread(topic))
     flat = decoded.select(
@@ -35,8 +36,10 @@ def corpus_funnel(topic: DataFrame, stop_words: list[str], vectors: DataFrame,
         F.count(F.when(non_xunit, 1)).alias("non_xunit"),
         F.count(F.when(kept, 1)).alias("non_blank"))
     lines = C.corpus_lines(topic, stop_words)
+    checkpoint_dir(topic.sparkSession)
     awc = (lines.select("artifact_url", F.explode_outer("features").alias("word"))
-           .groupBy("artifact_url", "word").agg(F.count("word").alias("n")))
+           .groupBy("artifact_url", "word").agg(F.count("word").alias("n"))
+           .checkpoint(eager=True))
     per_artifact = awc.groupBy("artifact_url").agg(F.sum("n").alias("tokens"))
     totals = per_artifact.agg(
         F.count(F.lit(1)).alias("artifacts"),
