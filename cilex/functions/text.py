@@ -104,10 +104,19 @@ def simple_lower(c: str | Column) -> Column:
     return F.lower(F.translate(_col(c), "İΣ", "iσ"))
 
 
+def lowercase_tokens(tokens: str | Column) -> Column:
+    """Lower-case every token (simple case mapping)."""
+    return F.transform(_col(tokens), simple_lower)
+
+
+def drop_short_tokens(tokens: str | Column, min_length: int = 4) -> Column:
+    """Keep tokens of at least ``min_length`` code points, numbers and paths included."""
+    return F.filter(_col(tokens), lambda t: F.length(t) >= min_length)
+
+
 def normalize(tokens: str | Column, min_length: int = 4) -> Column:
     """Lower-case every token and keep those of at least ``min_length`` code points."""
-    lowered = F.transform(_col(tokens), simple_lower)
-    return F.filter(lowered, lambda t: F.length(t) >= min_length)
+    return drop_short_tokens(lowercase_tokens(tokens), min_length)
 
 
 def features(text: str | Column, stop_words: Iterable[str] = (), min_length: int = 4) -> Column:

@@ -48,15 +48,27 @@ def strip_color_codes(lines: DataFrame, column: str = "message") -> DataFrame:
     return lines.withColumn(column, X.strip_color_codes(column))
 
 
+def select_messages(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The columns the corpus needs: order key, ``artifact_url`` and ``message``."""
+    return lines.select("partition", "offset", F.col("original_url").alias("artifact_url"),
+                        "message", *keep)
+
+
+def drop_blank(lines: DataFrame, column: str = "cleaned_message") -> DataFrame:
+    """Drop lines whose text is only Unicode white space (the empty string included)."""
+    return lines.where(X.is_not_blank(column))
+
+
 def clean_log_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Strip date-time stamps, collapse white space, and drop lines left blank.
 
     Input: flat lines (``partition, offset, original_url, message``).  Output:
     ``partition, offset, artifact_url, cleaned_message`` plus ``keep``.
     """
-    cleaned = lines.select("partition", "offset", F.col("original_url").alias("artifact_url"),
-                           X.clean_message("message").alias("cleaned_message"), *keep)
-    return cleaned.where(X.is_not_blank("cleaned_message"))
+    selected = select_messages(lines, keep)
+    cleaned = selected.select("partition", "offset", "artifact_url",
+                              X.clean_message("message").alias("cleaned_message"), *keep)
+    return drop_blank(cleaned)
 
 
 def strip_punctuation(clean_lines: DataFrame, column: str = "cleaned_message") -> DataFrame:

@@ -157,8 +157,18 @@ def blocked_top_k(queries: DataFrame, candidates: DataFrame, k: int,
               .applyInPandas(kernel, _TOPK_SCHEMA))
     # A query scored against several blocks or parts keeps its overall best k
     # (at most k rows per block pair reach this window).
-    w = Window.partitionBy("query").orderBy(F.desc("similarity"), F.asc("candidate"))
-    return (scored.withColumn("rank", F.row_number().over(w).cast("int"))
+    return rank_neighbours(scored, k, key="query", other="candidate")
+
+
+def rank_neighbours(scores: DataFrame, k: int = 10, key: str = "keyword",
+                    other: str = "synonym") -> DataFrame:
+    """Number each key's candidates from 1, best first (ties by candidate), keep ``k``.
+
+    The window is partitioned by the key, so each partition holds one key's
+    candidates only.
+    """
+    w = Window.partitionBy(key).orderBy(F.desc("similarity"), F.asc(other))
+    return (scores.withColumn("rank", F.row_number().over(w).cast("int"))
             .where(F.col("rank") <= k))
 
 

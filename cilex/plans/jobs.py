@@ -28,12 +28,13 @@ def build_model(topic: DataFrame, stop_words: list[str], store_root: str, run_da
     """
     if max_records is not None:
         topic = TS.first_records(topic, max_records)
-    if quarantine:
-        TS.split_invalid_records(topic).write.mode("overwrite").parquet(quarantine)
+    d = run_date if isinstance(run_date, dt.date) else dt.date.fromisoformat(str(run_date))
+    # Rejects of a run sit beside the model store, in a folder Parquet readers
+    # of the store skip ('_' prefix); a rerun of the date replaces them.
+    quarantine_records(topic, quarantine or f"{store_root.rstrip('/')}/_rejected/{d.isoformat()}")
     sentences = C.training_sentences(C.corpus_lines(topic, stop_words))
     vectors = M.train_embeddings(sentences, **train_args)
-    M.save_model_version(vectors, store_root, run_date)
-    d = run_date if isinstance(run_date, dt.date) else dt.date.fromisoformat(str(run_date))
+    M.save_model_version(vectors, store_root, d)
     return (M.model_store(topic.sparkSession, store_root)
             .where(F.col("model_date") == F.lit(d)))
 
@@ -48,3 +49,22 @@ def report_job(topic: DataFrame, stop_words: list[str], versions: DataFrame, mod
     vectors = M.load_model_version(versions, model_date).persist()
     lines = C.corpus_lines(topic, stop_words, failed=failed)
     return RP.generate_report(lines, vectors, k)
+
+
+def quarantine_records(topic: DataFrame, path: str) -> None:
+    """Write the messages that cannot become log lines, with the reason, to ``path``."""
+    TS.split_invalid_records(topic).write.mode("overwrite").parquet(path)
+
+
+def nightly_extract(hits: DataFrame, start, end, write) -> int:
+    """Copy index hits logged in ``[start, end)`` to the log topic.
+
+    ``write`` publishes the ``key, value`` messages (for Kafka,
+    ``lambda m: sinks.write_topic(m, servers, topic)``).  Returns the number of
+    hits skipped because their source record is missing.
+    """
+    from cilex.sources import index as IX
+
+    extract = IX.extract_logs(hits, start, end)
+    write(extract.messages.select("key", "value"))
+    return int(extract.skipped.first().skipped_no_source)

@@ -95,6 +95,25 @@ def decode_records(topic: DataFrame, value: str = "value",
     return staged.select(*keep, F.inline(F.array(record)))
 
 
+def load_records(spark: SparkSession, records, partition: int = 0) -> DataFrame:
+    """Records already held by the caller (JSON strings or dicts) as a topic table.
+
+    For small inputs such as replays and tests: each record becomes one
+    message of ``partition`` at consecutive offsets, ready for
+    :func:`decode_records`.  Large inputs should be read with
+    :func:`read_topic` or :mod:`cilex.sources.files` instead.
+    """
+    import datetime as dt
+    import json
+
+    rows = []
+    for i, r in enumerate(records):
+        text = r if isinstance(r, str) or r is None else json.dumps(r)
+        rows.append((None, None if text is None else text.encode("utf-8"), "records",
+                     partition, i, dt.datetime(1970, 1, 1), 0))
+    return spark.createDataFrame(rows, S.TOPIC)
+
+
 def split_invalid_records(topic: DataFrame) -> DataFrame:
     """Messages that cannot become log lines, with the reason and raw text."""
     decoded = decode_records(topic, keep=("partition", "offset", "value"))

@@ -118,3 +118,30 @@ def test_run_requests(spark):
         3: ("generate_report", 0, None, False), 4: ("reject", 1, "unsupported_input_channel", None),
         5: ("reject", 1, "missing_or_unknown_operation", None), 6: ("reject", 1, "unsupported_input_channel", None),
         7: ("generate_report", 0, None, False), 8: ("reject", 1, "unsupported_input_channel", None)}
+
+
+def test_load_records_and_nightly_extract(spark, scratch):
+    from cilex.plans import jobs as J
+    from cilex.sources import topic as TS
+
+    recs = [{"message": "m", "ci_job": {"artifacts": {"original_url": "u"}}}, "{bad", None]
+    dec = {r.offset: r.status for r in TS.decode_records(TS.load_records(spark, recs)).collect()}
+    assert dec == {0: "ok", 1: "malformed", 2: "malformed"}
+    out = f"{scratch}/topic"
+    skipped = J.nightly_extract(hits(spark), "2026-03-02 00:00:00", "2026-03-03 00:00:00",
+                                lambda m: m.write.parquet(out))
+    assert skipped == 1 and spark.read.parquet(out).count() == 3
+
+
+def test_build_model_sets_rejects_aside(spark, scratch):
+    from cilex.operators import model as M
+    from cilex.plans import jobs as J
+    from tests.builders import topic_df
+
+    values = [record(f"u{i % 3}", "alpha beta gamma delta " * 3) for i in range(30)] + ["{bad", "{}"]
+    root = f"{scratch}/store"
+    built = J.build_model(topic_df(spark, values), [], root, "2026-03-20").collect()
+    assert {r.word for r in built} == {"alpha", "beta", "gamma", "delta"}
+    rej = spark.read.parquet(f"{root}/_rejected/2026-03-20").collect()
+    assert sorted(r.reason for r in rej) == ["malformed", "no_ci_job"]
+    assert {r.word for r in M.model_store(spark, root).collect()} == {"alpha", "beta", "gamma", "delta"}
