@@ -327,7 +327,7 @@ def similar_word_edges(vectors: DataFrame, threshold: float = 0.9,
 
 
 def approx_nearest_words(vectors: DataFrame, k: int = 10, lists: int | None = None,
-                         probes: int | None = None, seed: int = 7, iterations: int = 10,
+                         probes: int | None = None, seed: int = 7, iterations: int = 5,
                          init_mode: str = "random",
                          block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Approximate top-``k`` neighbours with an inverted-file index.

@@ -142,18 +142,39 @@ def topic_offset_ranges(topic: DataFrame) -> DataFrame:
     )
 
 
+def _contributing_partitions(topic: DataFrame, n: int, descending: bool) -> list[int]:
+    """Topic partitions that hold any of the first (or last) ``n`` messages.
+
+    One count per topic partition (a table as small as the topic's partition
+    list) tells which partitions, taken in order, reach ``n`` rows.
+    """
+    counts = topic.groupBy("partition").agg(F.count(F.lit(1)).alias("n")).collect()
+    ordered = sorted(counts, key=lambda r: r.partition, reverse=descending)
+    keep, total = [], 0
+    for r in ordered:
+        keep.append(r.partition)
+        total += r.n
+        if total >= n:
+            break
+    return keep
+
+
 def first_records(topic: DataFrame, n: int = 30000) -> DataFrame:
     """The ``n`` messages with the smallest (partition, offset), before any filter.
 
-    Planned as a top-k (``TakeOrderedAndProject``): each task keeps only its
-    own best ``n`` rows, so the cap never sorts the whole topic.
+    Only topic partitions that can hold those rows are read (the filter
+    reaches the scan), and the rest is a top-k (``TakeOrderedAndProject``):
+    each task keeps only its own best ``n`` rows.
     """
-    return topic.orderBy(*_ORDER).limit(n)
+    parts = _contributing_partitions(topic, n, descending=False)
+    return topic.where(F.col("partition").isin(parts)).orderBy(*_ORDER).limit(n)
 
 
 def last_records(topic: DataFrame, n: int = 30000) -> DataFrame:
     """The ``n`` messages with the largest (partition, offset), before any filter."""
-    return topic.orderBy(F.desc("partition"), F.desc("offset")).limit(n)
+    parts = _contributing_partitions(topic, n, descending=True)
+    return (topic.where(F.col("partition").isin(parts))
+            .orderBy(F.desc("partition"), F.desc("offset")).limit(n))
 
 
 def duplicate_messages(topic: DataFrame) -> DataFrame:

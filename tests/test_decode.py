@@ -87,5 +87,11 @@ def test_first_last_and_duplicates(spark):
     df = topic_df(spark, ["a", "b", "a", "c", "a"])
     assert [r.offset for r in TS.first_records(df, 2).collect()] == [0, 1]
     assert sorted(r.offset for r in TS.last_records(df, 2).collect()) == [3, 4]
+    parts = topic_df(spark, ["p0"] * 3, partition=0).union(topic_df(spark, ["p1"] * 4, partition=1)).union(
+        topic_df(spark, ["p2"] * 2, partition=2))
+    assert [(r.partition, r.offset) for r in TS.first_records(parts, 5).collect()] == \
+        [(0, 0), (0, 1), (0, 2), (1, 0), (1, 1)]
+    assert [(r.partition, r.offset) for r in TS.last_records(parts, 3).collect()] == [(2, 1), (2, 0), (1, 3)]
+    assert TS.first_records(parts, 100).count() == 9
     d = TS.duplicate_messages(df).collect()
     assert len(d) == 1 and d[0].copies == 3 and d[0].first_offset == 0 and d[0].last_offset == 4
