@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cilex.session import checkpoint_dir
+
 DEFAULT_BLOCK_ROWS = 16384
 # Query rows scored per matrix product inside a task (bounds task memory to
 # QUERY_CHUNK x block_rows doubles, 64 MiB at the defaults).
@@ -246,6 +248,9 @@ def similar_word_pairs(vectors: DataFrame, threshold: float = 0.9,
             .applyInPandas(kernel, _PAIR_SCHEMA))
 
 
+# Vocabulary size from which the inverted-file index beats exact search.
+EXACT_BELOW = 20_000
+
 _EDGE_SCHEMA = T.StructType([
     T.StructField("a", T.StringType()),
     T.StructField("b", T.StringType()),
@@ -328,7 +333,7 @@ def similar_word_edges(vectors: DataFrame, threshold: float = 0.9,
 
 def approx_nearest_words(vectors: DataFrame, k: int = 10, lists: int | None = None,
                          probes: int | None = None, seed: int = 7, iterations: int = 5,
-                         init_mode: str = "random",
+                         init_mode: str = "random", exact_below: int = EXACT_BELOW,
                          block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Approximate top-``k`` neighbours with an inverted-file index.
 
@@ -338,6 +343,10 @@ def approx_nearest_words(vectors: DataFrame, k: int = 10, lists: int | None = No
     scored against roughly ``probes / lists`` of the vocabulary.  Returned
     scores are exact cosines; only recall is traded.  Zero vectors have no
     direction and are not searched as keywords.
+
+    Below ``exact_below`` words the exact blocked search is cheaper than
+    building the index (it needs at most a few block pairs), so it is used
+    instead: same output shape, full recall.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
@@ -348,8 +357,8 @@ def approx_nearest_words(vectors: DataFrame, k: int = 10, lists: int | None = No
             .select("word", "vector",
                     F.transform("vector", lambda x: x.cast("double") / F.col("_n")).alias("unit")))
     n = unit.count()
-    if n == 0:
-        return nearest_words(vectors, k, queries=vectors.limit(0), block_rows=block_rows)
+    if n < exact_below:
+        return nearest_words(vectors, k, queries=unit.select("word"), block_rows=block_rows)
     n_lists = lists or max(1, int(round(math.sqrt(n / 2))))
     n_lists = min(n_lists, n)
     n_probes = probes or max(2, math.ceil(n_lists / 8))
@@ -381,7 +390,11 @@ def approx_nearest_words(vectors: DataFrame, k: int = 10, lists: int | None = No
                 "probes": [row.astype("int32").tolist() for row in best],
             })
 
-    routed = unit.mapInPandas(route, "word string, vector array<float>, home int, probes array<int>")
+    # Routed once and checkpointed: both sides of the search and the block
+    # sizing read it, and routing runs Python over every vector.
+    checkpoint_dir(vectors.sparkSession)
+    routed = (unit.mapInPandas(route, "word string, vector array<float>, home int, probes array<int>")
+              .checkpoint(eager=True))
     cand = routed.select(F.col("home").alias("part"), F.col("word").alias("id"), "vector")
     q = routed.select(F.explode("probes").alias("part"), F.col("word").alias("id"), "vector")
     return _as_neighbours(blocked_top_k(q, cand, k, block_rows))

@@ -62,7 +62,7 @@ def test_approximate_search_recall(spark):
     words, mat = random_vectors(600, 16, 2)
     v = vectors_df(spark, list(zip(words, mat.tolist())))
     exact = {(w, s) for (w, _), (s, _) in brute(words, mat, 10).items()}
-    got = NB.approx_nearest_words(v, 10).collect()
+    got = NB.approx_nearest_words(v, 10, exact_below=0).collect()
     pairs = {(r.keyword, r.synonym) for r in got}
     assert len(pairs & exact) / len(exact) >= 0.9
     nonzero = {w for w, row in zip(words, mat) if np.any(row)}
@@ -75,6 +75,8 @@ def test_approximate_search_recall(spark):
     for r in got:
         ranks.setdefault(r.keyword, []).append(r.rank)
     assert all(sorted(x) == list(range(1, len(x) + 1)) for x in ranks.values())
+    small = {(r.keyword, r.synonym) for r in NB.approx_nearest_words(v, 10).collect()}
+    assert small == {p for p in exact if p[0] in nonzero}
 
 
 def test_similar_pairs_equal_brute_force(spark):
