@@ -465,6 +465,18 @@ SIMILAR_ARTIFACTS = f"""WITH {_PIPELINE}, {_ARTIFACT_VECTORS},
 {_neighbours("SELECT word FROM avn", vectors="avn")}
 SELECT keyword AS artifact_url, CAST(rank AS INTEGER) AS rank, synonym AS other_url, similarity FROM nb"""
 
+PUBLISH_REPORT_TOPIC = f"""WITH r AS ({_REPORT})
+SELECT encode(CAST(id AS VARCHAR)) AS key,
+  encode(to_json(struct_pack(id := id, artifact_url := artifact_url, Keywords := Keywords,
+                             Result := Result))) AS value
+FROM r"""
+
+# Index requests of a run with prefix 'ci-synonyms' at 2026-03-15 04:00:00 UTC.
+PUBLISH_REPORT_INDEX = f"""WITH r AS ({_REPORT})
+SELECT 'ci-synonyms-2026-03-15-04-00-00' AS index_name, 'log' AS doc_type, id AS doc_id,
+  to_json(struct_pack(Keywords := Keywords, Result := Result)) AS body
+FROM r"""
+
 ORACLE_SQL = {
     "decode_topic_records": DECODE_TOPIC_RECORDS,
     "split_invalid_records": SPLIT_INVALID_RECORDS,
@@ -513,6 +525,8 @@ ORACLE_SQL = {
     "snapshot_preview": SNAPSHOT_PREVIEW,
     "prepare_index_corpus": PREPARE_INDEX_CORPUS,
     "rejected_index_hits": REJECTED_INDEX_HITS,
+    "publish_report_topic": PUBLISH_REPORT_TOPIC,
+    "publish_report_index": PUBLISH_REPORT_INDEX,
     "stream_corpus": STREAM_CORPUS,
     "stream_vocabulary": STREAM_VOCABULARY,
     "stream_report": STREAM_REPORT,
