@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,7 +37,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     The folder comes from ``SparkContext.getCheckpointDir()`` or, failing that,
     the ``spark.checkpoint.dir`` setting.  Jobs that cut lineage or need
     scratch tables write there, because it is the folder every executor can
-    reach.  A session without one is a configuration error.
+    reach.  In local mode, where all tasks share one machine, an unset folder
+    is replaced by a fresh temporary one; on a cluster a session without one
+    is a configuration error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -46,6 +49,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="cilex-checkpoints-"))
+        return sc.getCheckpointDir()
     raise RuntimeError(
         "no checkpoint folder: set spark.checkpoint.dir to a folder shared by all executors")
 
