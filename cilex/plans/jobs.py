@@ -43,10 +43,11 @@ def report_job(topic: DataFrame, stop_words: list[str], versions: DataFrame, mod
                k: int = 10, failed: bool = False) -> RP.Report:
     """Report for every known keyword of every artifact against version ``model_date``.
 
-    The version is loaded once (an error when absent) and cached for the run:
-    it is read by the keyword join and by the neighbour search.
+    The version is checked once (an error when absent); reading it is a
+    partition-pruned scan of the store, shared by the keyword join and the
+    neighbour search.
     """
-    vectors = M.load_model_version(versions, model_date).persist()
+    vectors = M.load_model_version(versions, model_date)
     lines = C.corpus_lines(topic, stop_words, failed=failed)
     return RP.generate_report(lines, vectors, k)
 
