@@ -78,77 +78,95 @@ def clean_lines(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- records
 
 def decode_topic_records(spark, folder):
+    """Every topic message decoded with the fixed record schema, with its status."""
     return TS.decode_records(topic(spark, folder))
 
 
 def split_invalid_records(spark, folder):
+    """Messages that cannot become log lines, with the reason and raw text (the quarantine)."""
     return TS.split_invalid_records(topic(spark, folder))
 
 
 def count_records(spark, folder):
+    """Messages read, how many decode to a log record, and how many are rejected."""
     return TS.count_records(topic(spark, folder))
 
 
 def topic_offset_ranges(spark, folder):
+    """Per topic partition: offset bounds, message count and broker time span."""
     return TS.topic_offset_ranges(topic(spark, folder))
 
 
 def first_records(spark, folder, n: int = CAP):
+    """The first ``n`` raw messages in (partition, offset) order: the training cap."""
     return TS.first_records(topic(spark, folder), n)
 
 
 def last_records(spark, folder, n: int = CAP):
+    """The last ``n`` raw messages in (partition, offset) order: the optional report cap."""
     return TS.last_records(topic(spark, folder), n)
 
 
 def duplicate_messages(spark, folder):
+    """Messages delivered more than once (same key and value at several offsets)."""
     return TS.duplicate_messages(topic(spark, folder))
 
 
 def infer_log_schema(spark, folder):
+    """Record field names and types inferred from a 30% sample of the message texts."""
     return TS.infer_log_schema(topic(spark, folder))
 
 
 def flatten_logs(spark, folder):
+    """Accepted records as flat lines: URL, build result, message and file class."""
     return flat(spark, folder)
 
 
 def exclude_xunit_artifacts(spark, folder):
+    """Flat lines without test-result artifacts (URL ending 'xunit.xml')."""
     return R.exclude_artifacts(flat(spark, folder))
 
 
 def failed_only(spark, folder):
+    """Non-xunit lines of builds whose result is not exactly 'SUCCESS'."""
     return R.failed_only(R.exclude_artifacts(flat(spark, folder)))
 
 
 def file_type_counts(spark, folder):
+    """Lines, xunit-excluded lines and artifacts per file class."""
     return MO.file_type_counts(flat(spark, folder))
 
 
 def late_messages(spark, folder, threshold_seconds: int = LATE_SECONDS):
+    """Accepted messages that reached the broker more than an hour after their log time."""
     return MO.late_messages(topic(spark, folder), threshold_seconds)
 
 
 # ---------------------------------------------------------------- text
 
 def clean_log_lines(spark, folder):
+    """Non-xunit lines with date-time stamps removed and white space collapsed; blank ones dropped."""
     return clean_lines(spark, folder)
 
 
 def strip_color_codes(spark, folder):
+    """Non-xunit lines with terminal colour escapes removed from the message."""
     return C.strip_color_codes(R.exclude_artifacts(flat(spark, folder))).select(
         "partition", "offset", "original_url", "message")
 
 
 def strip_punctuation(spark, folder):
+    """Cleaned lines with ASCII punctuation deleted (blank results kept)."""
     return C.strip_punctuation(clean_lines(spark, folder))
 
 
 def assemble_documents(spark, folder):
+    """One document per artifact: its cleaned lines joined by spaces in log order."""
     return C.assemble_documents(clean_lines(spark, folder))
 
 
 def tokenize_documents(spark, folder):
+    """Each artifact document split into word and punctuation tokens."""
     # Tokens are computed per line and concatenated, which equals tokenizing
     # the assembled document because no rule matches across the joining space.
     per_line = clean_lines(spark, folder).withColumn("tokens", X.tokenize("cleaned_message"))
@@ -157,66 +175,81 @@ def tokenize_documents(spark, folder):
 
 
 def normalize_tokens(spark, folder):
+    """Each artifact's tokens lower-cased, keeping those of four or more characters."""
     per_line = clean_lines(spark, folder).withColumn(
         "features", X.normalize(X.tokenize("cleaned_message")))
     return C.features_of(per_line)
 
 
 def remove_stop_words(spark, folder):
+    """Each artifact's normalized tokens without the stop words of both lists."""
     return C.prepare_corpus(topic(spark, folder), stop_words(spark, folder))
 
 
 def prepare_corpus(spark, folder):
+    """The training corpus: one cleaned, tokenized, filtered token sequence per artifact."""
     return C.prepare_corpus(topic(spark, folder), stop_words(spark, folder))
 
 
 def drop_short_documents(spark, folder, min_tokens: int = 3):
+    """Corpus artifacts with at least three tokens, the ones a report covers."""
     return C.drop_short_documents(prepare_corpus(spark, folder), min_tokens)
 
 
 def prepare_index_corpus(spark, folder):
+    """The corpus built from search-index hits instead of topic messages."""
     return C.prepare_index_corpus(read_table(spark, folder, "indexed_logs"), stop_words(spark, folder))
 
 
 # ---------------------------------------------------------------- vocabulary
 
 def vocabulary(spark, folder, min_count: int = 3):
+    """Words with at least three occurrences over the whole corpus: the model's vocabulary."""
     return V.vocabulary(lines(spark, folder), min_count)
 
 
 def keyword_document_frequency(spark, folder):
+    """Per word: total occurrences and number of artifacts containing it."""
     return V.keyword_document_frequency(lines(spark, folder))
 
 
 def approx_distinct_tokens(spark, folder):
+    """Sketch estimates of distinct words and of words frequent enough to train."""
     return V.approx_distinct_tokens(lines(spark, folder))
 
 
 def result_term_counts(spark, folder):
+    """Per build result and word: occurrences and artifacts, to compare failures with successes."""
     return V.result_term_counts(lines(spark, folder))
 
 
 def artifact_keywords(spark, folder):
+    """The distinct keywords of each reportable artifact, with their counts."""
     return V.artifact_keywords(lines(spark, folder))
 
 
 def known_keywords(spark, folder, model_date=None):
+    """Artifact keywords the model version has a vector for."""
     return RP.known_keywords(artifact_keywords(spark, folder), model(spark, folder, model_date))
 
 
 def unknown_keywords(spark, folder, model_date=None):
+    """Artifact keywords the model version lacks (the report skips them)."""
     return RP.unknown_keywords(artifact_keywords(spark, folder), model(spark, folder, model_date))
 
 
 def keyword_coverage(spark, folder, model_date=None):
+    """Per reportable artifact: keywords, known keywords and the known share."""
     return AR.keyword_coverage(lines(spark, folder), model(spark, folder, model_date))
 
 
 def artifact_statistics(spark, folder):
+    """Per artifact: result, line and blank-line counts, token counts and offset span."""
     return AR.artifact_statistics(R.exclude_artifacts(flat(spark, folder)), stop_words(spark, folder))
 
 
 def corpus_funnel(spark, folder, model_date=None):
+    """Rows surviving each stage from raw messages to known keyword pairs."""
     return MO.corpus_funnel(topic(spark, folder), stop_words(spark, folder),
                             model(spark, folder, model_date))
 
@@ -224,38 +257,46 @@ def corpus_funnel(spark, folder, model_date=None):
 # ---------------------------------------------------------------- model store
 
 def load_model_version(spark, folder, model_date=None):
+    """The word vectors of one stored version; a missing date is an error."""
     return model(spark, folder, model_date)
 
 
 def list_model_versions(spark, folder):
+    """Per stored version: words, vector length range and all-zero vectors."""
     return M.list_model_versions(versions(spark, folder))
 
 
 def validate_model_vectors(spark, folder):
+    """Stored vectors similarity cannot use: wrong length, non-finite or all zero."""
     return M.validate_model_vectors(versions(spark, folder))
 
 
 def model_vocabulary_diff(spark, folder, older=None, newer=None):
+    """Words one version adds or removes relative to the previous one."""
     if older is None or newer is None:
         older, newer = latest_dates(spark, folder, 2)[0], latest_dates(spark, folder, 2)[-1]
     return M.model_vocabulary_diff(versions(spark, folder), older, newer)
 
 
 def train_embeddings(spark, folder):
+    """Word2Vec vectors trained on the whole corpus with the application's fixed parameters."""
     return M.train_embeddings(C.training_sentences(lines(spark, folder)))
 
 
 # ---------------------------------------------------------------- neighbours
 
 def nearest_words(spark, folder, model_date=None, k: int = K):
+    """Exact ten nearest words of every word of the model version, by cosine."""
     return NB.nearest_words(model(spark, folder, model_date), k)
 
 
 def approx_nearest_words(spark, folder, model_date=None, k: int = K):
+    """Approximate ten nearest words of every word, for large vocabularies."""
     return NB.approx_nearest_words(model(spark, folder, model_date), k)
 
 
 def word_synonyms(spark, folder, word: str | None = None, model_date=None, k: int = K):
+    """The ten words most similar to one word (by default the corpus's most frequent known word)."""
     vecs = model(spark, folder, model_date)
     if word is None:
         word = most_frequent_known_word(spark, folder, vecs)
@@ -273,10 +314,12 @@ def most_frequent_known_word(spark, folder, vecs: DataFrame) -> str:
 
 
 def similar_word_pairs(spark, folder, model_date=None, threshold: float = PAIR_THRESHOLD):
+    """Every pair of words with cosine similarity of at least 0.9."""
     return NB.similar_word_pairs(model(spark, folder, model_date), threshold)
 
 
 def synonym_clusters(spark, folder, model_date=None, threshold: float = PAIR_THRESHOLD):
+    """Words grouped into components connected by similarity of at least 0.9."""
     vecs = model(spark, folder, model_date)
     edges = NB.similar_word_edges(vecs, threshold)
     comp = G.connected_components(vecs.select(F.col("word").alias("node")), edges)
@@ -285,6 +328,7 @@ def synonym_clusters(spark, folder, model_date=None, threshold: float = PAIR_THR
 
 
 def neighbour_overlap_between_models(spark, folder, date_a=None, date_b=None, k: int = K):
+    """Per word in two versions: agreement of their top-ten neighbour lists."""
     if date_a is None or date_b is None:
         two = latest_dates(spark, folder, 2)
         date_a, date_b = two[0], two[-1]
@@ -292,10 +336,12 @@ def neighbour_overlap_between_models(spark, folder, date_a=None, date_b=None, k:
 
 
 def artifact_vectors(spark, folder, model_date=None):
+    """Each artifact's mean word vector under the model version."""
     return AR.artifact_vectors(lines(spark, folder), model(spark, folder, model_date))
 
 
 def similar_artifacts(spark, folder, model_date=None, k: int = K):
+    """Per artifact, the ten artifacts with the most similar mean vectors."""
     return AR.similar_artifacts(artifact_vectors(spark, folder, model_date), k)
 
 
@@ -308,14 +354,17 @@ def _report(spark, folder, model_date=None, k: int = K, failed: bool = False) ->
 
 
 def generate_report(spark, folder, model_date=None, k: int = K):
+    """The numbered synonym report: ten nearest words per known keyword per artifact."""
     return _report(spark, folder, model_date, k).report
 
 
 def failed_build_report(spark, folder, model_date=None, k: int = K):
+    """The synonym report built only from lines of builds that did not succeed."""
     return _report(spark, folder, model_date, k, failed=True).report
 
 
 def attach_synonyms(spark, folder, model_date=None, k: int = K):
+    """Every known (artifact, keyword) with each of its ranked neighbours."""
     vecs = model(spark, folder, model_date)
     known = RP.known_keywords(artifact_keywords(spark, folder), vecs)
     nb = NB.nearest_words(vecs, k, queries=known.select(F.col("keyword").alias("word")))
@@ -323,6 +372,7 @@ def attach_synonyms(spark, folder, model_date=None, k: int = K):
 
 
 def report_documents(spark, folder, model_date=None, k: int = K):
+    """Per known keyword, its neighbours folded into the report's position-to-word map."""
     vecs = model(spark, folder, model_date)
     known = RP.known_keywords(artifact_keywords(spark, folder), vecs)
     nb = NB.nearest_words(vecs, k, queries=known.select(F.col("keyword").alias("word")))
@@ -330,10 +380,12 @@ def report_documents(spark, folder, model_date=None, k: int = K):
 
 
 def number_reports(spark, folder, model_date=None):
+    """Gapless report ids over known (artifact, keyword) pairs in sorted order."""
     return RP.number_reports(known_keywords(spark, folder, model_date))
 
 
 def export_report_table(spark, folder, model_date=None, k: int = K):
+    """The report as a wide table, one column per neighbour rank."""
     return SK.wide_report(generate_report(spark, folder, model_date, k), k)
 
 
@@ -344,6 +396,7 @@ def publish_report_index(spark, folder, prefix: str = "ci-synonyms",
 
 
 def publish_report_topic(spark, folder, model_date=None, k: int = K):
+    """The report as topic messages keyed by report id."""
     return SK.topic_messages(generate_report(spark, folder, model_date, k))
 
 
@@ -380,4 +433,5 @@ def snapshot_preview(spark, folder):
 
 
 def validate_run_requests(spark, folder):
+    """What the entry point does with each submission: build, report, or exit 1."""
     return RQ.validate_run_requests(read_table(spark, folder, "run_requests"), versions(spark, folder))

@@ -20,6 +20,7 @@ def _topic_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines table a streaming intake of the topic leaves behind."""
     root = scratch_path(spark, "stream-corpus")
     q = SJ.stream_corpus(_topic_stream(spark, folder), f"{root}/lines", f"{root}/rejects",
                          f"{root}/checkpoint")
@@ -28,6 +29,7 @@ def stream_corpus(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_report(spark: SparkSession, folder: str, model_date=None, k: int = Q.K) -> DataFrame:
+    """Per micro-batch synonym reports of the topic against one model version."""
     root = scratch_path(spark, "stream-report")
     d = model_date or Q.latest_dates(spark, folder)[0]
     q = SJ.stream_report(_topic_stream(spark, folder), Q.versions(spark, folder), d,
@@ -37,6 +39,7 @@ def stream_report(spark: SparkSession, folder: str, model_date=None, k: int = Q.
 
 
 def stream_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    """Running word counts of the topic read as a stream, as of its end."""
     root = scratch_path(spark, "stream-vocabulary")
     q = SJ.stream_vocabulary(_topic_stream(spark, folder), Q.stop_words(spark, folder),
                              f"{root}/counts", f"{root}/checkpoint")
