@@ -40,14 +40,17 @@ PAIR_THRESHOLD = 0.9
 # ---------------------------------------------------------------- inputs
 
 def topic(spark: SparkSession, folder: str) -> DataFrame:
+    """The log topic table (Kafka columns)."""
     return read_table(spark, folder, "log_messages")
 
 
 def stop_words(spark: SparkSession, folder: str) -> list[str]:
+    """The words of both stop lists."""
     return C.stop_word_list(read_table(spark, folder, "stop_words"))
 
 
 def versions(spark: SparkSession, folder: str) -> DataFrame:
+    """All stored model versions."""
     return read_table(spark, folder, "model_vectors").select("model_date", "word", "vector")
 
 
@@ -59,19 +62,23 @@ def latest_dates(spark: SparkSession, folder: str, n: int = 1) -> list[dt.date]:
 
 
 def model(spark: SparkSession, folder: str, model_date=None) -> DataFrame:
+    """One model version (the latest by default); a missing date is an error."""
     d = model_date or latest_dates(spark, folder)[0]
     return M.load_model_version(versions(spark, folder), d)
 
 
 def lines(spark: SparkSession, folder: str, failed: bool = False) -> DataFrame:
+    """The corpus at line grain."""
     return C.corpus_lines(topic(spark, folder), stop_words(spark, folder), failed=failed)
 
 
 def flat(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted records as flat lines."""
     return R.flatten_logs(TS.decode_records(topic(spark, folder)))
 
 
 def clean_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned, non-blank, non-xunit lines."""
     return C.clean_log_lines(R.exclude_artifacts(flat(spark, folder)))
 
 
@@ -348,6 +355,7 @@ def similar_artifacts(spark, folder, model_date=None, k: int = K):
 # ---------------------------------------------------------------- report
 
 def _report(spark, folder, model_date=None, k: int = K, failed: bool = False) -> RP.Report:
+    """Run the report job over the folder's topic and model store."""
     d = model_date or latest_dates(spark, folder)[0]
     return J.report_job(topic(spark, folder), stop_words(spark, folder), versions(spark, folder),
                         d, k, failed=failed)
@@ -428,6 +436,7 @@ def vector_drift_between_models(spark, folder, date_a=None, date_b=None):
 
 
 def snapshot_preview(spark, folder):
+    """The first 20 rows of the index-hit snapshot in (seq_no, doc_id, index_name) order; prints its schema."""
     snap = SN.read_snapshot(spark, table_path(folder, "indexed_logs"))
     return SN.snapshot_preview(snap, ["seq_no", "doc_id", "index_name"], 20)
 
