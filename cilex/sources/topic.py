@@ -45,7 +45,11 @@ def read_topic_copy(spark: SparkSession, path: str) -> DataFrame:
 def _is_object(value: Column, parsed: Column) -> Column:
     # from_json flags type mismatches and malformed text alike in the corrupt
     # column; only those rows need the second parse that tells them apart.
+    # The parser stops after the first object, so text after it is caught by
+    # requiring the value (less trailing JSON white space) to end the object.
+    ends_object = F.trim(value, F.lit(" \t\r\n")).endswith("}")
     return (F.when(parsed.isNull(), F.lit(False))
+            .when(~ends_object, F.lit(False))
             .when(parsed["_corrupt"].isNull(), F.lit(True))
             .otherwise(F.json_object_keys(value).isNotNull()))
 

@@ -23,6 +23,8 @@ CASES = [
     ('{"ci_job": {"artifacts": {}}}', "ok"),
     ('{"ci_job": {"build": "7", "artifacts": {"name": "a.xml"}}}', "ok"),
     ('{"Ci_Job": {"artifacts": {}}}', "no_ci_job"),
+    ('{"ci_job": {"artifacts": {}}} x', "malformed"),
+    (' {"ci_job": {"artifacts": {}}}\r\n', "ok"),
 ]
 
 
