@@ -20,8 +20,10 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cilex import schema as S
 from cilex.functions import text as X
 from cilex.operators import records as R
+from cilex.sources import index as IX
 from cilex.sources import topic as topic_source
 
 DEFAULT_STOP_LISTS = ("default", "ci")
@@ -118,7 +120,7 @@ def corpus_lines(topic: DataFrame, stop_words: list[str], failed: bool = False,
         "partition", "offset", "artifact_url", "result", "features")
 
 
-def _order_key(df: DataFrame, order: tuple[str, ...]) -> Column:
+def _order_key(order: tuple[str, ...]) -> Column:
     return F.struct(*[F.col(c) for c in order])
 
 
@@ -129,7 +131,7 @@ def assemble(lines: DataFrame, value: str, order: tuple[str, ...] = ("partition"
     One shuffle on the key; each group's (order, value) pairs are sorted in
     the task.  Nulls in the order columns sort first.
     """
-    entry = F.struct(_order_key(lines, order).alias("o"), F.col(value).alias("v"))
+    entry = F.struct(_order_key(order).alias("o"), F.col(value).alias("v"))
     grouped = lines.groupBy(key).agg(F.sort_array(F.collect_list(entry)).alias("_l"))
     return grouped.select(key, F.transform("_l", lambda e: e["v"]).alias(value))
 
@@ -226,9 +228,6 @@ def reportable_artifacts(lines: DataFrame, min_tokens: int = 3) -> DataFrame:
 
 def index_lines(hits: DataFrame, stop_words: list[str], suffix: str = "xunit.xml") -> DataFrame:
     """Search-index hits as corpus lines, ordered by (logged_at, seq_no, doc_id)."""
-    from cilex import schema as S
-    from cilex.sources import index as IX
-
     ok = IX.decode_hits(hits).where(F.col("status") == S.STATUS_OK)
     flat = ok.select(*IX.INDEX_ORDER,
                      F.coalesce("original_url", F.lit("")).alias("artifact_url"),
@@ -240,6 +239,4 @@ def index_lines(hits: DataFrame, stop_words: list[str], suffix: str = "xunit.xml
 
 def prepare_index_corpus(hits: DataFrame, stop_words: list[str]) -> DataFrame:
     """Per-artifact token corpus from nested search-index hits."""
-    from cilex.sources import index as IX
-
     return features_of(index_lines(hits, stop_words), order=IX.INDEX_ORDER)

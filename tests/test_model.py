@@ -74,3 +74,24 @@ def test_model_checks(spark):
     diff = {(r.word, r.change) for r in M.model_vocabulary_diff(vs, D1, D2).collect()}
     assert diff == {("new", "added"), ("short", "removed"), ("nan", "removed"), ("zero", "removed")}
     assert vs.where(F.col("word") == "ok").count() == 2
+
+
+def test_neighbours_agree_with_mllib_synonyms(spark):
+    from pyspark.ml.feature import Word2Vec
+    from pyspark.ml.functions import vector_to_array
+
+    from cilex.operators import neighbours as NB
+
+    lines = C.corpus_lines(small_corpus(spark), [])
+    corpus = C.features_of(lines).orderBy("artifact_url").coalesce(1)
+    model = Word2Vec(vectorSize=20, minCount=3, seed=10, inputCol="features",
+                     outputCol="v").fit(corpus)
+    vectors = model.getVectors().select("word", vector_to_array("vector", "float32").alias("vector"))
+    ours = {}
+    for r in NB.nearest_words(vectors, 5).collect():
+        ours.setdefault(r.keyword, {})[r.rank] = (r.synonym, r.similarity)
+    for word in ours:
+        theirs = model.findSynonymsArray(word, 5)
+        assert [w for w, _ in theirs] == [ours[word][i][0] for i in range(1, len(theirs) + 1)]
+        for (_, s), i in zip(theirs, range(1, 6)):
+            assert abs(s - ours[word][i][1]) < 1e-5
