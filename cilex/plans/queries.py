@@ -400,6 +400,7 @@ def export_report_table(spark, folder, model_date=None, k: int = K):
 def publish_report_index(spark, folder, prefix: str = "ci-synonyms",
                          run_time: dt.datetime = dt.datetime(2026, 3, 15, 4, 0, 0),
                          model_date=None, k: int = K):
+    """The report as index requests of one run (index name, type, id, JSON body)."""
     return SK.index_requests(generate_report(spark, folder, model_date, k), prefix, run_time)
 
 
