@@ -55,16 +55,21 @@ def versions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_dates(spark: SparkSession, folder: str, n: int = 1) -> list[dt.date]:
-    """The ``n`` most recent stored model dates, oldest first."""
+    """The ``n`` most recent stored model dates, oldest first; an empty store is an error."""
     rows = (versions(spark, folder).select("model_date").distinct()
             .orderBy(F.desc("model_date")).limit(n).collect())
+    if not rows:
+        raise M.ModelVersionNotFound("no model version stored")
     return sorted(r.model_date for r in rows)
 
 
 def model(spark: SparkSession, folder: str, model_date=None) -> DataFrame:
     """One model version (the latest by default); a missing date is an error."""
-    d = model_date or latest_dates(spark, folder)[0]
-    return M.load_model_version(versions(spark, folder), d)
+    if model_date is None:
+        # The latest date was read from the store, so it exists.
+        d = latest_dates(spark, folder)[0]
+        return versions(spark, folder).where(F.col("model_date") == F.lit(d)).select("word", "vector")
+    return M.load_model_version(versions(spark, folder), model_date)
 
 
 def lines(spark: SparkSession, folder: str, failed: bool = False) -> DataFrame:
