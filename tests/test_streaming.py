@@ -81,3 +81,29 @@ def test_report_stream_single_batch_equals_batch_report(spark, scratch):
     batch = RP.generate_report(C.corpus_lines(whole, STOP), vs.select("word", "vector"), 10).report
     want = {(r.id, r.artifact_url, r.Keywords, tuple(sorted(r.Result.items()))) for r in batch.collect()}
     assert got == want and len(got) > 0
+
+
+def test_report_stream_reports_each_batch_alone(spark, scratch):
+    import datetime as dt
+
+    first = [record("u1", "connect timeout retry"), record("u2", "disk full again")]
+    second = [record("u1", "timeout again connect"), record("u3", "disk disk timeout")]
+    parts = [spark.createDataFrame(topic_rows(first), S.TOPIC),
+             spark.createDataFrame(topic_rows(second, start=2), S.TOPIC)]
+    src, out = f"{scratch}/in", f"{scratch}/out"
+    land(parts, src)
+    d = dt.date(2026, 3, 9)
+    vs = vectors_df(spark, [("connect", (1, 0)), ("timeout", (1, 1)), ("again", (0, 1)), ("disk", (1, 2))], d)
+    SJ.stream_report(SJ.read_topic_files(spark, src, max_files_per_trigger=1), vs, d, STOP,
+                     f"{out}/report", f"{out}/ckpt").awaitTermination()
+    got = {}
+    for r in SJ.read_report_table(spark, f"{out}/report").collect():
+        got.setdefault(r.batch_id, set()).add((r.id, r.artifact_url, r.Keywords, tuple(sorted(r.Result.items()))))
+    assert sorted(got) == [0, 1]
+    by_batch = {}
+    for b, part in enumerate(parts):
+        rep = RP.generate_report(C.corpus_lines(part, STOP), vs.select("word", "vector"), 10).report
+        by_batch[b] = {(r.id, r.artifact_url, r.Keywords, tuple(sorted(r.Result.items()))) for r in rep.collect()}
+    # Files are picked up in modification order, one per batch.
+    assert sorted(got.values(), key=len) == sorted(by_batch.values(), key=len)
+    assert all(min(i for i, *_ in rows) == 1 for rows in got.values() if rows)
