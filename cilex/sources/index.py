@@ -57,10 +57,12 @@ def extract_logs(hits: DataFrame, start, end) -> Extract:
     The time filter is on a nested field, which Parquet scans push down.
     """
     src = F.col("source")
-    unique = unique_hits(hits)
     in_window = (src["logged_at"] >= F.lit(start).cast("timestamp")) & \
         (src["logged_at"] < F.lit(end).cast("timestamp"))
-    sent = unique.where(src.isNotNull() & in_window)
+    # Copies of a hit are identical rows, so filtering before de-duplicating
+    # keeps the same hits while the window reaches the Parquet scan and only
+    # the window's hits are shuffled.
+    sent = unique_hits(hits.where(src.isNotNull() & in_window))
     body = F.struct(
         F.date_format(src["logged_at"], "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'").alias("logged_at"),
         src["message"].alias("message"), src["ci_job"].alias("ci_job"), src["host"].alias("host"))
@@ -68,5 +70,6 @@ def extract_logs(hits: DataFrame, start, end) -> Extract:
         "index_name", "doc_id",
         F.encode(src["ci_job"]["artifacts"]["original_url"], "UTF-8").alias("key"),
         F.encode(F.to_json(body), "UTF-8").alias("value"))
-    skipped = unique.where(src.isNull()).agg(F.count(F.lit(1)).alias("skipped_no_source"))
+    skipped = (unique_hits(hits.where(src.isNull()).select("index_name", "doc_id"))
+               .agg(F.count(F.lit(1)).alias("skipped_no_source")))
     return Extract(messages, skipped)
