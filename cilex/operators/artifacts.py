@@ -100,6 +100,25 @@ def similar_artifacts(artifact_vecs: DataFrame, k: int = 10,
                       F.col("candidate").alias("other_url"), "similarity")
 
 
+def artifact_clusters(artifact_vecs: DataFrame, threshold: float = 0.9,
+                      block_rows: int = NB.DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Artifacts grouped into components of mean-vector cosine at least ``threshold``.
+
+    Returns ``artifact_url, cluster`` (the smallest URL of the component) and
+    ``size``.  Built from per-block component stars, so a large family of
+    look-alike logs never turns into all of its pairs.
+    """
+    from cilex.operators import graph as G
+    from cilex.session import checkpoint_dir
+
+    checkpoint_dir(artifact_vecs.sparkSession)
+    fixed = artifact_vecs.select(F.col("artifact_url").alias("word"), "vector").checkpoint(eager=True)
+    edges = NB.similar_word_edges(fixed, threshold, block_rows)
+    comp = G.connected_components(fixed.select(F.col("word").alias("node")), edges)
+    return comp.select(F.col("node").alias("artifact_url"), F.col("component").alias("cluster"),
+                       F.col("size").cast("long").alias("size"))
+
+
 def keyword_pairs_known(lines: DataFrame, vectors: DataFrame, min_tokens: int = 3) -> DataFrame:
     """Known (artifact, keyword) pairs of reportable artifacts."""
     return RP.known_keywords(V.artifact_keywords(lines, min_tokens), vectors)

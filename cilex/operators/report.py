@@ -24,6 +24,18 @@ def unknown_keywords(keywords: DataFrame, vectors: DataFrame) -> DataFrame:
     return keywords.join(words, "keyword", "left_anti").select("artifact_url", "keyword")
 
 
+def unknown_keyword_frequency(keywords: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Per keyword the model lacks: artifacts and occurrences, to judge whether to retrain.
+
+    ``keywords`` is ``artifact_url, keyword, count``; one anti join and one
+    aggregation with map-side combining.
+    """
+    words = vectors.select(F.col("word").alias("keyword"))
+    return (keywords.join(words, "keyword", "left_anti").groupBy("keyword")
+            .agg(F.count(F.lit(1)).alias("artifacts"),
+                 F.sum("count").cast("long").alias("occurrences")))
+
+
 def attach_synonyms(known: DataFrame, neighbours: DataFrame) -> DataFrame:
     """Every known (artifact, keyword) with each of its ranked neighbours."""
     return known.join(neighbours, "keyword").select(

@@ -250,6 +250,11 @@ def unknown_keywords(spark, folder, model_date=None):
     return RP.unknown_keywords(artifact_keywords(spark, folder), model(spark, folder, model_date))
 
 
+def unknown_keyword_frequency(spark, folder, model_date=None):
+    """Per keyword the model version lacks: artifacts and occurrences of reportable artifacts."""
+    return RP.unknown_keyword_frequency(artifact_keywords(spark, folder), model(spark, folder, model_date))
+
+
 def keyword_coverage(spark, folder, model_date=None):
     """Per reportable artifact: keywords, known keywords and the known share."""
     return AR.keyword_coverage(lines(spark, folder), model(spark, folder, model_date))
@@ -357,6 +362,11 @@ def similar_artifacts(spark, folder, model_date=None, k: int = K):
     return AR.similar_artifacts(artifact_vectors(spark, folder, model_date), k)
 
 
+def artifact_clusters(spark, folder, model_date=None, threshold: float = 0.98):
+    """Artifacts grouped by mean-vector similarity, to collect look-alike failures."""
+    return AR.artifact_clusters(artifact_vectors(spark, folder, model_date), threshold)
+
+
 # ---------------------------------------------------------------- report
 
 def _report(spark, folder, model_date=None, k: int = K, failed: bool = False) -> RP.Report:

@@ -477,6 +477,10 @@ SELECT 'ci-synonyms-2026-03-15-04-00-00' AS index_name, 'log' AS doc_type, id AS
   to_json(struct_pack(Keywords := Keywords, Result := Result)) AS body
 FROM r"""
 
+UNKNOWN_KEYWORD_FREQUENCY = f"""WITH {_PIPELINE}
+SELECT keyword, count(*) AS artifacts, sum(count)::BIGINT AS occurrences
+FROM kw WHERE keyword NOT IN (SELECT word FROM vec) GROUP BY keyword"""
+
 ORACLE_SQL = {
     "decode_topic_records": DECODE_TOPIC_RECORDS,
     "split_invalid_records": SPLIT_INVALID_RECORDS,
@@ -525,6 +529,7 @@ ORACLE_SQL = {
     "snapshot_preview": SNAPSHOT_PREVIEW,
     "prepare_index_corpus": PREPARE_INDEX_CORPUS,
     "rejected_index_hits": REJECTED_INDEX_HITS,
+    "unknown_keyword_frequency": UNKNOWN_KEYWORD_FREQUENCY,
     "publish_report_topic": PUBLISH_REPORT_TOPIC,
     "publish_report_index": PUBLISH_REPORT_INDEX,
     "stream_corpus": STREAM_CORPUS,

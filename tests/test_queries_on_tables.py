@@ -127,3 +127,30 @@ def test_nightly_extract_round_trip(spark):
             assert value["ci_job"].get("build") == s.ci_job.build
     day = {k for k, s in src.items() if s.logged_at is not None and str(s.logged_at)[:10] == str(last)[:10]}
     assert set(got) == day
+
+
+def test_artifact_clusters_equal_union_find(spark):
+    folder = data_dir("sf0.01")
+    vecs = {r.artifact_url: np.array(r.vector) for r in Q.artifact_vectors(spark, folder).collect()}
+    urls = sorted(vecs)
+    mat = np.stack([vecs[u] for u in urls])
+    norms = np.linalg.norm(mat, axis=1)
+    unit = mat / np.where(norms > 0, norms, 1)[:, None]
+    sim = unit @ unit.T
+    parent = list(range(len(urls)))
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+    for i, j in zip(*np.nonzero(np.triu(sim, 1) >= 0.98)):
+        a, b = find(i), find(j)
+        if a != b:
+            parent[max(a, b)] = min(a, b)
+    groups = {}
+    for i, u in enumerate(urls):
+        groups.setdefault(find(i), []).append(u)
+    want = {u: (min(g), len(g)) for g in groups.values() for u in g}
+    got = {r.artifact_url: (r.cluster, r.size) for r in Q.artifact_clusters(spark, folder).collect()}
+    assert got == want
