@@ -201,27 +201,18 @@ def duplicate_messages(topic: DataFrame) -> DataFrame:
 
 
 def infer_log_schema(topic: DataFrame, sampling_ratio: float = 0.3, seed: int = 42) -> DataFrame:
-    """Infer record field names and types from a sample of the decoded messages.
-
-    A ``sampling_ratio`` sample of the message texts is drawn on the executors,
-    then Spark's JSON schema inference runs over it.  Values that are not JSON
-    objects are skipped.  The result lists every leaf field as
-    ``(field, data_type)``; only the inferred schema reaches the driver.
+    """Infer the records' field names and types from a sample of the messages.
+
+    A ``sampling_ratio`` sample of the values is parsed as VARIANT and the
+    per-record schemas are merged by ``schema_of_variant_agg``, a distributed
+    aggregate: only the merged schema reaches the driver.  Values that are
+    not JSON objects are left out.  Returns one row: ``schema`` (for example
+    ``OBJECT<ci_job: OBJECT<...>, host: STRING, message: STRING>``; a field
+    whose values differ in type shows as ``VARIANT``) and ``records``, the
+    number of sampled objects.
     """
-    spark = topic.sparkSession
-    texts = (topic.select(F.col("value").cast("string").alias("value"))
-             .where(F.col("value").isNotNull())
-             .sample(fraction=sampling_ratio, seed=seed))
-    inferred = (spark.read.option("mode", "DROPMALFORMED")
-                .json(texts.rdd.map(lambda r: r.value)))
-    rows = []
-
-    def walk(prefix: str, dt: T.DataType) -> None:
-        if isinstance(dt, T.StructType):
-            for f in dt.fields:
-                walk(f"{prefix}.{f.name}" if prefix else f.name, f.dataType)
-        else:
-            rows.append((prefix, dt.simpleString()))
-
-    walk("", inferred.schema)
-    return spark.createDataFrame(rows, "field string, data_type string")
+    parsed = F.try_parse_json(F.col("value").cast("string"))
+    objects = (topic.sample(fraction=sampling_ratio, seed=seed).select(parsed.alias("v"))
+               .where(F.col("v").isNotNull() & F.schema_of_variant("v").startswith("OBJECT")))
+    return objects.agg(F.schema_of_variant_agg("v").alias("schema"),
+                       F.count(F.lit(1)).alias("records"))

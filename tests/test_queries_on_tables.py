@@ -84,10 +84,12 @@ def test_training_vocabulary_and_repeatability(spark):
 
 
 def test_inferred_schema_lists_record_fields(spark):
-    fields = {r.field: r.data_type for r in Q.infer_log_schema(spark, data_dir("sf0.01")).collect()}
-    assert fields["message"] == "string"
-    assert fields["ci_job.build"] == "bigint"
-    assert fields["ci_job.artifacts.original_url"] == "string"
+    folder = data_dir("sf0.01")
+    row = Q.infer_log_schema(spark, folder).first()
+    assert row.schema.startswith("OBJECT<") and "message: " in row.schema
+    assert "ci_job: OBJECT<artifacts: OBJECT<name: STRING, original_url: STRING>, build: BIGINT" in row.schema
+    total = Q.count_records(spark, folder).first().records
+    assert 0.2 * total < row.records < 0.4 * total
 
 
 def test_report_payloads_round_trip(spark):
