@@ -52,8 +52,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
         # Converged when the edge set no longer changes.
         norm_prev = current.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         norm_next = after.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        changed = norm_prev.exceptAll(norm_next).limit(1).count() + \
-            norm_next.exceptAll(norm_prev).limit(1).count()
+        changed = (norm_prev.exceptAll(norm_next).union(norm_next.exceptAll(norm_prev))
+                   .limit(1).count())
         current = after
         if changed == 0:
             break

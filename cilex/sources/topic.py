@@ -7,6 +7,9 @@ it comes from ``spark.read.format("kafka")`` or from a Parquet copy of it.
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -107,9 +110,6 @@ def load_records(spark: SparkSession, records, partition: int = 0) -> DataFrame:
     :func:`decode_records`.  Large inputs should be read with
     :func:`read_topic` or :mod:`cilex.sources.files` instead.
     """
-    import datetime as dt
-    import json
-
     rows = []
     for i, r in enumerate(records):
         text = r if isinstance(r, str) or r is None else json.dumps(r)
