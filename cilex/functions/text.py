@@ -42,6 +42,16 @@ TOKEN_RULES = (
 _JAVA_TOKEN_RULES = tuple(("(?d)" + p, r) for p, r in TOKEN_RULES)
 
 
+def utc_timestamp(text: str | Column) -> Column:
+    """Parse ``yyyy-MM-dd HH:mm:ss`` text as a UTC time, whatever the session time zone.
+
+    Impossible dates give null.
+    """
+    return F.try_to_timestamp(F.concat(_col(text) if not isinstance(text, str) else F.lit(text),
+                                       F.lit(" +0000")),
+                              F.lit("yyyy-MM-dd HH:mm:ss Z"))
+
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

@@ -80,7 +80,7 @@ def late_messages(topic: DataFrame, threshold_seconds: int = 3600) -> DataFrame:
     decoded = TS.decode_records(topic, keep=("partition", "offset", "timestamp"))
     flat = R.flatten_logs(decoded, keep=("partition", "offset", "timestamp"))
     stamp = F.regexp_extract("message", X.LOG_TIME, 0)
-    log_time = F.try_to_timestamp(F.translate(stamp, "T", " "), F.lit("yyyy-MM-dd HH:mm:ss"))
+    log_time = X.utc_timestamp(F.translate(stamp, "T", " "))
     timed = flat.select("partition", "offset", "original_url", "timestamp",
                         F.when(stamp != "", log_time).alias("log_time"))
     lag_us = F.unix_micros("timestamp") - F.unix_micros("log_time")

@@ -430,11 +430,13 @@ def nightly_log_extract(spark, folder, start: str | None = None, end: str | None
     """Hits of one day (by default the last day holding a hit) as topic messages."""
     hits = read_table(spark, folder, "indexed_logs")
     if start is None or end is None:
-        day = F.date_trunc("day", F.max("source.logged_at"))
-        row = hits.agg(F.date_format(day, "yyyy-MM-dd HH:mm:ss").alias("s"),
-                       F.date_format(day + F.expr("INTERVAL 1 DAY"), "yyyy-MM-dd HH:mm:ss").alias("e")
-                       ).first()
-        start, end = row.s or "1970-01-01 00:00:00", row.e or "1970-01-02 00:00:00"
+        # The UTC calendar day of the latest hit, whatever the session time zone.
+        tz = spark.conf.get("spark.sql.session.timeZone")
+        day = F.to_date(F.to_utc_timestamp(F.max("source.logged_at"), tz))
+        row = hits.agg(F.date_format(day, "yyyy-MM-dd").alias("d"),
+                       F.date_format(F.date_add(day, 1), "yyyy-MM-dd").alias("e")).first()
+        start = f"{row.d or '1970-01-01'} 00:00:00"
+        end = f"{row.e or '1970-01-02'} 00:00:00"
     return IX.extract_logs(hits, start, end).messages
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cilex import schema as S
+from cilex.functions import text as X
 
 INDEX_ORDER = ("logged_at", "seq_no", "doc_id")
 
@@ -43,6 +44,13 @@ def rejected_hits(hits: DataFrame) -> DataFrame:
             .select("index_name", "doc_id", F.col("status").alias("reason")))
 
 
+def _utc(t):
+    """A window bound: ``yyyy-MM-dd HH:mm:ss`` text read as UTC, or a timestamp value."""
+    if isinstance(t, str):
+        return X.utc_timestamp(t)
+    return F.lit(t)
+
+
 class Extract(NamedTuple):
     """Messages for the log topic and the count of hits skipped for a missing source."""
     messages: DataFrame
@@ -57,19 +65,18 @@ def extract_logs(hits: DataFrame, start, end) -> Extract:
     The time filter is on a nested field, which Parquet scans push down.
     """
     src = F.col("source")
-    in_window = (src["logged_at"] >= F.lit(start).cast("timestamp")) & \
-        (src["logged_at"] < F.lit(end).cast("timestamp"))
+    in_window = (src["logged_at"] >= _utc(start)) & (src["logged_at"] < _utc(end))
     # Copies of a hit are identical rows, so filtering before de-duplicating
     # keeps the same hits while the window reaches the Parquet scan and only
     # the window's hits are shuffled.
     sent = unique_hits(hits.where(src.isNotNull() & in_window))
-    body = F.struct(
-        F.date_format(src["logged_at"], "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'").alias("logged_at"),
-        src["message"].alias("message"), src["ci_job"].alias("ci_job"), src["host"].alias("host"))
+    body = F.struct(src["logged_at"].alias("logged_at"), src["message"].alias("message"),
+                    src["ci_job"].alias("ci_job"), src["host"].alias("host"))
+    json_options = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"}
     messages = sent.select(
         "index_name", "doc_id",
         F.encode(src["ci_job"]["artifacts"]["original_url"], "UTF-8").alias("key"),
-        F.encode(F.to_json(body), "UTF-8").alias("value"))
+        F.encode(F.to_json(body, json_options), "UTF-8").alias("value"))
     skipped = (unique_hits(hits.where(src.isNull()).select("index_name", "doc_id"))
                .agg(F.count(F.lit(1)).alias("skipped_no_source")))
     return Extract(messages, skipped)
