@@ -61,6 +61,7 @@ def parse_args(argv=None) -> argparse.Namespace:
     p.add_argument("--index_prefix", default=os.environ.get("ES_OUTPUT_INDEX", "ci-synonyms"))
     p.add_argument("--output_path", help="also write the report as a wide CSV table here")
     p.add_argument("--quarantine", help="write rejected records here")
+    p.add_argument("--unknown_path", help="write keywords the model does not know here")
     return p.parse_args(argv)
 
 
@@ -106,6 +107,8 @@ def main(argv=None) -> int:
     versions = M.model_store(spark, args.model_save_path)
     run = J.report_job(topic, stop_words, versions, args.model_date)
     report = run.report
+    if args.unknown_path:
+        run.unknown.write.mode("overwrite").parquet(args.unknown_path)
     if args.output_path:
         SK.write_delimited(SK.wide_report(report), args.output_path)
     url = args.index_url or (f"http://{os.environ['ES_HOST']}:{os.environ.get('ES_PORT', '9200')}"
