@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cilex.operators import ids as I
 from cilex.operators import neighbours as NB
 from cilex.operators import vocab as V
+from cilex.session import checkpoint_dir
 
 
 def known_keywords(keywords: DataFrame, vectors: DataFrame) -> DataFrame:
@@ -56,8 +57,23 @@ def report_documents(neighbours: DataFrame) -> DataFrame:
 
 
 def number_reports(known: DataFrame) -> DataFrame:
-    """Gapless ids 1..N over known pairs in (artifact_url, keyword) order."""
-    return I.number_rows(known.select("artifact_url", "keyword"), ["artifact_url", "keyword"])
+    """Gapless ids 1..N over known pairs in (artifact_url, keyword) order.
+
+    The pairs are materialised once.  Artifacts are numbered by prefix sums
+    of their pair counts (one row per artifact), and keywords are ranked
+    within their artifact; a window partition holds one artifact's known
+    keywords, at most the model's vocabulary.  The id is the artifact's start
+    plus the rank, so recomputing any part gives the same ids.
+    """
+    checkpoint_dir(known.sparkSession)
+    pairs = known.select("artifact_url", "keyword").checkpoint(eager=True)
+    counts = pairs.groupBy("artifact_url").agg(F.count(F.lit(1)).alias("pairs"))
+    starts = I.prefix_sums(counts, ["artifact_url"], "pairs", out="start")
+    in_artifact = Window.partitionBy("artifact_url").orderBy("keyword")
+    ranked = pairs.withColumn("_r", F.row_number().over(in_artifact))
+    return (ranked.join(starts.select("artifact_url", "start"), "artifact_url")
+            .select((F.col("start") + F.col("_r")).cast("long").alias("id"),
+                    "artifact_url", "keyword"))
 
 
 class Report(NamedTuple):
@@ -78,8 +94,8 @@ def generate_report(lines: DataFrame, vectors: DataFrame, k: int = 10,
     keywords = V.artifact_keywords(lines, min_tokens)
     known = known_keywords(keywords, vectors)
     unknown = unknown_keywords(keywords, vectors)
-    # Numbering checkpoints the known pairs; the neighbour search reads its
-    # keywords from that checkpoint instead of recomputing the corpus.
+    # Numbering materialises the known pairs; the neighbour search reads its
+    # keywords from there instead of recomputing the corpus.
     numbered = number_reports(known)
     neighbours = NB.nearest_words(vectors, k,
                                   queries=numbered.select(F.col("keyword").alias("word")))

@@ -28,8 +28,13 @@ def test_vocabulary_has_one_shuffle_with_map_side_combine(spark):
 def test_report_numbering_is_not_a_global_window(spark):
     report = Q.generate_report(spark, data_dir("sf0.001"))
     plan = report._jdf.queryExecution().optimizedPlan().toString()
-    # The only unpartitioned window is over the per-partition row counts.
-    for line in plan.splitlines():
-        if "Window [" in line and "windowspecdefinition(" in line and "_pid" not in line:
-            assert "partition" in line.lower() or "artifact_url" not in line
+    windows = [line.strip() for line in plan.splitlines() if "Window [" in line]
+    assert windows
+    for line in windows:
+        # windowspecdefinition(partition columns..., order items..., frame):
+        # a first argument that is an order item means no partition columns.
+        first = line.split("windowspecdefinition(", 1)[1].split(",", 1)[0]
+        if " ASC " in f"{first} " or " DESC " in f"{first} ":
+            # Only the per-partition row-count table may be ordered globally.
+            assert first.startswith("_pid"), line
     assert report.count() > 0

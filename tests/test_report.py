@@ -23,6 +23,22 @@ def test_number_rows_is_gapless_and_ordered(spark):
     assert [(g[1], g[2]) for g in got] == sorted((g[1], g[2]) for g in got)
 
 
+def test_prefix_sums_and_report_numbering(spark):
+    rows = [(f"a{i:03d}", (i * 37) % 11) for i in range(300)]
+    df = spark.createDataFrame(rows, "artifact_url string, n int")
+    got = {r.artifact_url: r.before for r in I.prefix_sums(df, ["artifact_url"], "n", partitions=7).collect()}
+    running, want = 0, {}
+    for url, n in sorted(rows):
+        want[url] = running
+        running += n
+    assert got == want
+    pairs = [("hot", f"k{i:04d}") for i in range(2500)] + [(f"a{i % 40:02d}", f"w{i:03d}") for i in range(600)]
+    known = spark.createDataFrame(pairs, "artifact_url string, keyword string").distinct()
+    out = sorted((r.id, r.artifact_url, r.keyword) for r in RP.number_reports(known).collect())
+    assert [o[0] for o in out] == list(range(1, len(out) + 1))
+    assert [(o[1], o[2]) for o in out] == sorted((o[1], o[2]) for o in out)
+
+
 def test_keywords_known_unknown_partition(spark):
     rows = [("u1", "fail fail fail build"), ("u2", "fail build"), ("u3", "deploy deploy timeout")]
     lines = C.corpus_lines(topic_df(spark, [record(u, m) for u, m in rows]), STOP)
