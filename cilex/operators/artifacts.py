@@ -9,7 +9,6 @@ from cilex.functions import text as X
 from cilex.operators import corpus as C
 from cilex.operators import graph as G
 from cilex.operators import neighbours as NB
-from cilex.operators import report as RP
 from cilex.operators import vocab as V
 from cilex.session import checkpoint_dir
 
@@ -114,8 +113,3 @@ def artifact_clusters(artifact_vecs: DataFrame, threshold: float = 0.9,
     comp = G.connected_components(fixed.select(F.col("word").alias("node")), edges)
     return comp.select(F.col("node").alias("artifact_url"), F.col("component").alias("cluster"),
                        F.col("size").cast("long").alias("size"))
-
-
-def keyword_pairs_known(lines: DataFrame, vectors: DataFrame, min_tokens: int = 3) -> DataFrame:
-    """Known (artifact, keyword) pairs of reportable artifacts."""
-    return RP.known_keywords(V.artifact_keywords(lines, min_tokens), vectors)

@@ -119,11 +119,6 @@ def load_model_version(versions: DataFrame, model_date) -> DataFrame:
     return rows
 
 
-def stored_dates(versions: DataFrame) -> list[dt.date]:
-    """The stored version dates, ascending (one row per version reaches the driver)."""
-    return sorted(r.model_date for r in versions.select("model_date").distinct().collect())
-
-
 def list_model_versions(versions: DataFrame) -> DataFrame:
     """Per version: word count, vector length range and all-zero vector count."""
     return versions.groupBy("model_date").agg(

@@ -40,11 +40,6 @@ def read_topic(spark: SparkSession, servers: str, topic: str,
     return reader.load()
 
 
-def read_topic_copy(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet copy of a topic (same columns as the Kafka source)."""
-    return spark.read.parquet(path)
-
-
 def _is_object(value: Column, parsed: Column) -> Column:
     # from_json flags type mismatches and malformed text alike in the corrupt
     # column; only those rows need the second parse that tells them apart.

@@ -145,3 +145,14 @@ def test_build_model_sets_rejects_aside(spark, scratch):
     rej = spark.read.parquet(f"{root}/_rejected/2026-03-20").collect()
     assert sorted(r.reason for r in rej) == ["malformed", "no_ci_job"]
     assert {r.word for r in M.model_store(spark, root).collect()} == {"alpha", "beta", "gamma", "delta"}
+
+
+def test_bulk_files_pair_actions_with_bodies(spark, scratch):
+    req = SK.index_requests(report(spark), "synonyms", dt.datetime(2026, 3, 15, 4, 5, 6))
+    SK.write_bulk_files(req.coalesce(1), f"{scratch}/bulk")
+    lines = [r.value for r in spark.read.text(f"{scratch}/bulk").collect()]
+    assert len(lines) == 4
+    for action, body in zip(lines[0::2], lines[1::2]):
+        meta = json.loads(action)["index"]
+        assert meta["_index"] == "synonyms-2026-03-15-04-05-06" and meta["_type"] == "log"
+        assert set(json.loads(body)) == {"Keywords", "Result"}
