@@ -157,7 +157,9 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, seed: int =
         return None
     texts = [bytes(t) if t is not None else b"" for t in rows["text"]]
     start, end, n = _passages(np.cumsum([0, *map(len, texts)]))
-    features = passage_features(np.frombuffer(b"".join(texts), np.uint8), start, end)
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    features = np.concatenate([passage_features(data, start[i:i + _BLOCK], end[i:i + _BLOCK])
+                               for i in range(0, len(start), _BLOCK)])
     return AttentionModel(seed).fit(features, n, rows["quality"].to_numpy(np.float32))
 
 
