@@ -27,21 +27,17 @@ from cilex.sources import index as IX
 from cilex.sources import topic as topic_source
 
 DEFAULT_STOP_LISTS = ("default", "ci")
-# Largest stop list accepted as an in-expression literal set.
-MAX_STOP_WORDS = 100_000
 
 
 def stop_word_list(stop_words: DataFrame, lists: Iterable[str] = DEFAULT_STOP_LISTS) -> list[str]:
     """The distinct words of the chosen stop lists, exactly as stored.
 
-    The list is a small parameter table; its size is checked before it is
-    brought to the driver and compiled into the filter expression.
+    The list is a small parameter table of fixed size, so it is compiled into
+    the filter expression.
     """
     lists = list(lists)
     words = (stop_words.where(F.col("list_name").isin(lists))
-             .select("word").distinct().limit(MAX_STOP_WORDS + 1).collect())
-    if len(words) > MAX_STOP_WORDS:
-        raise ValueError(f"stop list larger than {MAX_STOP_WORDS} words")
+             .select("word").distinct().collect())
     return sorted(r.word for r in words if r.word is not None)
 
 
@@ -84,26 +80,10 @@ def line_features(clean_lines: DataFrame, stop_words: list[str],
     return clean_lines.withColumn("features", X.features(text, stop_words))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a narrow input over all cores before CPU-heavy text rules.
-
-    When a scan yields fewer splits than the cluster has task slots (one big
-    file, few row groups), rows are dealt round-robin to that many
-    partitions.  Inputs with at least as many splits, as any large input
-    has, are left as they are, so this never adds a shuffle at scale.
-    """
-    if df.isStreaming:
-        return df
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def topic_lines(topic: DataFrame, keep: tuple[str, ...] = (), failed: bool = False,
                 colors: bool = False, suffix: str = "xunit.xml") -> DataFrame:
     """Decoded, flattened, non-xunit, cleaned and non-blank lines of a topic."""
-    decoded = topic_source.decode_records(spread(topic))
+    decoded = topic_source.decode_records(topic)
     flat = R.exclude_artifacts(R.flatten_logs(decoded), suffix)
     if failed:
         flat = R.failed_only(flat)

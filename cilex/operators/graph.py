@@ -38,7 +38,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return out.where(F.col("a") != F.col("b")).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its component.
 
     ``nodes``: column ``node``; ``edges``: columns ``a, b`` (undirected).
@@ -47,7 +47,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     checkpoint_dir(nodes.sparkSession)
     current = (edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
                .where(F.col("a") != F.col("b")).distinct().checkpoint())
-    for _ in range(max_rounds):
+    while True:
         after = _small_star(_large_star(current)).checkpoint()
         # Converged when the edge set no longer changes.
         norm_prev = current.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
@@ -57,8 +57,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
         current = after
         if changed == 0:
             break
-    else:
-        raise RuntimeError("connected components did not converge")
     # After convergence every edge joins a node to its component's minimum.
     star = current.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("component"))
     labels = star.groupBy("node").agg(F.min("component").alias("component"))

@@ -23,8 +23,9 @@ SEED = 10
 WINDOW = 5
 MAX_ITER = 1
 STEP_SIZE = 0.025
-# Tokens per Word2Vec training partition when the count is chosen from the corpus.
-TOKENS_PER_PARTITION = 100_000
+# Word2Vec training partitions.  Fixed, because their number changes the vectors;
+# with more than one, MLlib's vectors also differ from run to run.
+TRAINING_PARTITIONS = 1
 
 
 class EmptyVocabularyError(ValueError):
@@ -41,7 +42,7 @@ def _as_date(d) -> dt.date:
 
 def train_embeddings(corpus: DataFrame, vector_size: int = VECTOR_SIZE, min_count: int = MIN_COUNT,
                      seed: int = SEED, window_size: int = WINDOW, max_iter: int = MAX_ITER,
-                     step_size: float = STEP_SIZE, num_partitions: int | None = None,
+                     step_size: float = STEP_SIZE, num_partitions: int = TRAINING_PARTITIONS,
                      input_partitions: int = 1) -> DataFrame:
     """Fit skip-gram Word2Vec on ``features`` arrays; return ``word, vector``.
 
@@ -52,12 +53,11 @@ def train_embeddings(corpus: DataFrame, vector_size: int = VECTOR_SIZE, min_coun
     The vocabulary is every token with at least ``min_count`` occurrences over
     all arrays.  Training input is put into a canonical layout (hashed by
     artifact into ``input_partitions`` partitions, sorted by artifact) so the
-    same corpus gives the same vectors whatever its upstream partitioning.
-    ``num_partitions`` trains in parallel (MLlib averages the partitions'
-    updates, at some cost in accuracy); by default it is one partition per
-    ``TOKENS_PER_PARTITION`` tokens, at most the cluster's task slots, so a
-    small corpus trains in one task and a large one uses the cluster.  MLlib
-    keeps the vocabulary and weights on the driver, bounded by ``min_count``.
+    same corpus gives the same vectors whatever its upstream partitioning and
+    the number of cores.  Very large corpora need more partitions of both
+    kinds: MLlib then trains them in parallel and averages the updates, at some
+    cost in accuracy, and the vectors are no longer repeatable.  MLlib keeps
+    the vocabulary and weights on the driver, bounded by ``min_count``.
     """
     from pyspark.ml.feature import Word2Vec
     from pyspark.ml.functions import vector_to_array
@@ -72,14 +72,10 @@ def train_embeddings(corpus: DataFrame, vector_size: int = VECTOR_SIZE, min_coun
     try:
         stats = (canonical.select(F.explode_outer("features").alias("w"))
                  .where(F.col("w").isNotNull()).groupBy("w").count()
-                 .agg(F.count(F.when(F.col("count") >= min_count, 1)).alias("vocab"),
-                      F.sum("count").alias("tokens"))
+                 .agg(F.count(F.when(F.col("count") >= min_count, 1)).alias("vocab"))
                  .first())
         if not stats or not stats.vocab:
             raise EmptyVocabularyError(f"no token occurs at least {min_count} times")
-        if num_partitions is None:
-            slots = corpus.sparkSession.sparkContext.defaultParallelism
-            num_partitions = max(1, min(slots, int(stats.tokens) // TOKENS_PER_PARTITION))
         w2v = Word2Vec(vectorSize=vector_size, minCount=min_count, seed=seed,
                        windowSize=window_size, maxIter=max_iter, stepSize=step_size,
                        numPartitions=num_partitions, inputCol="features", outputCol="vector")

@@ -248,9 +248,6 @@ def similar_word_pairs(vectors: DataFrame, threshold: float = 0.9,
             .applyInPandas(kernel, _PAIR_SCHEMA))
 
 
-# Vocabulary size from which the inverted-file index beats exact search.
-EXACT_BELOW = 20_000
-
 _EDGE_SCHEMA = T.StructType([
     T.StructField("a", T.StringType()),
     T.StructField("b", T.StringType()),
@@ -333,7 +330,7 @@ def similar_word_edges(vectors: DataFrame, threshold: float = 0.9,
 
 def approx_nearest_words(vectors: DataFrame, k: int = 10, lists: int | None = None,
                          probes: int | None = None, seed: int = 7, iterations: int = 5,
-                         init_mode: str = "random", exact_below: int = EXACT_BELOW,
+                         init_mode: str = "random",
                          block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Approximate top-``k`` neighbours with an inverted-file index.
 
@@ -343,10 +340,6 @@ def approx_nearest_words(vectors: DataFrame, k: int = 10, lists: int | None = No
     scored against roughly ``probes / lists`` of the vocabulary.  Returned
     scores are exact cosines; only recall is traded.  Zero vectors have no
     direction and are not searched as keywords.
-
-    Below ``exact_below`` words the exact blocked search is cheaper than
-    building the index (it needs at most a few block pairs), so it is used
-    instead: same output shape, full recall.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
@@ -357,7 +350,7 @@ def approx_nearest_words(vectors: DataFrame, k: int = 10, lists: int | None = No
             .select("word", "vector",
                     F.transform("vector", lambda x: x.cast("double") / F.col("_n")).alias("unit")))
     n = unit.count()
-    if n < exact_below:
+    if n == 0:
         return nearest_words(vectors, k, queries=unit.select("word"), block_rows=block_rows)
     n_lists = lists or max(1, int(round(math.sqrt(n / 2))))
     n_lists = min(n_lists, n)

@@ -26,6 +26,7 @@ from cilex.operators import requests as RQ
 from cilex.operators import vocab as V
 from cilex.plans import jobs as J
 from cilex.plans.tables import read_table, table_path
+from cilex.session import scratch_path
 from cilex.sources import index as IX
 from cilex.sources import sinks as SK
 from cilex.sources import snapshot as SN
@@ -407,21 +408,47 @@ def number_reports(spark, folder, model_date=None):
     return RP.number_reports(known_keywords(spark, folder, model_date))
 
 
+def _written(spark, rows, name: str):
+    """``rows`` written once and read back, so that delivering and returning them costs one run."""
+    path = scratch_path(spark, name)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def export_report_table(spark, folder, model_date=None, k: int = K):
-    """The report as a wide table, one column per neighbour rank."""
-    return SK.wide_report(generate_report(spark, folder, model_date, k), k)
+    """The report as a wide table, one column per neighbour rank, also written as delimited text."""
+    table = _written(spark, SK.wide_report(generate_report(spark, folder, model_date, k), k), "report-table")
+    SK.write_delimited(table, scratch_path(spark, "report-csv"))
+    return table
 
 
 def publish_report_index(spark, folder, prefix: str = "ci-synonyms",
                          run_time: dt.datetime = dt.datetime(2026, 3, 15, 4, 0, 0),
-                         model_date=None, k: int = K):
-    """The report as index requests of one run (index name, type, id, JSON body)."""
-    return SK.index_requests(generate_report(spark, folder, model_date, k), prefix, run_time)
-
-
-def publish_report_topic(spark, folder, model_date=None, k: int = K):
-    """The report as topic messages keyed by report id."""
-    return SK.topic_messages(generate_report(spark, folder, model_date, k))
+                         model_date=None, k: int = K, transport=None):
+    """Deliver the report to an index of its own run; return the requests (index name, type, id, JSON body).
+
+    ``transport`` sends bulk lines to the index.  Without one the requests are
+    written as bulk files, ready for upload.
+    """
+    requests = _written(spark, SK.index_requests(generate_report(spark, folder, model_date, k), prefix, run_time),
+                        "index-requests")
+    if transport:
+        SK.deliver(requests, transport)
+    else:
+        SK.write_bulk_files(requests, scratch_path(spark, "bulk-files"))
+    return requests
+
+
+def publish_report_topic(spark, folder, model_date=None, k: int = K, write=None):
+    """Publish the report as topic messages keyed by report id; return the messages.
+
+    ``write`` publishes ``key, value`` rows (for Kafka, ``sinks.write_topic``).
+    Without it the messages stay in a Parquet copy of the topic.
+    """
+    messages = _written(spark, SK.topic_messages(generate_report(spark, folder, model_date, k)), "report-topic")
+    if write:
+        write(messages)
+    return messages
 
 
 # ---------------------------------------------------------------- index, snapshot, requests

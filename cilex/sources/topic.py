@@ -34,7 +34,7 @@ def read_topic(spark: SparkSession, servers: str, topic: str,
               .option("startingOffsets", starting_offsets)
               .option("endingOffsets", ending_offsets)
               .option("minPartitions", str(spark.sparkContext.defaultParallelism))
-              .option("failOnDataLoss", "false"))
+              .option("failOnDataLoss", "true"))
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     return reader.load()
@@ -43,13 +43,13 @@ def read_topic(spark: SparkSession, servers: str, topic: str,
 def _is_object(value: Column, parsed: Column) -> Column:
     # from_json flags type mismatches and malformed text alike in the corrupt
     # column; only those rows need the second parse that tells them apart.
-    # The parser stops after the first object, so text after it is caught by
-    # requiring the value (less trailing JSON white space) to end the object.
-    ends_object = F.trim(value, F.lit(" \t\r\n")).endswith("}")
-    return (F.when(parsed.isNull(), F.lit(False))
-            .when(~ends_object, F.lit(False))
+    # The parser stops after the first value, so text after it only shows when
+    # the whole is read as the one element of an array.
+    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1, F.lit(False))
+    starts_object = F.ltrim(F.translate(value, "\t\r\n", "   ")).startswith("{")
+    return (F.when(parsed.isNull() | ~starts_object | ~alone, F.lit(False))
             .when(parsed["_corrupt"].isNull(), F.lit(True))
-            .otherwise(F.json_object_keys(value).isNotNull()))
+            .otherwise(F.try_parse_json(value).isNotNull()))
 
 
 _PARSE_SCHEMA = T.StructType(S.RECORD.fields + [T.StructField("_corrupt", T.StringType())])
@@ -64,12 +64,13 @@ def decode_records(topic: DataFrame, value: str = "value",
     is one JSON object, else ``no_ci_job`` when ``ci_job`` is absent, null or
     not an object, else ``no_artifacts`` likewise for ``ci_job.artifacts``, else
     ``ok``.  Fields are null for malformed values.  A narrow transformation:
-    no shuffle, one JSON parse per row (a second only for rows Spark flags
-    as corrupt, to tell type mismatches from malformed text).
+    no shuffle, one full JSON parse per row and a pass that skips through the
+    value to see that nothing follows it.
     """
     text = F.col(value).cast("string")
     parsed = F.from_json(text, _PARSE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt",
-                                                "mode": "PERMISSIVE"})
+                                                "mode": "PERMISSIVE", "allowSingleQuotes": "false",
+                                                "allowNonNumericNumbers": "false"})
     staged = topic.select(*keep, text.alias("_text"), parsed.alias("_r"))
     r = F.col("_r")
     is_obj = _is_object(F.col("_text"), r)

@@ -37,29 +37,30 @@ def read_topic_stream(spark: SparkSession, servers: str, topic: str,
               .option("subscribe", topic)
               .option("startingOffsets", starting_offsets)
               .option("minPartitions", str(spark.sparkContext.defaultParallelism))
-              .option("failOnDataLoss", "false"))
+              .option("failOnDataLoss", "true"))
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     return reader.load()
 
 
-def read_topic_files(spark: SparkSession, path: str, glob: str | None = None,
-                     max_files_per_trigger: int | None = None, spread: bool = True) -> DataFrame:
-    """Parquet copies of the topic (Kafka columns) arriving in a folder, as a stream.
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(location).isDirectory()
 
-    A file is one task; with ``spread`` each micro-batch's rows are dealt
-    round-robin to all task slots before the text rules, which cost far more
-    per row than the exchange.
-    """
+
+def read_topic_files(spark: SparkSession, path: str, glob: str | None = None,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Parquet copies of the topic (Kafka columns) as a stream: one file, or a folder in which files arrive."""
     reader = spark.readStream.schema(S.TOPIC)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(path)
-    if spread:
-        stream = stream.repartition(spark.sparkContext.defaultParallelism)
-    return stream
+    if not _is_folder(spark, path):
+        # A stream watches folders; a single file is picked out of its own.
+        path, _, name = path.rpartition("/")
+        reader = reader.option("pathGlobFilter", name)
+    return reader.parquet(path)
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -69,6 +70,20 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
      .partitionBy(BATCH_COL).parquet(path))
 
 
+# Columns of the output tables, also when no batch had rows to write.
+LINES = "partition int, offset long, artifact_url string, result string, cleaned_message string"
+REPORT = "id long, artifact_url string, Keywords string, Result map<string,string>"
+COUNTS = "word string, artifact_url string, count long"
+
+
+def _read_batches(spark: SparkSession, path: str, columns: str) -> DataFrame:
+    """All batches of an output table; empty if nothing was written."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        return spark.createDataFrame([], f"{columns}, {BATCH_COL} long")
+    return spark.read.schema(f"{columns}, {BATCH_COL} long").parquet(path)
+
+
 def _start(df: DataFrame, handler, checkpoint: str, trigger: dict | None,
            output_mode: str = "append") -> StreamingQuery:
     trigger = trigger or {"availableNow": True}
@@ -102,7 +117,7 @@ def stream_corpus(stream: DataFrame, lines_path: str, rejects_path: str, checkpo
 
 def read_lines_table(spark: SparkSession, lines_path: str) -> DataFrame:
     """The lines table written by :func:`stream_corpus` (without the batch column)."""
-    return spark.read.parquet(lines_path).drop(BATCH_COL)
+    return _read_batches(spark, lines_path, LINES).drop(BATCH_COL)
 
 
 def stream_report(stream: DataFrame, versions: DataFrame, model_date, stop_words: list[str],
@@ -126,7 +141,7 @@ def stream_report(stream: DataFrame, versions: DataFrame, model_date, stop_words
 
 
 def read_report_table(spark: SparkSession, out_path: str) -> DataFrame:
-    return spark.read.parquet(out_path).select(
+    return _read_batches(spark, out_path, REPORT).select(
         BATCH_COL, "id", "artifact_url", "Keywords", "Result")
 
 
@@ -150,7 +165,7 @@ def stream_vocabulary(stream: DataFrame, stop_words: list[str], out_path: str, c
 
 def vocabulary_from_updates(spark: SparkSession, out_path: str) -> DataFrame:
     """Final ``word, occurrences, artifacts`` from the per-batch count updates."""
-    updates = spark.read.parquet(out_path)
+    updates = _read_batches(spark, out_path, COUNTS)
     latest = updates.groupBy("word", "artifact_url").agg(
         F.max_by("count", BATCH_COL).alias("count"))
     return latest.groupBy("word").agg(F.sum("count").cast("long").alias("occurrences"),

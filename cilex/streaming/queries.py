@@ -16,7 +16,7 @@ from cilex.streaming import jobs as SJ
 
 
 def _topic_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return SJ.read_topic_files(spark, folder, glob="log_messages.parquet")
+    return SJ.read_topic_files(spark, f"{folder}/log_messages.parquet")
 
 
 def stream_corpus(spark: SparkSession, folder: str) -> DataFrame:

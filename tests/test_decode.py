@@ -25,6 +25,12 @@ CASES = [
     ('{"Ci_Job": {"artifacts": {}}}', "no_ci_job"),
     ('{"ci_job": {"artifacts": {}}} x', "malformed"),
     (' {"ci_job": {"artifacts": {}}}\r\n', "ok"),
+    ('{"ci_job": {"artifacts": {}}} junk}', "malformed"),
+    ('{"ci_job": {"artifacts": {}}}{"ci_job": {"artifacts": {}}}', "malformed"),
+    ('{"ci_job": {"artifacts": {}}}, {}', "malformed"),
+    ("{'ci_job': {'artifacts': {}}}", "malformed"),
+    ('{"message": NaN, "ci_job": {"artifacts": {}}}', "malformed"),
+    ('{"message": "a\tb", "ci_job": {"artifacts": {}}}', "malformed"),
 ]
 
 

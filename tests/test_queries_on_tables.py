@@ -28,7 +28,7 @@ def test_approx_nearest_words_recall(spark):
 
     folder = data_dir("sf0.1")
     exact = {(r.keyword, r.synonym) for r in Q.nearest_words(spark, folder).collect()}
-    got = NB.approx_nearest_words(Q.model(spark, folder), 10, exact_below=0).collect()
+    got = NB.approx_nearest_words(Q.model(spark, folder), 10).collect()
     pairs = {(r.keyword, r.synonym) for r in got}
     assert len(pairs & exact) / len(exact) >= 0.9
     exact_sim = {(r.keyword, r.synonym): r.similarity for r in Q.nearest_words(spark, folder).collect()}

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from cilex import schema as S
 from cilex.operators import corpus as C
 from cilex.operators import report as RP
 from cilex.operators import vocab as V
+from cilex.streaming import queries as SQ
 from cilex.streaming import jobs as SJ
+from tests.conftest import data_dir
 from tests.builders import record, topic_rows, vectors_df
 
 STOP = ["the"]
@@ -107,3 +111,20 @@ def test_report_stream_reports_each_batch_alone(spark, scratch):
     # Files are picked up in modification order, one per batch.
     assert sorted(got.values(), key=len) == sorted(by_batch.values(), key=len)
     assert all(min(i for i, *_ in rows) == 1 for rows in got.values() if rows)
+
+
+def test_registered_streams_read_any_topic_table(spark, scratch):
+    """One file, a folder of part files and a topic without valid records."""
+    tables = data_dir("sf0.001")
+    topic = spark.read.parquet(f"{tables}/log_messages.parquet")
+    for name in ("stop_words", "model_vectors"):
+        for kind in ("parts", "broken"):
+            spark.read.parquet(f"{tables}/{name}.parquet").write.parquet(f"{scratch}/{kind}/{name}.parquet")
+    topic.repartition(3).write.parquet(f"{scratch}/parts/log_messages.parquet")
+    topic.limit(3).withColumn("value", F.lit(b"{")).write.parquet(f"{scratch}/broken/log_messages.parquet")
+    whole = sorted(map(tuple, SQ.stream_vocabulary(spark, tables).collect()))
+    assert whole and whole == sorted(map(tuple, SQ.stream_vocabulary(spark, f"{scratch}/parts").collect()))
+    lines = SQ.stream_corpus(spark, tables)
+    assert lines.count() == SQ.stream_corpus(spark, f"{scratch}/parts").count() > 0
+    for query in (SQ.stream_vocabulary, SQ.stream_corpus, SQ.stream_report):
+        assert query(spark, f"{scratch}/broken").collect() == []
