@@ -16,29 +16,33 @@ from cilex.session import checkpoint_dir
 def artifact_statistics(flat_lines: DataFrame, stop_words: list[str]) -> DataFrame:
     """Per artifact: result, line counts, token counts and offset span.
 
-    ``flat_lines`` are flattened, non-xunit lines.  Line-level facts are one
-    aggregation; distinct tokens need a second one over (artifact, word).
+    ``flat_lines`` are flattened, non-xunit lines.  Each line gives one row
+    with a null word that stands for the line itself, and one row per token, so
+    a single pass counts both.
     """
     cleaned = flat_lines.select(
         "partition", "offset", F.col("original_url").alias("artifact_url"), "result",
         X.clean_message("message").alias("cleaned_message"))
-    kept = X.is_not_blank("cleaned_message")
-    feats = C.line_features(cleaned.where(kept), stop_words)
+    line = F.array(F.lit(None).cast("string"))
     pos = F.struct("partition", "offset")
-    base = cleaned.groupBy("artifact_url").agg(
-        F.coalesce(F.min(F.when(F.col("result") != "", F.col("result"))), F.lit("")).alias("result"),
-        F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(~kept, 1)).alias("blank_lines"),
-        F.min(pos)["offset"].alias("first_offset"),
-        F.max(pos)["offset"].alias("last_offset"))
-    tokens = (C.token_occurrences(feats).groupBy("artifact_url", "word").agg(F.count(F.lit(1)).alias("n"))
-              .groupBy("artifact_url").agg(F.sum("n").cast("long").alias("tokens"),
-                                           F.count(F.lit(1)).alias("distinct_tokens")))
-    return (base.join(tokens, "artifact_url", "left")
-            .select("artifact_url", "result", "lines", "blank_lines",
-                    F.coalesce("tokens", F.lit(0)).cast("long").alias("tokens"),
-                    F.coalesce("distinct_tokens", F.lit(0)).cast("long").alias("distinct_tokens"),
-                    "first_offset", "last_offset"))
+    per_word = (C.line_features(cleaned, stop_words)
+                .select("artifact_url", "result", pos.alias("pos"),
+                        (~X.is_not_blank("cleaned_message")).alias("blank"),
+                        F.explode_outer(F.concat(line, "features")).alias("word"))
+                .groupBy("artifact_url", "word")
+                .agg(F.count(F.lit(1)).alias("n"), F.count_if("blank").alias("blank"),
+                     F.min(F.when(F.col("result") != "", F.col("result"))).alias("result"),
+                     F.min("pos").alias("first"), F.max("pos").alias("last")))
+    is_line = F.col("word").isNull()
+    zero = F.lit(0).cast("long")
+    return per_word.groupBy("artifact_url").agg(
+        F.coalesce(F.min("result"), F.lit("")).alias("result"),
+        F.sum(F.when(is_line, F.col("n")).otherwise(zero)).alias("lines"),
+        F.sum(F.when(is_line, F.col("blank")).otherwise(zero)).alias("blank_lines"),
+        F.sum(F.when(is_line, zero).otherwise(F.col("n"))).alias("tokens"),
+        F.count("word").alias("distinct_tokens"),
+        F.min("first")["offset"].alias("first_offset"),
+        F.max("last")["offset"].alias("last_offset"))
 
 
 def keyword_coverage(lines: DataFrame, vectors: DataFrame, min_tokens: int = 3) -> DataFrame:
@@ -64,8 +68,8 @@ def artifact_vectors(lines: DataFrame, vectors: DataFrame) -> DataFrame:
     from pyspark.ml.functions import array_to_vector, vector_to_array
     from pyspark.ml.stat import Summarizer
 
-    counts = V.artifact_word_counts(lines)
-    totals = C.artifact_token_totals(lines)
+    counts = V.stored_word_counts(lines)
+    totals = counts.groupBy("artifact_url").agg(F.sum("count").alias("tokens"))
     dim_row = vectors.agg(F.max(F.size("vector")).alias("d")).first()
     dim = int(dim_row.d) if dim_row and dim_row.d is not None else 0
     known = counts.join(vectors.select(F.col("word"), "vector"), "word").select(

@@ -104,16 +104,33 @@ def _order_key(order: tuple[str, ...]) -> Column:
     return F.struct(*[F.col(c) for c in order])
 
 
+# Lines of an artifact are sorted in ranges of this many offsets, or of one hour
+# when they are ordered by time.
+RANGE_OFFSETS = 4096
+
+
+def _range_key(order: tuple[str, ...]) -> Column:
+    """The range a line falls in; ranges sort as their lines do by ``order``."""
+    if order[0] == "logged_at":
+        return F.struct(F.floor(F.unix_seconds("logged_at") / F.lit(3600)).alias("hour"))
+    return F.struct("partition", F.floor(F.col("offset") / F.lit(RANGE_OFFSETS)).alias("chunk"))
+
+
 def assemble(lines: DataFrame, value: str, order: tuple[str, ...] = ("partition", "offset"),
              key: str = "artifact_url") -> DataFrame:
     """Per ``key``: the ``value`` of its lines as an array in ascending ``order``.
 
-    One shuffle on the key; each group's (order, value) pairs are sorted in
-    the task.  Nulls in the order columns sort first.
+    Lines are first sorted within ranges, which spreads a very large artifact
+    over many tasks; then the few finished ranges of each key are put in order.
+    ``order`` is ``(partition, offset)`` or starts with the time ``logged_at``.
+    Nulls in the order columns sort first.
     """
     entry = F.struct(_order_key(order).alias("o"), F.col(value).alias("v"))
-    grouped = lines.groupBy(key).agg(F.sort_array(F.collect_list(entry)).alias("_l"))
-    return grouped.select(key, F.transform("_l", lambda e: e["v"]).alias(value))
+    ranges = (lines.groupBy(key, _range_key(order).alias("_range"))
+              .agg(F.sort_array(F.collect_list(entry)).alias("_l"))
+              .select(key, F.struct("_range", F.transform("_l", lambda e: e["v"]).alias("v")).alias("_r")))
+    grouped = ranges.groupBy(key).agg(F.sort_array(F.collect_list("_r")).alias("_l"))
+    return grouped.select(key, F.flatten(F.transform("_l", lambda r: r["v"])).alias(value))
 
 
 def assemble_documents(clean_lines: DataFrame, order: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
@@ -194,18 +211,6 @@ def token_occurrences(lines: DataFrame, keep: tuple[str, ...] = ("artifact_url",
             .where(F.col("word").isNotNull()))
 
 
-def artifact_token_totals(lines: DataFrame) -> DataFrame:
-    """Per artifact with a kept line: ``tokens``, the length of its features array."""
-    return lines.groupBy("artifact_url").agg(
-        F.sum(F.size("features")).cast("long").alias("tokens"))
-
-
-def reportable_artifacts(lines: DataFrame, min_tokens: int = 3) -> DataFrame:
-    """URLs of artifacts with at least ``min_tokens`` tokens, from line grain."""
-    return (artifact_token_totals(lines)
-            .where(F.col("tokens") >= min_tokens).select("artifact_url"))
-
-
 def index_lines(hits: DataFrame, stop_words: list[str], suffix: str = "xunit.xml") -> DataFrame:
     """Search-index hits as corpus lines, ordered by (logged_at, seq_no, doc_id)."""
     ok = IX.decode_hits(hits).where(F.col("status") == S.STATUS_OK)

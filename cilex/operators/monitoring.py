@@ -10,7 +10,7 @@ from cilex.functions import text as X
 from cilex.operators import corpus as C
 from cilex.operators import records as R
 from cilex.operators import report as RP
-from cilex.session import checkpoint_dir
+from cilex.operators import vocab as V
 from cilex.sources import topic as TS
 
 
@@ -36,10 +36,7 @@ def corpus_funnel(topic: DataFrame, stop_words: list[str], vectors: DataFrame,
         F.count(F.when(non_xunit, 1)).alias("non_xunit"),
         F.count(F.when(kept, 1)).alias("non_blank"))
     lines = C.corpus_lines(topic, stop_words)
-    checkpoint_dir(topic.sparkSession)
-    awc = (lines.select("artifact_url", F.explode_outer("features").alias("word"))
-           .groupBy("artifact_url", "word").agg(F.count("word").alias("n"))
-           .checkpoint(eager=True))
+    awc = V.stored_word_counts(lines).withColumnRenamed("count", "n")
     per_artifact = awc.groupBy("artifact_url").agg(F.sum("n").alias("tokens"))
     totals = per_artifact.agg(
         F.count(F.lit(1)).alias("artifacts"),

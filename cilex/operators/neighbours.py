@@ -198,11 +198,26 @@ def _as_neighbours(top: DataFrame) -> DataFrame:
 def word_synonyms(vectors: DataFrame, word: str, k: int = 10) -> DataFrame:
     """The ``k`` words most similar to one ``word``; no rows when it is unknown.
 
-    The word is matched exactly (case and white space included) and scored
-    with the same blocked kernel, so ranks and ties equal :func:`nearest_words`.
+    The word is matched exactly (case and white space included).  Its one vector
+    becomes a constant, so the model is scanned without a shuffle and each task
+    keeps its best ``k``.  Ranks and ties are those of :func:`nearest_words`;
+    vectors that give no cosine (a NaN, another length) are left out.
     """
-    one = vectors.sparkSession.createDataFrame([(word,)], "word string")
-    return nearest_words(vectors, k, queries=one)
+    row = vectors.where(F.col("word") == word).select("vector").first()
+    unit = F.lit([float(x) for x in _unit_rows([row.vector])[0]]) if row else F.lit(None).cast("array<double>")
+
+    def dot(a, b):
+        return F.aggregate(F.zip_with(a, b, lambda x, y: x.cast("double") * y), F.lit(0.0), lambda s, x: s + x)
+
+    norm = F.sqrt(dot("vector", "vector"))
+    score = F.when(norm == 0, F.lit(0.0)).otherwise(dot("vector", unit) / norm)
+    best = (vectors.where(F.col("word") != word).select(score.alias("similarity"), F.col("word").alias("synonym"))
+            .where(F.col("similarity").isNotNull() & ~F.isnan("similarity"))
+            .orderBy(F.desc("similarity"), "synonym").limit(k if row else 0))
+    ordered = F.sort_array(F.collect_list(F.struct((-F.col("similarity")).alias("distance"), "synonym")))
+    return (best.agg(ordered.alias("best")).select(F.posexplode("best").alias("position", "b"))
+            .select(F.lit(word).alias("keyword"), (F.col("position") + 1).alias("rank"),
+                    "b.synonym", (-F.col("b.distance")).alias("similarity")))
 
 
 def similar_word_pairs(vectors: DataFrame, threshold: float = 0.9,

@@ -76,6 +76,28 @@ def number_reports(known: DataFrame) -> DataFrame:
                     "artifact_url", "keyword"))
 
 
+def report_diff(keywords: DataFrame, older: DataFrame, newer: DataFrame, k: int = 10) -> DataFrame:
+    """Which neighbours entered or left each artifact keyword's top ``k`` between two models.
+
+    ``keywords`` holds ``artifact_url, keyword``; ``older`` and ``newer`` are
+    ``word, vector``.  Returns ``artifact_url, keyword, neighbour, change,
+    rank`` with the rank in the list that has the neighbour.  Lists are compared
+    once per word, then joined to the artifacts that hold it.
+    """
+    words = keywords.select(F.col("keyword").alias("word"))
+
+    def top(vectors: DataFrame, rank: str) -> DataFrame:
+        return NB.nearest_words(vectors, k, queries=words).select(
+            "keyword", F.col("synonym").alias("neighbour"), F.col("rank").alias(rank))
+
+    both = top(older, "old_rank").join(top(newer, "new_rank"), ["keyword", "neighbour"], "full_outer")
+    changed = both.where(F.col("old_rank").isNull() | F.col("new_rank").isNull()).select(
+        "keyword", "neighbour",
+        F.when(F.col("old_rank").isNull(), F.lit("entered")).otherwise(F.lit("left")).alias("change"),
+        F.coalesce("new_rank", "old_rank").alias("rank"))
+    return keywords.join(changed, "keyword").select("artifact_url", "keyword", "neighbour", "change", "rank")
+
+
 class Report(NamedTuple):
     """A report run: the numbered documents and the keywords it had to skip."""
     report: DataFrame

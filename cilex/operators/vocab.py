@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cilex.operators import corpus as C
+from cilex.session import checkpoint_dir
 
 
 def artifact_word_counts(lines: DataFrame) -> DataFrame:
@@ -19,6 +20,19 @@ def artifact_word_counts(lines: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("count")))
 
 
+def stored_word_counts(lines: DataFrame, *extra) -> DataFrame:
+    """Occurrences of each word in each artifact, computed now and stored.
+
+    For results that read the counts more than once: the lines are decoded and
+    tokenized a single time.  Artifacts whose lines hold no token keep a row
+    with a null word and count 0.  ``extra`` are further aggregates per
+    (artifact, word) over the columns of ``lines``.
+    """
+    checkpoint_dir(lines.sparkSession)
+    return (lines.withColumn("word", F.explode_outer("features")).groupBy("artifact_url", "word")
+            .agg(F.count("word").alias("count"), *extra).checkpoint(eager=True))
+
+
 def vocabulary(lines: DataFrame, min_count: int = 3) -> DataFrame:
     """Words with at least ``min_count`` occurrences over all artifacts: ``word, occurrences``."""
     counts = C.token_occurrences(lines, keep=()).groupBy("word").agg(
@@ -37,9 +51,9 @@ def artifact_keywords(lines: DataFrame, min_tokens: int = 3) -> DataFrame:
     """Distinct keywords of each reportable artifact: ``artifact_url, keyword, count``.
 
     Reportable artifacts have at least ``min_tokens`` tokens; their totals are
-    the sums of the per-word counts, so no second pass over the lines is made.
+    the sums of the stored per-word counts.
     """
-    counts = artifact_word_counts(lines)
+    counts = stored_word_counts(lines).where(F.col("word").isNotNull())
     totals = counts.groupBy("artifact_url").agg(F.sum("count").alias("_t"))
     keep = totals.where(F.col("_t") >= min_tokens).select("artifact_url")
     return (counts.join(keep, "artifact_url", "left_semi")
@@ -50,30 +64,24 @@ def artifact_keywords(lines: DataFrame, min_tokens: int = 3) -> DataFrame:
 def approx_distinct_tokens(lines: DataFrame, min_count: int = 3, rsd: float = 0.01) -> DataFrame:
     """Sketch estimates: distinct words, and distinct words with ``min_count`` occurrences.
 
-    ``distinct_words`` merges HyperLogLog++ sketches built per task, with no
-    shuffle of words.  ``frequent_words`` needs per-word totals, so it sketches
-    the words of a combined per-word count.
+    Both merge HyperLogLog++ sketches over one row per word with its total.
     """
-    occ = C.token_occurrences(lines, keep=())
-    distinct = occ.agg(F.approx_count_distinct("word", rsd).cast("long").alias("distinct_words"))
-    frequent = (occ.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-                .agg(F.approx_count_distinct(F.when(F.col("n") >= min_count, F.col("word")), rsd)
-                     .cast("long").alias("frequent_words")))
-    return (distinct.withColumn("_k", F.lit(1)).join(frequent.withColumn("_k", F.lit(1)), "_k")
-            .select("distinct_words", "frequent_words"))
-
-
-def artifact_results(lines: DataFrame) -> DataFrame:
-    """Per artifact with kept lines: the smallest non-empty result, '' if none."""
-    return lines.groupBy("artifact_url").agg(
-        F.coalesce(F.min(F.when(F.col("result") != "", F.col("result"))), F.lit(""))
-        .alias("result"))
+    totals = C.token_occurrences(lines, keep=()).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    frequent = F.when(F.col("n") >= min_count, F.col("word"))
+    return totals.agg(F.approx_count_distinct("word", rsd).cast("long").alias("distinct_words"),
+                      F.approx_count_distinct(frequent, rsd).cast("long").alias("frequent_words"))
 
 
 def result_term_counts(lines: DataFrame) -> DataFrame:
-    """Per (build result, word): occurrences and artifacts holding the word."""
-    counts = artifact_word_counts(lines)
-    return (counts.join(artifact_results(lines), "artifact_url")
+    """Per (build result, word): occurrences and artifacts holding the word.
+
+    An artifact's result is the smallest non-empty one of its lines, '' if none.
+    """
+    result = F.min(F.when(F.col("result") != "", F.col("result"))).alias("result")
+    stored = stored_word_counts(lines, result)
+    results = stored.groupBy("artifact_url").agg(F.coalesce(F.min("result"), F.lit("")).alias("result"))
+    counts = stored.where(F.col("word").isNotNull()).drop("result")
+    return (counts.join(results, "artifact_url")
             .groupBy("result", "word").agg(
                 F.sum("count").cast("long").alias("occurrences"),
                 F.count(F.lit(1)).alias("artifacts")))

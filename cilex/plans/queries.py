@@ -96,8 +96,8 @@ def decode_topic_records(spark, folder):
 
 
 def split_invalid_records(spark, folder):
-    """Messages that cannot become log lines, with the reason and raw text (the quarantine)."""
-    return TS.split_invalid_records(topic(spark, folder))
+    """Messages that cannot become log lines, with the reason and raw text, written to quarantine."""
+    return _written(spark, TS.split_invalid_records(topic(spark, folder)), "quarantine")
 
 
 def count_records(spark, folder):
@@ -200,17 +200,22 @@ def remove_stop_words(spark, folder):
 
 
 def prepare_corpus(spark, folder):
-    """The training corpus: one cleaned, tokenized, filtered token sequence per artifact."""
+    """The training corpus: one cleaned, tokenized, filtered token sequence per artifact.
+
+    Rejected records are set aside with their reason.
+    """
+    split_invalid_records(spark, folder)
     return C.prepare_corpus(topic(spark, folder), stop_words(spark, folder))
 
 
 def drop_short_documents(spark, folder, min_tokens: int = 3):
     """Corpus artifacts with at least three tokens, the ones a report covers."""
-    return C.drop_short_documents(prepare_corpus(spark, folder), min_tokens)
+    return C.drop_short_documents(remove_stop_words(spark, folder), min_tokens)
 
 
 def prepare_index_corpus(spark, folder):
-    """The corpus built from search-index hits instead of topic messages."""
+    """The corpus built from search-index hits; hits that cannot be used are set aside with their reason."""
+    _written(spark, rejected_index_hits(spark, folder), "rejected-hits")
     return C.prepare_index_corpus(read_table(spark, folder, "indexed_logs"), stop_words(spark, folder))
 
 
@@ -314,23 +319,13 @@ def approx_nearest_words(spark, folder, model_date=None, k: int = K):
 
 
 def word_synonyms(spark, folder, word: str | None = None, model_date=None, k: int = K):
-    """The ten words most similar to one word (by default the corpus's most frequent known word)."""
+    """The ten words most similar to one word (by default the model's first word in sort order)."""
     vecs = model(spark, folder, model_date)
     if word is None:
-        word = most_frequent_known_word(spark, folder, vecs)
+        word = vecs.agg(F.min("word")).first()[0]
     return NB.word_synonyms(vecs, word, k)
 
 
-def most_frequent_known_word(spark, folder, vecs: DataFrame) -> str:
-    """The corpus word with most occurrences that the model knows (ties by word)."""
-    counts = V.vocabulary(lines(spark, folder), 1).join(
-        vecs.select("word"), "word", "left_semi")
-    row = counts.orderBy(F.desc("occurrences"), "word").select("word").first()
-    if row is None:
-        row = vecs.orderBy("word").select("word").first()
-    return row.word if row else ""
-
-
 def similar_word_pairs(spark, folder, model_date=None, threshold: float = PAIR_THRESHOLD):
     """Every pair of words with cosine similarity of at least 0.9."""
     return NB.similar_word_pairs(model(spark, folder, model_date), threshold)
@@ -373,12 +368,16 @@ def artifact_clusters(spark, folder, model_date=None, threshold: float = 0.98):
 def _report(spark, folder, model_date=None, k: int = K, failed: bool = False) -> RP.Report:
     """Run the report job over the folder's topic and model store."""
     d = model_date or latest_dates(spark, folder)[0]
-    return J.report_job(topic(spark, folder), stop_words(spark, folder), versions(spark, folder),
-                        d, k, failed=failed)
+    run = J.report_job(topic(spark, folder), stop_words(spark, folder), versions(spark, folder),
+                       d, k, failed=failed)
+    return RP.Report(run.report, _written(spark, run.unknown, "unknown-keywords"))
 
 
 def generate_report(spark, folder, model_date=None, k: int = K):
-    """The numbered synonym report: ten nearest words per known keyword per artifact."""
+    """The numbered synonym report: ten nearest words per known keyword per artifact.
+
+    The keywords that the model does not know are listed beside it.
+    """
     return _report(spark, folder, model_date, k).report
 
 
@@ -453,8 +452,13 @@ def publish_report_topic(spark, folder, model_date=None, k: int = K, write=None)
 
 # ---------------------------------------------------------------- index, snapshot, requests
 
-def nightly_log_extract(spark, folder, start: str | None = None, end: str | None = None):
-    """Hits of one day (by default the last day holding a hit) as topic messages."""
+def nightly_log_extract(spark, folder, start: str | None = None, end: str | None = None, write=None):
+    """Send the hits of one day (by default the last day holding a hit) to the log topic; return the messages.
+
+    ``write`` publishes them (for Kafka, ``sinks.write_topic``); without it they
+    stay in a Parquet copy of the topic.  The number of hits skipped for a
+    missing source is stored beside them.
+    """
     hits = read_table(spark, folder, "indexed_logs")
     if start is None or end is None:
         # The UTC calendar day of the latest hit, whatever the session time zone.
@@ -464,7 +468,12 @@ def nightly_log_extract(spark, folder, start: str | None = None, end: str | None
                        F.date_format(F.date_add(day, 1), "yyyy-MM-dd").alias("e")).first()
         start = f"{row.d or '1970-01-01'} 00:00:00"
         end = f"{row.e or '1970-01-02'} 00:00:00"
-    return IX.extract_logs(hits, start, end).messages
+    extract = IX.extract_logs(hits, start, end)
+    messages = _written(spark, extract.messages, "log-topic")
+    _written(spark, extract.skipped, "skipped-hits")
+    if write:
+        write(messages)
+    return messages
 
 
 def rejected_index_hits(spark, folder):
@@ -472,6 +481,15 @@ def rejected_index_hits(spark, folder):
     return IX.rejected_hits(read_table(spark, folder, "indexed_logs"))
 
 
+def report_diff_between_runs(spark, folder, date_a=None, date_b=None, k: int = K):
+    """Neighbours that entered or left each artifact keyword's top ten (between the two latest versions)."""
+    if date_a is None or date_b is None:
+        two = latest_dates(spark, folder, 2)
+        date_a, date_b = two[0], two[-1]
+    keywords = artifact_keywords(spark, folder).select("artifact_url", "keyword")
+    return RP.report_diff(keywords, model(spark, folder, date_a), model(spark, folder, date_b), k)
+
+
 def vector_drift_between_models(spark, folder, date_a=None, date_b=None):
     """Cosine between each shared word's vectors in two versions (two latest by default)."""
     if date_a is None or date_b is None:

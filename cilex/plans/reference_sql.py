@@ -428,8 +428,7 @@ SELECT CAST(0 AS BIGINT) AS batch_id, id, artifact_url, Keywords, Result FROM r"
 
 WORD_SYNONYMS = f"""WITH {_PIPELINE},
 chosen AS (
-  SELECT word FROM occ WHERE word IN (SELECT word FROM vec)
-  GROUP BY word ORDER BY count(*) DESC, word LIMIT 1
+  SELECT min(word) AS word FROM vec
 ),
 {_neighbours("SELECT word FROM chosen")}
 SELECT keyword, CAST(rank AS INTEGER) AS rank, synonym, similarity FROM nb"""

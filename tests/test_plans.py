@@ -16,7 +16,17 @@ def test_corpus_plan_stays_in_the_jvm_and_prunes_columns(spark):
     df = Q.prepare_corpus(spark, data_dir("sf0.001"))
     scan = df._jdf.queryExecution().executedPlan().toString()
     assert "struct<value:binary,partition:int,offset:bigint>" in scan
-    assert plan.count("hashpartitioning(artifact_url") == 1
+    # Ranges of an artifact's lines are sorted apart, then put in order.
+    assert plan.count("hashpartitioning(artifact_url") == 2
+
+
+def test_keyword_queries_tokenize_once(spark):
+    folder = data_dir("sf0.001")
+    for query in (Q.artifact_keywords, Q.unknown_keywords, Q.keyword_coverage, Q.result_term_counts, Q.artifact_vectors):
+        # The topic was read while the word counts were stored; the result reads only those.
+        assert "log_messages" not in plan_of(query(spark, folder))
+    for query in (Q.approx_distinct_tokens, Q.artifact_statistics):
+        assert plan_of(query(spark, folder)).count("log_messages") == 1
 
 
 def test_vocabulary_has_one_shuffle_with_map_side_combine(spark):

@@ -73,3 +73,15 @@ def test_report_documents_fold_ranks(spark):
     docs = {r.Keywords: r.Result for r in RP.report_documents(nb).collect()}
     assert docs == {"w": {"synonym_1": "a", "synonym_2": "b"}, "v": {"synonym_1": "c"}}
     assert nb.where(F.col("rank") > 5).count() == 0
+
+
+def test_report_diff_names_neighbours_that_entered_or_left(spark):
+    older = vectors_df(spark, [("alpha", (1, 0)), ("bravo", (1, 0.1)), ("charlie", (0, 1))])
+    newer = vectors_df(spark, [("alpha", (1, 0)), ("bravo", (0, 1)), ("charlie", (1, 0.1)), ("delta", (1, 2))])
+    keywords = spark.createDataFrame([("u1", "alpha"), ("u2", "alpha"), ("u1", "delta"), ("u1", "unknown")],
+                                     "artifact_url string, keyword string")
+    got = {tuple(r) for r in RP.report_diff(keywords, older, newer, 1).collect()}
+    assert got == {(u, "alpha", w, c, 1) for u in ("u1", "u2") for w, c in (("bravo", "left"), ("charlie", "entered"))} \
+        | {("u1", "delta", "bravo", "entered", 1)}
+    same = RP.report_diff(keywords, newer, newer, 2)
+    assert same.count() == 0
