@@ -4,7 +4,9 @@ Fixed patterns find assignments to telling names, access keys and long
 hexadecimal numbers.  Other random strings show in how badly a byte-pair
 vocabulary fits them: ordinary words need few tokens, random characters nearly
 one token for two of them.  Digests of known lengths, UUIDs and names made of
-words are no secrets and are left out of this test.
+words are no secrets and are left out of this test.  Readable words before or
+after a random string, as in paths and assignments, do not hide it: what stands
+between them is tested by itself.
 
 Defined results for odd input: null and empty texts have no spans; equal rows
 give equal rows; other columns are ignored.
@@ -15,6 +17,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+from collections.abc import Iterator
 from functools import cache
 
 from pyspark.sql import DataFrame
@@ -30,6 +33,9 @@ MIN_RANDOM = 20
 MAX_CHARS_PER_TOKEN = 2.0
 """Strings with fewer characters per token count as random."""
 
+MIN_WORD = 4
+"""Letters of a word that can end a random string; shorter ones also occur in it by chance."""
+
 _ASSIGN = re.compile(r"(?ai:(?:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?)([A-Za-z0-9+/_.=-]+)")
 _NAMES = ("passw", "secret", "token", "api")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
@@ -37,6 +43,7 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 _STRING = re.compile(rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{MIN_RANDOM},}}+")
 _DIGEST = re.compile(r"(?i)(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})"
                      r"|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}")
+_PART = re.compile(rf"(?P<digest>(?<![A-Za-z0-9])(?:{_DIGEST.pattern.removeprefix('(?i)')})(?![A-Za-z0-9]))|[A-Za-z0-9]+", re.I)
 # Words of letters or numbers joined by the separators of names and paths.
 _IDENTIFIER = re.compile(r"[/_=-]*(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]{1,8})(?:[/_=-]+(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]{1,8}))*[/_=-]*")
 
@@ -64,19 +71,51 @@ def plain_spans(text: str) -> list[Span]:
     return found
 
 
+def _is_random(string: str, vocabulary) -> bool:
+    return (len(string) >= MIN_RANDOM and not _DIGEST.fullmatch(string) and not _IDENTIFIER.fullmatch(string)
+            and len(string) < MAX_CHARS_PER_TOKEN * len(vocabulary.encode_ordinary(string)))
+
+
+def _between_words(string: str, vocabulary) -> Iterator[list[tuple[int, int]]]:
+    """The parts of ``string`` between separators, grouped by the readable words and digests among them."""
+    parts = []
+    for m in _PART.finditer(string):
+        word = (m[0].isalpha() and len(m[0]) >= MIN_WORD
+                and len(m[0]) >= MAX_CHARS_PER_TOKEN * len(vocabulary.encode_ordinary(m[0])))
+        if not word and not m["digest"]:
+            parts.append(m.span())
+        elif parts:
+            yield parts
+            parts = []
+    if parts:
+        yield parts
+
+
+def _random_parts(string: str, vocabulary) -> Iterator[tuple[int, int]]:
+    """Where ``string`` is random: as a whole, between its readable words, or in single parts."""
+    if _is_random(string, vocabulary):
+        yield 0, len(string)
+    elif not _DIGEST.fullmatch(string):
+        for parts in _between_words(string, vocabulary):
+            start, end = parts[0][0], parts[-1][1]
+            if _is_random(string[start:end], vocabulary):
+                yield start, end
+            else:
+                yield from ((a, b) for a, b in parts if _is_random(string[a:b], vocabulary))
+
+
 def random_strings(text: str, plain: list[Span], vocabulary) -> list[Span]:
     """Strings with few characters per token that no plain span holds."""
     found = []
     for m in _STRING.finditer(text):
         string = m[0].strip("=-_/+")
-        if len(string) < MIN_RANDOM or _DIGEST.fullmatch(string) or _IDENTIFIER.fullmatch(string):
-            continue
-        start = m.start() + m[0].index(string)
-        end = start + len(string)
-        if any(a <= start and end <= b for a, b, _ in plain):
+        if len(string) < MIN_RANDOM:
             continue
-        if len(string) < MAX_CHARS_PER_TOKEN * len(vocabulary.encode_ordinary(string)):
-            found.append((start, end, "random"))
+        first = m.start() + m[0].index(string)
+        for start, end in _random_parts(string, vocabulary):
+            start, end = first + start, first + end
+            if not any(a <= start and end <= b for a, b, _ in plain):
+                found.append((start, end, "random"))
     return found
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import os
 import random
 
 import numpy as np
@@ -144,6 +145,20 @@ def test_secrets_and_their_mask(spark):
     assert masked[0] == "see [SECRET] here" and masked[3] is None and masked[4] == texts[4]
 
 
+@pytest.mark.parametrize(("before", "secret", "after"), [  # made-up credentials
+    ("international_customer_information_department_session_description_value=", "qX7Zk2Vw9LmT4rJ8sHd3Yb6N", ""),
+    ("/international/documentation/description/configuration/information/download/", "qX7Zk2Vw9LmT4rJ8sHd3Yb6N", "/description"),
+    ("/international/documentation/description/configuration/information/download/signature=", "qX7Zk2Vw9L+T4rJ8sHd3/b6N", ""),
+    ("/download/attachments/documentation/description/", "", "123e4567-e89b-12d3-a456-426614174000"),
+])
+def test_readable_words_do_not_hide_a_random_string(before, secret, after):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as f:
+        vocabulary = secrets._vocabulary(f.read())
+    text = f"see {before}{secret}{after} here"
+    found = [text[a:b] for a, b, _ in secrets.random_strings(text, [], vocabulary)]
+    assert found == ([secret] if secret else [])
+
+
 def test_mixture_meets_the_targets(spark):
     rng = random.Random(3)
     sources = [rng.choice(["a", "a", "a", "b", "c", None]) for _ in range(300)]
