@@ -33,8 +33,8 @@ MIN_RANDOM = 20
 MAX_CHARS_PER_TOKEN = 2.0
 """Strings with fewer characters per token count as random."""
 
-MIN_WORD = 4
-"""Letters of a word that can end a random string; shorter ones also occur in it by chance."""
+WORD_LETTERS_PER_TOKEN = 4
+"""Words with at least so many letters per token end a random string; others also occur in it by chance."""
 
 _ASSIGN = re.compile(r"(?ai:(?:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?)([A-Za-z0-9+/_.=-]+)")
 _NAMES = ("passw", "secret", "token", "api")
@@ -46,6 +46,7 @@ _DIGEST = re.compile(r"(?i)(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64
 _PART = re.compile(rf"(?P<digest>(?<![A-Za-z0-9])(?:{_DIGEST.pattern.removeprefix('(?i)')})(?![A-Za-z0-9]))|[A-Za-z0-9]+", re.I)
 # Words of letters or numbers joined by the separators of names and paths.
 _IDENTIFIER = re.compile(r"[/_=-]*(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]{1,8})(?:[/_=-]+(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]{1,8}))*[/_=-]*")
+_LETTERS = re.compile(r"[A-Za-z]+")
 
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 """How the vocabulary cuts a text before merging."""
@@ -71,8 +72,22 @@ def plain_spans(text: str) -> list[Span]:
     return found
 
 
+def _word_tokens(word: str, vocabulary) -> int:
+    """Tokens of a word as the vocabulary knows it best: in lower case and after a space."""
+    return len(vocabulary.encode_ordinary(f" {word.lower()}"))
+
+
+def _is_name(string: str, vocabulary) -> bool:
+    """Whether ``string`` is made of numbers and of words that take few tokens."""
+    if not _IDENTIFIER.fullmatch(string):
+        return False
+    words = [(len(w), _word_tokens(w, vocabulary)) for w in _LETTERS.findall(string)]
+    # A word of one token is known, however short it is.
+    return sum(min(MAX_CHARS_PER_TOKEN * n - length, 0 if n == 1 else length) for length, n in words) <= 0
+
+
 def _is_random(string: str, vocabulary) -> bool:
-    return (len(string) >= MIN_RANDOM and not _DIGEST.fullmatch(string) and not _IDENTIFIER.fullmatch(string)
+    return (len(string) >= MIN_RANDOM and not _DIGEST.fullmatch(string) and not _is_name(string, vocabulary)
             and len(string) < MAX_CHARS_PER_TOKEN * len(vocabulary.encode_ordinary(string)))
 
 
@@ -80,8 +95,7 @@ def _between_words(string: str, vocabulary) -> Iterator[list[tuple[int, int]]]:
     """The parts of ``string`` between separators, grouped by the readable words and digests among them."""
     parts = []
     for m in _PART.finditer(string):
-        word = (m[0].isalpha() and len(m[0]) >= MIN_WORD
-                and len(m[0]) >= MAX_CHARS_PER_TOKEN * len(vocabulary.encode_ordinary(m[0])))
+        word = m[0].isalpha() and len(m[0]) >= WORD_LETTERS_PER_TOKEN * _word_tokens(m[0], vocabulary)
         if not word and not m["digest"]:
             parts.append(m.span())
         elif parts:

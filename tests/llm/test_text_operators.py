@@ -149,6 +149,10 @@ def test_secrets_and_their_mask(spark):
     ("international_customer_information_department_session_description_value=", "qX7Zk2Vw9LmT4rJ8sHd3Yb6N", ""),
     ("/international/documentation/description/configuration/information/download/", "qX7Zk2Vw9LmT4rJ8sHd3Yb6N", "/description"),
     ("/international/documentation/description/configuration/information/download/signature=", "qX7Zk2Vw9L+T4rJ8sHd3/b6N", ""),
+    ("", "kqzvxwjhbtrmplgdfnsy", ""),
+    ("", "KQZVXWJHBTRMPLGDFNSY", ""),
+    ("/international/documentation/description/configuration/information/download/", "kqzv-xwjh-btrm-plgd-fnsy", ""),
+    ("a-b-c-d-e-f-g-h-i-j-k-l-m", "", "-de-en-fr-it-es-2024-01-02"),
     ("/download/attachments/documentation/description/", "", "123e4567-e89b-12d3-a456-426614174000"),
 ])
 def test_readable_words_do_not_hide_a_random_string(before, secret, after):
