@@ -87,8 +87,6 @@ def _letter(c: str) -> str:
     return str(value) if value is not None else _LOOKALIKES.get(c, c)
 
 
-_FOREIGN = re.compile(f"[Ͱ-ԯ٠-᱉！-～{_INVISIBLE}]")
-_SPELLED = tuple(f" {word} " for word in _NUMBER_WORDS)
 _REPLACED = re.compile(
     rf"(?i)(?P<digit>(?<![^\W_])(?:{_WORD})(?![^\W_]))"
     r"|(?P<plus>(?<![^\W_])plus[ ,-]{1,2}(?=[0-9]|" + _WORD + r"))"
@@ -96,27 +94,14 @@ _REPLACED = re.compile(
     r"|(?P<dot>[ \t]{0,2}[(\[{<][ \t]?(?:dot|\.)[ \t]?[)\]}>][ \t]{0,2}|(?<=\w)[ \t]{1,2}dot[ \t]{1,2}(?=\w))"
     r"|(?P<bare>(?<=\w)[ \t]{1,2}at[ \t]{1,2}(?=\w))"
     rf"|(?P<none>[{_INVISIBLE}])")
-_DOT_OR_AT = (" dot ", "dot)", "dot]", "dot}", "dot>", "(.)", "[.]", "{.}", "<.>", "at)", "at]", "at}", "at>",
-              "dot )", "dot ]", "at )", "at ]")
-
-
-def _may_be_disguised(text: str) -> bool:
-    """False only if no transducer could change what the patterns find; costs far less than they do."""
-    if not text.isascii() and _FOREIGN.search(text):
-        return True
-    lower = text.lower()
-    if any(sign in lower for sign in _DOT_OR_AT):
-        return True
-    for sign in ",.-\n\t\r":
-        lower = lower.replace(sign, " ")
-    return any(word in lower for word in _SPELLED)
 
 
 class Normalised:
     """A text with its disguises undone, and the way back to the source."""
 
     def __init__(self, source: str) -> None:
-        text = source if source.isascii() else "".join(map(_letter, source))
+        plain = {} if source.isascii() else {ord(c): new for c in set(source) if (new := _letter(c)) != c}
+        text = source.translate(plain) if plain else source
         self.letters = {i for i, c in enumerate(source) if c != text[i]} if text != source else set()
         out, at, size = [], 0, 0
         self.starts, self.moves, self.replaced = [0], [(0, 0)], []
@@ -150,8 +135,6 @@ class Normalised:
 
 def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
     """Spans of personal data that only show once the disguise is undone."""
-    if not _may_be_disguised(text):
-        return []
     copy = Normalised(text)
     if not copy.replaced and not copy.letters:
         return []

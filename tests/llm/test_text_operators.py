@@ -126,6 +126,11 @@ def test_repeated_windows_are_removed(spark):
     ("аnn@exаmple.com", {"email": "аnn@exаmple.com"}),
     ("10.0.0.256 and 10.0.0.25", {"ip": "10.0.0.25"}),
     ("４１１１ １１１１ １１１１ １１１１", {"card": "４１１１ １１１１ １１１１ １１１１"}),
+    ("plus 1 415 555 0100", {"phone": "plus 1 415 555 0100"}),
+    ("𝟒𝟏𝟏𝟏 𝟏𝟏𝟏𝟏 𝟏𝟏𝟏𝟏 𝟏𝟏𝟏𝟏", {"card": "𝟒𝟏𝟏𝟏 𝟏𝟏𝟏𝟏 𝟏𝟏𝟏𝟏 𝟏𝟏𝟏𝟏"}),
+    ("4111 1111 1111 111 one", {"card": "4111 1111 1111 111 one"}),
+    ("(four 111 1111 1111 1111)", {"card": "four 111 1111 1111 1111"}),
+    ("ann@example\tdot\tcom", {"email": "ann@example\tdot\tcom"}),
     ("five five five one two three four five six seven", {"phone": "five five five one two three four five six seven"}),
 ])
 def test_personal_data_is_found_in_the_source_characters(text, found):
