@@ -37,7 +37,7 @@ SLICE_BYTES = 8_000_000
 BUCKETS_PER_PARTITION = 16
 
 _LAST_ID = (1 << 63) - 1
-_MARKS = "doc_id long, version int, first int, last int"
+_MARKS = "doc_id long, version long, first int, last int"
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -70,19 +70,21 @@ def _stretches(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _packed(doc: np.ndarray, version: np.ndarray, first: np.ndarray, count: np.ndarray, texts: list[bytes]) -> bytes:
-    numbers = [np.diff(doc, prepend=0), version.astype(np.int64), first.astype(np.int64), count.astype(np.int64)]
+    # Differences, as neighbours are often of one document; those of hashes may wrap around, and so do their sums.
+    numbers = [np.diff(doc, prepend=0), np.diff(version, prepend=0), first.astype(np.int64), count.astype(np.int64)]
     # By byte place, so that the many zero bytes come together.
     planes = np.stack(numbers).view(np.uint8).reshape(-1, 8).T.tobytes()
-    return zstandard.compress(len(doc).to_bytes(8, "little") + planes + b"\n".join(texts), 1)
+    # Apart from the words, as the random bytes of hashes would spoil the code for letters.
+    head = zstandard.compress(planes, 1)
+    return len(doc).to_bytes(8, "little") + len(head).to_bytes(8, "little") + head + zstandard.compress(b"\n".join(texts), 1)
 
 
 def _unpacked(packed: bytes) -> tuple[np.ndarray, bytes]:
-    data = zstandard.decompress(packed)
-    n = int.from_bytes(data[:8], "little")
-    planes = np.frombuffer(data, np.uint8, 32 * n, 8).reshape(8, -1).T
+    n, size = int.from_bytes(packed[:8], "little"), int.from_bytes(packed[8:16], "little")
+    planes = np.frombuffer(zstandard.decompress(packed[16:16 + size]), np.uint8).reshape(8, -1).T
     numbers = np.ascontiguousarray(planes).view(np.int64).reshape(4, n).copy()
-    numbers[0] = np.cumsum(numbers[0])
-    return numbers, data[8 + 32 * n:]
+    numbers[:2] = np.cumsum(numbers[:2], axis=1)
+    return numbers, zstandard.decompress(packed[16 + size:])
 
 
 def _send(buckets: int):
@@ -182,7 +184,7 @@ def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         else:
             numbers[3] += numbers[2] + WINDOW - 2
         return pa.RecordBatch.from_arrays(
-            [pa.array(numbers[0]), *(pa.array(n.astype(np.int32)) for n in numbers[1:])],
+            [*map(pa.array, numbers[:2]), *(pa.array(n.astype(np.int32)) for n in numbers[2:])],
             ["doc_id", "version", "first", "last"])
 
     current, held = None, []
@@ -200,7 +202,7 @@ def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _keyed(docs: DataFrame) -> DataFrame:
     """Id, a number that tells rows of one id apart by their text, and the text."""
     return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("doc_id"),
-                       F.pmod(F.xxhash64("text"), F.lit(1 << 16)).cast("int").alias("version"),
+                       F.xxhash64("text").alias("version"),
                        F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
 
 
@@ -243,7 +245,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
                                                 [pa.int64(), pa.int64(), pa.int64(), pa.string()])],
                 ["doc_id", "n_words", "n_removed", "text"])
 
-    return (_keyed(docs).mapInArrow(pack, "doc_id long, version int, text binary").join(runs, key, "left")
+    return (_keyed(docs).mapInArrow(pack, "doc_id long, version long, text binary").join(runs, key, "left")
             .select("doc_id", "text", "runs")
             .mapInArrow(cut, "doc_id long, n_words long, n_removed long, text string"))
 

@@ -118,6 +118,16 @@ def test_repeated_windows_are_removed(spark):
         assert (rows[i].n_words, rows[i].n_removed, rows[i].text) == (len(w), len(w) - len(kept), " ".join(kept))
 
 
+def test_documents_without_an_id_keep_their_own_words(spark):
+    passage = " ".join(f"p{i}" for i in range(20))
+    # Among so many texts, short hashes of two would coincide.
+    texts = [f"{passage} own{i}" if i % 2 else f"own{i} short" for i in range(3000)]
+    rows = [(0, passage), *((None, t) for t in texts)]
+    out = substrings.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    expected = [passage, *(f"own{i}" if i % 2 else t for i, t in enumerate(texts))]
+    assert sorted(r.text for r in out.collect()) == sorted(expected)
+
+
 @pytest.mark.parametrize(("text", "found"), [  # all made up
     ("mail ann@example.com, now", {"email": "ann@example.com"}),
     ("ann (at) example (dot) com", {"email": "ann (at) example (dot) com"}),
