@@ -80,11 +80,14 @@ def line_features(clean_lines: DataFrame, stop_words: list[str],
     return clean_lines.withColumn("features", X.features(text, stop_words))
 
 
-def topic_lines(topic: DataFrame, keep: tuple[str, ...] = (), failed: bool = False,
-                colors: bool = False, suffix: str = "xunit.xml") -> DataFrame:
-    """Decoded, flattened, non-xunit, cleaned and non-blank lines of a topic."""
-    decoded = topic_source.decode_records(topic)
-    flat = R.exclude_artifacts(R.flatten_logs(decoded), suffix)
+def decoded_lines(decoded: DataFrame, keep: tuple[str, ...] = (), failed: bool = False,
+                  colors: bool = False, suffix: str = "xunit.xml") -> DataFrame:
+    """Flattened, non-xunit, cleaned and non-blank lines of decoded records.
+
+    ``keep`` names columns to carry along: ``result`` or fields of the record.
+    """
+    fields = tuple(c for c in keep if c != "result")
+    flat = R.exclude_artifacts(R.flatten_logs(decoded, keep=("partition", "offset", *fields)), suffix)
     if failed:
         flat = R.failed_only(flat)
     if colors:
@@ -92,14 +95,26 @@ def topic_lines(topic: DataFrame, keep: tuple[str, ...] = (), failed: bool = Fal
     return clean_log_lines(flat, keep=keep)
 
 
-def corpus_lines(topic: DataFrame, stop_words: list[str], failed: bool = False,
-                 colors: bool = False) -> DataFrame:
+def topic_lines(topic: DataFrame, keep: tuple[str, ...] = (), failed: bool = False,
+                colors: bool = False, suffix: str = "xunit.xml") -> DataFrame:
+    """Decoded, flattened, non-xunit, cleaned and non-blank lines of a topic."""
+    return decoded_lines(topic_source.decode_records(topic), keep, failed, colors, suffix)
+
+
+def decoded_corpus_lines(decoded: DataFrame, stop_words: list[str], failed: bool = False,
+                         colors: bool = False) -> DataFrame:
     """The corpus at line grain: ``partition, offset, artifact_url, result, features``."""
-    lines = topic_lines(topic, keep=("result",), failed=failed, colors=colors)
+    lines = decoded_lines(decoded, keep=("result",), failed=failed, colors=colors)
     return line_features(lines, stop_words).select(
         "partition", "offset", "artifact_url", "result", "features")
 
 
+def corpus_lines(topic: DataFrame, stop_words: list[str], failed: bool = False,
+                 colors: bool = False) -> DataFrame:
+    """:func:`decoded_corpus_lines` of a topic's messages."""
+    return decoded_corpus_lines(topic_source.decode_records(topic), stop_words, failed, colors)
+
+
 def _order_key(order: tuple[str, ...]) -> Column:
     return F.struct(*[F.col(c) for c in order])
 

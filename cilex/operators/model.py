@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -187,3 +189,60 @@ def vector_drift(versions: DataFrame, date_a, date_b) -> DataFrame:
     same = F.size("va") == F.size("vb")
     sim = F.when(same & (na > 0) & (nb > 0), dot / (na * nb)).otherwise(F.lit(0.0))
     return a.join(b, "word").select("word", sim.alias("similarity"))
+
+
+def usable_vectors(vectors: DataFrame, dimension: int = VECTOR_SIZE) -> DataFrame:
+    """``word, vector`` rows without those that :func:`validate_model_vectors` would flag."""
+    finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return vectors.where((F.size("vector") == dimension) & finite & F.exists("vector", lambda x: x != 0))
+
+
+def align_versions(newer: DataFrame, older: DataFrame, dimension: int = VECTOR_SIZE) -> DataFrame:
+    """``newer`` turned to fit ``older``: ``word, vector, similarity``.
+
+    One orthogonal matrix turns all vectors, the one that makes the cosines of
+    the shared words add up highest.  Tasks add up the products of the shared
+    words' unit vectors; only their sum, ``dimension`` squared numbers, reaches
+    the driver.  ``similarity`` is null for words that ``older`` lacks.
+    """
+    old = usable_vectors(older, dimension).select("word", F.col("vector").alias("old"))
+    both = usable_vectors(newer, dimension).join(old, "word", "left")
+
+    def products(batches):
+        total = np.zeros((dimension, dimension))
+        for batch in batches:
+            if len(batch):
+                total += _units(batch["vector"]).T @ _units(batch["old"])
+        yield pd.DataFrame({"i": np.arange(dimension), "row": list(total)})
+
+    shared = both.where(F.col("old").isNotNull())
+    rows = (shared.select("vector", "old").mapInPandas(products, "i int, row array<double>")
+            .select("i", F.posexplode("row").alias("j", "x")).groupBy("i", "j").agg(F.sum("x").alias("x")).collect())
+    matrix = np.zeros((dimension, dimension))
+    for r in rows:
+        matrix[r.i, r.j] = r.x
+    if not matrix.any() and shared.limit(1).count() == 0:
+        raise ValueError("the two versions share no usable word")
+    u, _, vt = np.linalg.svd(matrix)
+    turn = u @ vt
+
+    def turned(batches):
+        for batch in batches:
+            if not len(batch):
+                continue
+            vectors = np.stack(batch["vector"]).astype(float) @ turn
+            has = batch["old"].notna().to_numpy()
+            cosine = np.full(len(batch), None, dtype=object)
+            if has.any():
+                cosine[has] = np.einsum("ij,ij->i", _units(vectors[has]), _units(batch["old"][has]))
+            yield pd.DataFrame({"word": batch["word"], "vector": list(vectors), "similarity": cosine})
+
+    return both.mapInPandas(turned, "word string, vector array<double>, similarity double")
+
+
+def _units(vectors) -> np.ndarray:
+    """The vectors as rows of length 1, in double precision."""
+    rows = np.stack(vectors).astype(float)
+    # Scaled by the largest component first, so very long vectors don't overflow.
+    rows /= np.abs(rows).max(axis=1, keepdims=True)
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)

@@ -15,14 +15,19 @@ from pyspark.sql import functions as F
 
 from cilex.functions import text as X
 from cilex.operators import artifacts as AR
+from cilex.operators import builds as B
 from cilex.operators import corpus as C
 from cilex.operators import graph as G
 from cilex.operators import model as M
 from cilex.operators import monitoring as MO
 from cilex.operators import neighbours as NB
+from cilex.operators import phrases as PH
 from cilex.operators import records as R
 from cilex.operators import report as RP
 from cilex.operators import requests as RQ
+from cilex.operators import search as SE
+from cilex.operators import timeline as TL
+from cilex.operators import trends as TR
 from cilex.operators import vocab as V
 from cilex.plans import jobs as J
 from cilex.plans.tables import read_table, table_path
@@ -199,13 +204,15 @@ def remove_stop_words(spark, folder):
     return C.prepare_corpus(topic(spark, folder), stop_words(spark, folder))
 
 
-def prepare_corpus(spark, folder):
+def prepare_corpus(spark, folder, rejected: str | None = None):
     """The training corpus: one cleaned, tokenized, filtered token sequence per artifact.
 
-    Rejected records are set aside with their reason.
+    Messages are decoded once; rejected ones are set aside with their reason in
+    ``rejected``, by default a fresh folder under the session's checkpoint folder.
     """
-    split_invalid_records(spark, folder)
-    return C.prepare_corpus(topic(spark, folder), stop_words(spark, folder))
+    decoded = TS.store_decoded(topic(spark, folder), scratch_path(spark, "decoded"))
+    TS.rejected_records(decoded).write.parquet(rejected or scratch_path(spark, "quarantine"))
+    return C.features_of(C.decoded_corpus_lines(decoded, stop_words(spark, folder)))
 
 
 def drop_short_documents(spark, folder, min_tokens: int = 3):
@@ -507,3 +514,81 @@ def snapshot_preview(spark, folder):
 def validate_run_requests(spark, folder):
     """What the entry point does with each submission: build, report, or exit 1."""
     return RQ.validate_run_requests(read_table(spark, folder, "run_requests"), versions(spark, folder))
+
+
+# ---------------------------------------------------------------- builds and failures
+
+def job_stability(spark, folder):
+    """Per CI job: failure rate, flips between consecutive builds, and since when it fails."""
+    return B.job_stability(B.build_results(
+        B.build_hosts(topic(spark, folder), read_table(spark, folder, "indexed_logs"))))
+
+
+def suspect_hosts(spark, folder):
+    """Per runner host: failed builds against the number its jobs lead one to expect."""
+    return B.suspect_hosts(B.build_hosts(topic(spark, folder), read_table(spark, folder, "indexed_logs")))
+
+
+def peak_running_builds(spark, folder):
+    """Per hour: how many builds ran, and the highest number running at one moment."""
+    return B.peak_running_builds(read_table(spark, folder, "indexed_logs"))
+
+
+def new_failure_lines(spark, folder):
+    """Per failed build: the log lines that no successful build of its job ever wrote."""
+    return B.new_failure_lines(C.topic_lines(topic(spark, folder), keep=("result", "job_name", "build")))
+
+
+def slowest_build_steps(spark, folder, k: int = K):
+    """Each artifact's ten longest pauses between consecutive log lines."""
+    return TL.slowest_build_steps(read_table(spark, folder, "indexed_logs"), k)
+
+
+def recurring_stack_traces(spark, folder):
+    """Stack traces by the code they ran through, with the builds and jobs they hit."""
+    return TL.recurring_stack_traces(read_table(spark, folder, "indexed_logs"))
+
+
+def surging_failure_terms(spark, folder, k: int = K):
+    """Per day: the ten words that spread most in the logs of failed builds."""
+    return TR.surging_failure_terms(
+        C.index_lines(read_table(spark, folder, "indexed_logs"), stop_words(spark, folder)), k)
+
+
+def search_similar_failures(spark, folder, text: str | None = None, model_date=None, k: int = K):
+    """The artifacts with a line closest in meaning to an error text (by default the model's first word that is a token)."""
+    vectors = M.usable_vectors(model(spark, folder, model_date))
+    if text is None:
+        itself = X.features("word", stop_words(spark, folder)) == F.array("word")
+        text = vectors.where(itself).agg(F.min("word")).first()[0]
+    return SE.search_similar_failures(clean_lines(spark, folder), vectors, text or "", stop_words(spark, folder), k)
+
+
+def log_message_types(spark, folder, support: int = 10):
+    """The message types behind all log lines, their changing parts as '*'."""
+    return PH.log_message_types(clean_lines(spark, folder), support)
+
+
+def join_phrases(spark, folder, discount: int = 5, threshold: int = 10):
+    """The training corpus with word pairs that belong together joined into one word."""
+    return PH.join_phrases(C.prepare_corpus(topic(spark, folder), stop_words(spark, folder)), discount, threshold)
+
+
+def align_model_versions(spark, folder, older=None, newer=None):
+    """A newer model version's vectors turned to fit an older one's (the two latest by default)."""
+    if older is None or newer is None:
+        two = latest_dates(spark, folder, 2)
+        older, newer = two[0], two[-1]
+    return M.align_versions(model(spark, folder, newer), model(spark, folder, older))
+
+
+def nightly_report_run(spark, folder, channel: str = "ELK", model_date=None, start=None, end=None,
+                       output: str | None = None, k: int = K):
+    """Pull index hits into the log topic, report on them and deliver the report.
+
+    Everything the run writes lies in ``output``, by default a fresh folder
+    under the session's checkpoint folder.
+    """
+    return J.nightly_report(read_table(spark, folder, "indexed_logs"), stop_words(spark, folder),
+                            versions(spark, folder), model_date or latest_dates(spark, folder)[0], channel,
+                            output or scratch_path(spark, "nightly-report"), start, end, k=k)

@@ -480,6 +480,225 @@ UNKNOWN_KEYWORD_FREQUENCY = f"""WITH {_PIPELINE}
 SELECT keyword, count(*) AS artifacts, sum(count)::BIGINT AS occurrences
 FROM kw WHERE keyword NOT IN (SELECT word FROM vec) GROUP BY keyword"""
 
+_BUILD_LINES = r"""
+bl AS (
+  SELECT f.job_name, f.build, k.result, k."partition", k."offset",
+    trim(regexp_replace(k.cleaned_message, '[0-9]+', '#', 'g'), ' ') AS line
+  FROM kept k JOIN fields f ON k."partition" = f."partition" AND k."offset" = f."offset"
+  WHERE f.job_name IS NOT NULL AND f.build IS NOT NULL
+),
+bl_build AS (
+  SELECT job_name, build, coalesce(min(nullif(result, '')), '') = 'SUCCESS' AS good FROM bl GROUP BY ALL
+)"""
+
+NEW_FAILURE_LINES = f"""WITH {_PIPELINE}, {_BUILD_LINES}
+SELECT l.job_name, l.build, l.line, count(*) AS occurrences,
+  min(("partition", "offset"))[1] AS first_partition, min(("partition", "offset"))[2] AS first_offset,
+  (SELECT count(*) FROM bl_build g WHERE g.job_name = l.job_name AND g.good) AS successful_builds
+FROM bl l JOIN bl_build b ON l.job_name = b.job_name AND l.build = b.build AND NOT b.good
+WHERE NOT EXISTS (
+  SELECT 1 FROM bl o JOIN bl_build g ON o.job_name = g.job_name AND o.build = g.build AND g.good
+  WHERE o.job_name = l.job_name AND o.line = l.line)
+GROUP BY l.job_name, l.build, l.line"""
+
+# Every record of either table that names a build, and the builds with a result.
+_BUILDS = f"""WITH {_PIPELINE},
+rec AS (
+  SELECT job_name, build, result,
+    CASE WHEN status <> 'malformed' THEN json_extract_string(v, '$.host') END AS host FROM fields
+  UNION ALL
+  SELECT source.ci_job.name, source.ci_job.build, source.ci_job.result, source.host FROM indexed_logs
+),
+res AS (
+  SELECT job_name, build, min(nullif(result, '')) AS result FROM rec
+  WHERE job_name IS NOT NULL AND build IS NOT NULL GROUP BY ALL HAVING min(nullif(result, '')) IS NOT NULL
+),
+bo AS (
+  SELECT *, result <> 'SUCCESS' AS failed,
+    lag(result <> 'SUCCESS') OVER (PARTITION BY job_name ORDER BY build) AS before,
+    max(CASE WHEN result = 'SUCCESS' THEN build END) OVER (PARTITION BY job_name) AS last_good
+  FROM res
+),
+js AS (
+  SELECT job_name, count(*) AS builds, count(*) FILTER (failed) AS failed,
+    count(*) FILTER (failed) / count(*) AS failure_rate,
+    count(*) FILTER (before IS NOT NULL AND before <> failed) AS flips, max(build) AS last_build,
+    arg_max(result, build) AS last_result,
+    min(build) FILTER (last_good IS NULL OR build > last_good) AS failing_since
+  FROM bo GROUP BY job_name
+)"""
+
+JOB_STABILITY = f"{_BUILDS} SELECT * FROM js"
+
+SUSPECT_HOSTS = f"""{_BUILDS},
+ran AS (SELECT DISTINCT job_name, build, host FROM rec WHERE host <> '')
+SELECT host, count(*) AS builds, count(*) FILTER (r.result <> 'SUCCESS') AS failed, sum(failure_rate) AS expected,
+  count(*) FILTER (r.result <> 'SUCCESS') / nullif(sum(failure_rate), 0) AS ratio
+FROM ran JOIN res r USING (job_name, build) JOIN js USING (job_name) GROUP BY host"""
+
+# The number running can only rise when a build starts, so starts and full hours are all moments to look at.
+PEAK_RUNNING_BUILDS = """WITH runs AS (
+  SELECT min(source.logged_at) AS a, max(source.logged_at) AS z FROM indexed_logs
+  WHERE source.ci_job.name IS NOT NULL AND source.ci_job.build IS NOT NULL AND source.logged_at IS NOT NULL
+  GROUP BY source.ci_job.name, source.ci_job.build
+),
+busy AS (
+  SELECT hour, count(*) AS builds
+  FROM (SELECT unnest(generate_series(date_trunc('hour', a), date_trunc('hour', z), INTERVAL 1 HOUR)) AS hour FROM runs)
+  GROUP BY hour
+),
+moments AS (SELECT hour AS t FROM busy UNION SELECT a FROM runs),
+running AS (
+  SELECT date_trunc('hour', t) AS hour, t, count(*) AS n FROM moments JOIN runs ON t BETWEEN a AND z GROUP BY ALL
+)
+SELECT b.hour, b.builds, max(n) AS peak, arg_max(t, (n, -epoch_us(t))) AS peak_at
+FROM busy b JOIN running r ON b.hour = r.hour GROUP BY ALL"""
+
+_ARTIFACT_LINES = """WITH al AS (
+  SELECT source.ci_job.artifacts.original_url AS artifact_url, source.logged_at AS t, source.message AS message,
+    source.ci_job.name AS name, source.ci_job.build AS build, seq_no, index_name, doc_id
+  FROM (SELECT DISTINCT ON (index_name, doc_id) * FROM indexed_logs)
+  WHERE source.logged_at IS NOT NULL AND source.ci_job.artifacts.original_url <> ''
+)"""
+
+SLOWEST_BUILD_STEPS = f"""{_ARTIFACT_LINES},
+pauses AS (
+  SELECT artifact_url, t, seq_no, index_name, doc_id, message, lead(message) OVER w AS next_message,
+    epoch_us(lead(t) OVER w) - epoch_us(t) AS pause_us
+  FROM al WINDOW w AS (PARTITION BY artifact_url ORDER BY t, seq_no, index_name, doc_id)
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY artifact_url
+                               ORDER BY pause_us DESC, t, seq_no, index_name, doc_id) AS rank
+  FROM pauses WHERE pause_us IS NOT NULL
+)
+SELECT artifact_url, CAST(rank AS INTEGER) AS rank, t AS paused_at, pause_us, message, next_message
+FROM ranked WHERE rank <= 10"""
+
+RECURRING_STACK_TRACES = rf"""{_ARTIFACT_LINES},
+cleaned AS (SELECT *, trim({_CLEAN}, ' ') AS line FROM al),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY artifact_url ORDER BY t, seq_no, index_name, doc_id) AS i
+  FROM cleaned WHERE regexp_matches(line, {_lit(X.NOT_BLANK)})
+),
+frames AS (
+  SELECT *, i - row_number() OVER (PARTITION BY artifact_url ORDER BY i) AS run
+  FROM numbered WHERE starts_with(line, 'at ') AND ends_with(line, ')')
+),
+traces AS (
+  SELECT string_agg(regexp_replace(line, ':[0-9]+\)$', ')'), chr(10) ORDER BY i) AS trace,
+    arg_min(struct_pack(t := t, name := name, build := build), i) AS f
+  FROM frames GROUP BY artifact_url, run
+)
+SELECT trace, count(*) AS occurrences,
+  count(DISTINCT (f.name, f.build)) FILTER (f.name IS NOT NULL AND f.build IS NOT NULL) AS builds,
+  count(DISTINCT f.name) AS jobs, min(f.t) AS first_seen, max(f.t) AS last_seen
+FROM traces GROUP BY trace"""
+
+# Corpus lines of the index hits by artifact and UTC day.
+SURGING_FAILURE_TERMS = f"""WITH hits AS (SELECT DISTINCT ON (index_name, doc_id) * FROM indexed_logs),
+ok AS (
+  SELECT source.logged_at AS t, coalesce(source.ci_job.artifacts.original_url, '') AS artifact_url,
+    source.ci_job.result AS result, coalesce(source.message, '') AS message
+  FROM hits WHERE source.ci_job.artifacts IS NOT NULL
+),
+kept AS (
+  SELECT * FROM (SELECT t, artifact_url, result, {_CLEAN} AS line FROM ok)
+  WHERE NOT ends_with(artifact_url, 'xunit.xml') AND regexp_matches(line, {_lit(X.NOT_BLANK)})
+),
+failed AS (
+  SELECT artifact_url FROM kept GROUP BY artifact_url HAVING coalesce(min(nullif(result, '')), '') <> 'SUCCESS'
+),
+sw AS (SELECT list(DISTINCT word) AS words FROM stop_words WHERE list_name IN ('default', 'ci')),
+logs AS (
+  SELECT CAST(t AS DATE) AS day, artifact_url, {_tokenize("string_agg(line, ' ')")} AS tokens
+  FROM kept WHERE t IS NOT NULL AND artifact_url IN (SELECT artifact_url FROM failed) GROUP BY ALL
+),
+words AS (
+  SELECT DISTINCT day, artifact_url, word FROM (
+    SELECT day, artifact_url, lower(unnest(tokens)) AS word FROM logs), sw
+  WHERE length(word) >= 4 AND NOT list_contains(sw.words, word)
+),
+days AS (
+  SELECT day, count(*) AS c, (SELECT count(*) FROM logs o WHERE o.day < l.day) AS e FROM logs l GROUP BY day
+),
+counts AS (
+  SELECT w.day, word, count(*) AS a, any_value(c) AS c, any_value(e) AS e,
+    coalesce((SELECT count(*) FROM words o WHERE o.word = w.word AND o.day < w.day), 0) AS b
+  FROM words w JOIN days USING (day) WHERE e > 0 GROUP BY w.day, word
+),
+cells AS (
+  SELECT *, unnest([(a, c * (a + b)), (c - a, c * (c + e - a - b)), (b, e * (a + b)), (e - b, e * (c + e - a - b))]) AS x
+  FROM counts WHERE a * e > b * c
+),
+scored AS (
+  SELECT day, word, a, b, round(2 * sum(CASE WHEN x[1] = 0 THEN 0.0 ELSE x[1] * ln(x[1] * (c + e) / x[2]) END), 6) AS score
+  FROM cells GROUP BY day, word, a, b
+)
+SELECT day, CAST(rank AS INTEGER) AS rank, word, a AS logs, b AS earlier_logs, score
+FROM (SELECT *, row_number() OVER (PARTITION BY day ORDER BY score DESC, word) AS rank FROM scored) WHERE rank <= 10"""
+
+LOG_MESSAGE_TYPES = f"""WITH {_PIPELINE},
+placed AS (
+  SELECT "partition", "offset", artifact_url, unnest(words) AS word, generate_subscripts(words, 1) AS i
+  FROM (SELECT *, list_filter(string_split(cleaned_message, ' '), lambda w: w <> '') AS words FROM kept)
+),
+typed AS (
+  SELECT "partition", "offset", artifact_url,
+    string_agg(CASE WHEN n >= 10 THEN word ELSE '*' END, ' ' ORDER BY i) AS message_type
+  FROM (SELECT *, count(*) OVER (PARTITION BY i, word) AS n FROM placed) GROUP BY ALL
+)
+SELECT message_type, count(*) AS lines, count(DISTINCT artifact_url) AS artifacts,
+  min(("partition", "offset"))[1] AS first_partition, min(("partition", "offset"))[2] AS first_offset
+FROM typed GROUP BY message_type HAVING count(*) >= 10"""
+
+# The query text is the model's first word that is its own single token.
+SEARCH_SIMILAR_FAILURES = f"""WITH {_PIPELINE},
+good AS (SELECT word, vector FROM vn WHERE len(vector) = 100 AND nrm > 0 AND isfinite(nrm)),
+texts AS (
+  SELECT "partition", "offset", artifact_url, cleaned_message, cleaned_message AS line, false AS asked FROM kept
+  UNION ALL SELECT NULL, NULL, NULL, NULL, word, true FROM good
+),
+words AS (
+  SELECT *, list_filter(list_transform({_tokenize("line")}, lambda t: lower(t)),
+                        lambda t: length(t) >= 4 AND NOT list_contains(sw.words, t)) AS ws FROM texts, sw
+),
+q AS (
+  SELECT line AS query, ws FROM words WHERE asked AND ws = [line] ORDER BY line LIMIT 1
+),
+sums AS (
+  SELECT "partition", "offset", i, sum(x) AS x FROM (
+    SELECT "partition", "offset", unnest(vector) AS x, generate_subscripts(vector, 1) AS i
+    FROM (SELECT "partition", "offset", unnest(ws) AS word FROM words WHERE NOT asked) JOIN good USING (word))
+  GROUP BY ALL
+),
+qs AS (
+  SELECT i, sum(x) AS x FROM (
+    SELECT unnest(vector) AS x, generate_subscripts(vector, 1) AS i
+    FROM (SELECT unnest(ws) AS word FROM q) JOIN good USING (word)) GROUP BY i
+),
+sim AS (
+  SELECT "partition", "offset",
+    round(sum(s.x * q.x) / sqrt(sum(s.x * s.x)) / sqrt((SELECT sum(x * x) FROM qs)), 6) AS similarity
+  FROM sums s JOIN qs q USING (i) GROUP BY ALL HAVING sum(s.x * s.x) > 0
+),
+best AS (
+  SELECT *, row_number() OVER (PARTITION BY artifact_url ORDER BY similarity DESC, "partition", "offset") AS r
+  FROM sim JOIN kept USING ("partition", "offset")
+)
+SELECT (SELECT query FROM q) AS query,
+  CAST(row_number() OVER (ORDER BY similarity DESC, artifact_url) AS INTEGER) AS rank, artifact_url, similarity,
+  "partition", "offset", cleaned_message
+FROM best WHERE r = 1 ORDER BY similarity DESC, artifact_url LIMIT 10"""
+
+# The index hits with a log time as topic messages, then the report on them.
+NIGHTLY_REPORT_RUN = "WITH pulled AS (" + """
+  SELECT NULL AS key, encode(CAST(to_json(struct_pack(message := source.message, ci_job := source.ci_job)) AS VARCHAR)) AS value,
+    'ci-logs' AS topic, 0 AS "partition", row_number() OVER (ORDER BY source.logged_at, seq_no) AS "offset",
+    source.logged_at AS "timestamp"
+  FROM (SELECT DISTINCT ON (index_name, doc_id) * FROM indexed_logs) WHERE source.logged_at IS NOT NULL
+), """ + _REPORT.removeprefix("WITH ").replace("FROM log_messages", "FROM pulled")
+
 ORACLE_SQL = {
     "decode_topic_records": DECODE_TOPIC_RECORDS,
     "split_invalid_records": SPLIT_INVALID_RECORDS,
@@ -538,4 +757,14 @@ ORACLE_SQL = {
     "artifact_vectors": ARTIFACT_VECTORS,
     "similar_artifacts": SIMILAR_ARTIFACTS,
     "vector_drift_between_models": VECTOR_DRIFT_BETWEEN_MODELS,
+    "new_failure_lines": NEW_FAILURE_LINES,
+    "job_stability": JOB_STABILITY,
+    "suspect_hosts": SUSPECT_HOSTS,
+    "peak_running_builds": PEAK_RUNNING_BUILDS,
+    "slowest_build_steps": SLOWEST_BUILD_STEPS,
+    "recurring_stack_traces": RECURRING_STACK_TRACES,
+    "surging_failure_terms": SURGING_FAILURE_TERMS,
+    "log_message_types": LOG_MESSAGE_TYPES,
+    "search_similar_failures": SEARCH_SIMILAR_FAILURES,
+    "nightly_report_run": NIGHTLY_REPORT_RUN,
 }

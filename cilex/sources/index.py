@@ -57,15 +57,21 @@ class Extract(NamedTuple):
     skipped: DataFrame
 
 
-def extract_logs(hits: DataFrame, start, end) -> Extract:
+def extract_logs(hits: DataFrame, start=None, end=None) -> Extract:
     """Hits logged in ``[start, end)`` as topic messages (``key``, ``value``).
 
+    A bound that is None is open; hits without a log time are never sent.
+
     ``key`` is the artifact URL in UTF-8 (null when any part of the path is
     null); ``value`` is the JSON source record, ``logged_at`` as ISO-8601 UTC.
     The time filter is on a nested field, which Parquet scans push down.
     """
     src = F.col("source")
-    in_window = (src["logged_at"] >= _utc(start)) & (src["logged_at"] < _utc(end))
+    in_window = src["logged_at"].isNotNull()
+    if start is not None:
+        in_window &= src["logged_at"] >= _utc(start)
+    if end is not None:
+        in_window &= src["logged_at"] < _utc(end)
     # Copies of a hit are identical rows, so filtering before de-duplicating
     # keeps the same hits while the window reaches the Parquet scan and only
     # the window's hits are shuffled.

@@ -40,56 +40,75 @@ def read_topic(spark: SparkSession, servers: str, topic: str,
     return reader.load()
 
 
+_PARSE_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE",
+                  "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_PARSE_SCHEMA = T.StructType(S.RECORD.fields + [T.StructField("_corrupt", T.StringType())])
+# Reads no member that records have, so it flags malformed text and no unexpected types.
+_SYNTAX_SCHEMA = T.StructType([T.StructField("_none", T.StringType()), T.StructField("_corrupt", T.StringType())])
+
+
 def _is_object(value: Column, parsed: Column) -> Column:
-    # from_json flags type mismatches and malformed text alike in the corrupt
-    # column; only those rows need the second parse that tells them apart.
-    # The parser stops after the first value, so text after it only shows when
-    # the whole is read as the one element of an array.
-    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1, F.lit(False))
-    starts_object = F.ltrim(F.translate(value, "\t\r\n", "   ")).startswith("{")
-    return (F.when(parsed.isNull() | ~starts_object | ~alone, F.lit(False))
-            .when(parsed["_corrupt"].isNull(), F.lit(True))
-            .otherwise(F.try_parse_json(value).isNotNull()))
+    """Whether ``value`` is one JSON object and nothing else.
+
+    The parser stops after the first value, so what follows it only shows when
+    the whole is read as the one element of an array, and as the first of two.
+    """
+    def elements(tail: str) -> Column:
+        return F.json_array_length(F.concat(F.lit("["), value, F.lit(tail)))
 
+    # The corrupt column flags fields of an unexpected type too; only those
+    # rows need the second parse that looks at the syntax alone.
+    well_formed = parsed["_corrupt"].isNull() | F.from_json(
+        value, _SYNTAX_SCHEMA, _PARSE_OPTIONS)["_corrupt"].isNull()
+    return F.coalesce(value.rlike(r"^[ \t\r\n]*\{") & parsed.isNotNull() & (elements("]") == 1)
+                      & (elements(",0]") == 2) & well_formed, F.lit(False))
 
-_PARSE_SCHEMA = T.StructType(S.RECORD.fields + [T.StructField("_corrupt", T.StringType())])
+
+def _member_text(value: Column, parsed: Column, name: str) -> Column:
+    """A top-level member as text, numbers as they are written: the parser gives 12.50 as 12.5."""
+    text = parsed[name]
+    pattern = f'"{name}"' + r"[ \t\r\n]*:[ \t\r\n]*(-?[0-9][0-9.eE+-]*)"
+    same = F.filter(F.regexp_extract_all(value, F.lit(pattern), F.lit(1)),
+                    lambda w: w.try_cast("double") == text.try_cast("double"))
+    is_text = F.schema_of_variant(F.try_variant_get(F.try_parse_json(value), f"$.{name}", "variant")) == "STRING"
+    number = text.rlike(r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$") & ~F.coalesce(is_text, F.lit(False))
+    return F.when(number, F.coalesce(F.try_element_at(same, F.lit(-1)), text)).otherwise(text)
 
 
 def decode_records(topic: DataFrame, value: str = "value",
-                   keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
+                   keep: tuple[str, ...] = ("partition", "offset"), host: bool = False) -> DataFrame:
     """Parse each message value as one log record with a fixed schema.
 
     Returns ``keep`` columns plus ``status, message, job_name, build, result,
-    artifact_name, original_url``.  ``status`` is ``malformed`` unless the value
+    artifact_name, original_url``, and ``host`` on request.  ``status`` is ``malformed`` unless the value
     is one JSON object, else ``no_ci_job`` when ``ci_job`` is absent, null or
     not an object, else ``no_artifacts`` likewise for ``ci_job.artifacts``, else
     ``ok``.  Fields are null for malformed values.  A narrow transformation:
-    no shuffle, one full JSON parse per row and a pass that skips through the
+    no shuffle, one full JSON parse per row and two passes that skip through the
     value to see that nothing follows it.
     """
     text = F.col(value).cast("string")
-    parsed = F.from_json(text, _PARSE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt",
-                                                "mode": "PERMISSIVE", "allowSingleQuotes": "false",
-                                                "allowNonNumericNumbers": "false"})
-    staged = topic.select(*keep, text.alias("_text"), parsed.alias("_r"))
-    r = F.col("_r")
-    is_obj = _is_object(F.col("_text"), r)
-    status = (F.when(~is_obj, F.lit(S.STATUS_MALFORMED))
+    staged = (topic.select(*keep, text.alias("_text"))
+              .select("*", F.from_json("_text", _PARSE_SCHEMA, _PARSE_OPTIONS).alias("_r"))
+              .select("*", _is_object(F.col("_text"), F.col("_r")).alias("_valid")))
+    r, valid = F.col("_r"), F.col("_valid")
+    status = (F.when(~valid, F.lit(S.STATUS_MALFORMED))
               .when(r["ci_job"].isNull(), F.lit(S.STATUS_NO_CI_JOB))
               .when(r["ci_job"]["artifacts"].isNull(), F.lit(S.STATUS_NO_ARTIFACTS))
               .otherwise(F.lit(S.STATUS_OK)))
 
     def field(c: Column) -> Column:
-        return F.when(is_obj, c)
+        return F.when(valid, c)
 
     record = F.struct(
         status.alias("status"),
-        field(r["message"]).alias("message"),
+        field(_member_text(F.col("_text"), r, "message")).alias("message"),
         field(r["ci_job"]["name"]).alias("job_name"),
         field(r["ci_job"]["build"]).alias("build"),
         field(r["ci_job"]["result"]).alias("result"),
         field(r["ci_job"]["artifacts"]["name"]).alias("artifact_name"),
         field(r["ci_job"]["artifacts"]["original_url"]).alias("original_url"),
+        *([field(_member_text(F.col("_text"), r, "host")).alias("host")] if host else []),
     )
     # The decoded fields are produced by a generator (one row in, one row
     # out).  Predicates on generator output cannot be pushed below it, so the
@@ -114,6 +133,27 @@ def load_records(spark: SparkSession, records, partition: int = 0) -> DataFrame:
     return spark.createDataFrame(rows, S.TOPIC)
 
 
+def store_decoded(topic: DataFrame, path: str) -> DataFrame:
+    """Decode every message once into ``path``, one folder per status, and read that back.
+
+    Accepted and rejected records of a job then come from a single read of the
+    topic, so both cover the same offsets however the topic grows meanwhile.
+    ``raw`` holds the text of rejected messages only.  :func:`rejected_records`
+    and a filter on ``status`` read just their own folders.
+    """
+    decoded = decode_records(topic, keep=("partition", "offset", "value"))
+    raw = F.when(F.col("status") != S.STATUS_OK, F.col("value").cast("string"))
+    rows = decoded.withColumn("raw", raw).drop("value")
+    rows.write.partitionBy("status").parquet(path)
+    return topic.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def rejected_records(decoded: DataFrame) -> DataFrame:
+    """The rejects among stored decoded records, as :func:`split_invalid_records` gives them."""
+    return (decoded.where(F.col("status") != S.STATUS_OK)
+            .select("partition", "offset", F.col("status").alias("reason"), "raw"))
+
+
 def split_invalid_records(topic: DataFrame) -> DataFrame:
     """Messages that cannot become log lines, with the reason and raw text."""
     decoded = decode_records(topic, keep=("partition", "offset", "value"))

@@ -28,6 +28,10 @@ CASES = [
     ('{"ci_job": {"artifacts": {}}} junk}', "malformed"),
     ('{"ci_job": {"artifacts": {}}}{"ci_job": {"artifacts": {}}}', "malformed"),
     ('{"ci_job": {"artifacts": {}}}, {}', "malformed"),
+    ('{"ci_job": {"artifacts": {}}}]', "malformed"),
+    ('{"ci_job": {"artifacts": {}}}] junk', "malformed"),
+    ('{"ci_job": {"artifacts": {}}},0]', "malformed"),
+    ('{"a": 1, "a": 2, "ci_job": {"build": "7", "artifacts": {}}}', "ok"),
     ("{'ci_job': {'artifacts': {}}}", "malformed"),
     ('{"message": NaN, "ci_job": {"artifacts": {}}}', "malformed"),
     ('{"message": "a\tb", "ci_job": {"artifacts": {}}}', "malformed"),
@@ -54,6 +58,19 @@ def test_fields_null_and_text_kept(spark):
     assert rows[3].message is None and rows[3].result is None
 
 
+def test_numbers_keep_their_text(spark):
+    values = ['{"message": 12.50, "ci_job": {}}', '{"message": 1e2, "ci_job": {}}',
+              '{"message": "12.5", "x": {"message": 12.50}, "ci_job": {}}']
+    rows = {r.offset: r.message for r in TS.decode_records(topic_df(spark, values)).collect()}
+    assert rows == {0: "12.50", 1: "1e2", 2: "12.5"}
+
+
+def test_validity_is_computed_once(spark):
+    plan = TS.decode_records(topic_df(spark, ["{}"]))._jdf.queryExecution().executedPlan().toString()
+    # Two length tests of the one flag; each field refers to the flag.
+    assert plan.count("lengthOfJsonArray") == 2
+
+
 def test_flatten_replaces_nulls_and_classifies_files(spark):
     values = ['{"ci_job": {"artifacts": {}}}',
               record("u1", "m", name="a.xml"),
