@@ -1,7 +1,7 @@
 """Which tokens of two tokenizers cover the same text, and which ids correspond over a corpus.
 
-A is a byte-level BPE (``tokenizers`` JSON), B a sentence-piece BPE with byte
-fallback.  Both encode a space and the text, so their tokens tile the same
+A is a byte-level BPE (``tokenizers`` JSON) whose ids follow the order of its
+merges, B a sentence-piece BPE with byte fallback.  Both encode a space and the text, so their tokens tile the same
 bytes.  Tokens and bytes form sparse incidence matrices in compressed rows
 (:class:`Csr`).  A row-by-row product A·Bᵀ then links tokens of both sides:
 
@@ -23,6 +23,7 @@ token that reaches across; a run without such a place is encoded in one go.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -37,10 +38,12 @@ from pyspark.sql import functions as F
 from cilex.session import stored
 
 # Texts are encoded in pieces of about this many characters, as many at a time.
-PIECE_CHARS = 1 << 18
+PIECE_CHARS = 1 << 16
 KINDS = ("bytes", "ends", "groups")
 # Separators in the text of a grouping: after a token, after the last A and the last B token of a group.
 _MARKS = ",|;"
+# How byte-level tokenizers split a text before merging.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 class Csr(NamedTuple):
@@ -112,19 +115,19 @@ class Aligner:
     """Both tokenizers with the bytes of their tokens."""
 
     def __init__(self, byte_level_json: str, pieces: bytes):
+        import tiktoken
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
 
-        self.a = Tokenizer.from_str(byte_level_json)
-        self.a.no_truncation()
-        self.a.no_padding()
-        self.a.encode_special_tokens = True
-        self.b = SentencePieceProcessor(model_proto=pieces)
         byte_of = byte_of_character()
-        vocabulary = self.a.get_vocab()
-        a_bytes = [b""] * (max(vocabulary.values()) + 1)
-        for token, i in vocabulary.items():
-            a_bytes[i] = bytes(byte_of[c] for c in token)
+        spec = json.loads(byte_level_json)
+        # The strings of special tokens are ordinary text here.
+        special = {t["content"] for t in spec.get("added_tokens", [])}
+        ids = {bytes(byte_of[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
+        self.a = tiktoken.Encoding("byte-level", pat_str=WORDS, mergeable_ranks=ids, special_tokens={})
+        self.b = SentencePieceProcessor(model_proto=pieces)
+        a_bytes = [b""] * (max(ids.values()) + 1)
+        for token, i in ids.items():
+            a_bytes[i] = token
         b_bytes = []
         for i in range(self.b.get_piece_size()):
             piece = self.b.id_to_piece(i)
@@ -136,9 +139,9 @@ class Aligner:
 
     def _encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
         """Ids and tokens per text, on both sides."""
-        a = [e.ids for e in self.a.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
-        b = self.b.encode(texts, num_threads=1)
-        return [(np.fromiter((i for ids in side for i in ids), np.int64), np.array([len(x) for x in side])) for side in (a, b)]
+        sides = [self.a.encode_to_numpy(" " + t, disallowed_special=()) for t in texts], self.b.encode(texts, num_threads=1)
+        return [(np.concatenate([np.asarray(ids, np.int64) for ids in side]), np.array([len(ids) for ids in side]))
+                for side in sides]
 
     def align(self, texts: list[str], kind: str) -> list[Aligned | None]:
         """Align every text; None where the tokens of a side don't give its bytes back."""
