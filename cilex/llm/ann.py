@@ -129,7 +129,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, share:
              .groupBy("embedding").agg(F.array_sort(F.collect_set("vec_id")).alias("ids"))
              .withColumn("id", F.get("ids", F.lit(0))).checkpoint())
     queries = usable.where("asks").select(F.col("vec_id").alias("query_id"), "embedding").distinct()
-    n = kinds.count()
+    n, rows_in_all = kinds.agg(F.count("*"), F.coalesce(F.sum(F.size("ids")), F.lit(0))).first()
     sample = kinds.orderBy(F.xxhash64("id")).limit(SAMPLE).select("embedding").toPandas()["embedding"]
     if n == 0:
         return queries.select("query_id", F.lit(1).alias("rank"), F.col("query_id").alias("vec_id"),
@@ -161,7 +161,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, share:
     parts = indexed.groupBy("table", "cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
     key = ["table", "cell", "part"]
     rows = indexed.join(parts, ["table", "cell"]).withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
-    asked = (queries.mapInPandas(probe, "table int, cell int, query_id long, embedding array<float>, buckets array<long>")
+    # Probing is the costly part and the queries are few, so they are dealt to all tasks by number.
+    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    asked = (queries.repartition(tasks, "query_id").mapInPandas(probe, "table int, cell int, query_id long, embedding array<float>, buckets array<long>")
              .join(parts, ["table", "cell"])
              .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
 
@@ -181,7 +183,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, share:
     found = asked.groupBy(key).cogroup(rows.groupBy(key)).applyInPandas(visit, schema).distinct()
     best = Window.partitionBy("query_id").orderBy("score", "vec_id")
     top = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).checkpoint()
-    short = queries.join(top.where(F.col("rank") == min(k, max(n - 1, 1))), "query_id", "left_anti").checkpoint()
+    short = queries.join(top.where(F.col("rank") == min(k, max(rows_in_all - 1, 1))), "query_id", "left_anti").checkpoint()
     if not short.isEmpty():
         blocks = max(1, -(-n // BLOCK))
         spread = kinds.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))

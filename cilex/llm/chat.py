@@ -12,7 +12,8 @@ conversation give the states at the borders of its parts, and each part is then
 repaired on its own.  The repairs cost as little as those of the whole would.
 
 Defined results for odd input: turns without a conversation id are left out;
-turns without a number come last; a null text is empty; roles in other letter
+turns without a number come last; a null text is empty; markers of the format
+inside a text are escaped, so no text can pose as a turn; roles in other letter
 case count as they are meant, and unknown or null roles take any legal role;
 repeated rows are turns of their own, merged like others of one role.
 """
@@ -132,6 +133,11 @@ def render(roles: str, texts: list[str], before: int, after: int, last: bool) ->
     return "".join(out) + "<|end|>\n" * last, merged, relabelled, inserted
 
 
+def _escaped(text: str) -> str:
+    """A text that can't hold a marker of the format; replacing ``<||`` by ``<|`` gives it back."""
+    return text.replace("<|", "<||")
+
+
 def format_conversations(turns: DataFrame, part: int = PART) -> DataFrame:
     """Repaired and formatted conversations of ``turns`` (``conv_id, turn, role, text``).
 
@@ -143,8 +149,15 @@ def format_conversations(turns: DataFrame, part: int = PART) -> DataFrame:
     role = F.lower(F.trim(F.coalesce("role", F.lit(""))))
     letter = F.when(role.isin(*ROLES), F.substring(role, 1, 1)).otherwise("?")
     kind = dict(turns.dtypes)["conv_id"]
-    parts = (turns.where(F.col("conv_id").isNotNull())
-             .select("conv_id", F.floor(number / part).alias("at"),
+    # Turns without a number join the last part, or the parts after it if they fill more than one.
+    known = turns.where(F.col("conv_id").isNotNull())
+    ends = known.groupBy("conv_id").agg(
+        F.floor(F.coalesce(F.max(F.col("turn").cast("long")), F.lit(0)) / part).alias("last"),
+        F.greatest(F.ceil(F.count_if(F.col("turn").isNull()) / part), F.lit(1)).alias("more"))
+    place = F.when(F.col("turn").isNotNull(), F.floor(number / part)).otherwise(
+        F.col("last") + F.pmod(F.xxhash64("text"), F.col("more")))
+    parts = (known.select("conv_id", "turn", "role", "text").join(ends, "conv_id")
+             .select("conv_id", place.alias("at"),
                      F.struct(number.alias("turn"), letter.alias("role"),
                               F.coalesce("text", F.lit("")).alias("text")).alias("said"))
              .groupBy("conv_id", "at").agg(F.array_sort(F.collect_list("said")).alias("said"))
@@ -170,7 +183,7 @@ def format_conversations(turns: DataFrame, part: int = PART) -> DataFrame:
 
     def write(batches):
         for rows in batches:
-            done = [render(r, list(t), b, a, p == n - 1) for r, t, b, a, p, n in
+            done = [render(r, [_escaped(x) for x in t], b, a, p == n - 1) for r, t, b, a, p, n in
                     zip(rows["roles"], rows["texts"], rows["before"], rows["after"], rows["part"], rows["parts"])]
             out = pd.DataFrame(done, columns=["text", "n_merged", "n_relabelled", "n_inserted"], index=rows.index)
             yield pd.concat([rows[["conv_id", "part", "parts"]], rows["roles"].str.len().rename("n_turns"), out], axis=1)[

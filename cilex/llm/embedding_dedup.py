@@ -35,7 +35,7 @@ MIN_COSINE = 0.93
 BLOCK = 4096
 """Vectors on either side of one block of the join."""
 
-MAX_PIVOTS = 256
+MIN_PIVOTS, MAX_PIVOTS = 8, 256
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -87,7 +87,7 @@ def link_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, block: int
     kinds = (usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
              .withColumn("size", F.size("embedding")).checkpoint())
     n = kinds.count()
-    sample = (kinds.orderBy(F.xxhash64("id")).limit(min(MAX_PIVOTS, max(1, math.isqrt(n) // 50)))
+    sample = (kinds.orderBy(F.xxhash64("id")).limit(min(MAX_PIVOTS, max(MIN_PIVOTS, math.isqrt(n) // 50)))
               .select("size", "embedding").toPandas())
     pivots = {size: _unit(matrix(rows["embedding"])) for size, rows in sample.groupby("size")}
 

@@ -20,7 +20,7 @@ from bisect import bisect_right
 
 from pyspark.sql import DataFrame
 
-from cilex.llm.spans import Span, redact, span_table
+from cilex.llm.spans import Cover, Span, redact, span_table
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -61,7 +61,8 @@ def plain_spans(text: str) -> list[Span]:
             if 14 <= len(digits) <= 19 and passes_luhn(digits):
                 found.append((*m.span(), "card"))
     for m in _IP.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+        parts = [p.lstrip("0") or "0" for p in m[0].split(".")]
+        if all(len(p) <= 3 and int(p) <= 255 for p in parts):
             found.append((*m.span(), "ip"))
     if "+" in text:
         for m in _PHONE.finditer(text):
@@ -81,9 +82,13 @@ _WORD = "|".join(_NUMBER_WORDS)
 
 def _letter(c: str) -> str:
     """The ASCII character that ``c`` looks like, or ``c``."""
-    if "！" <= c <= "～":
-        return chr(ord(c) - 0xFEE0)
-    value = unicodedata.decimal(c, None) if not c.isascii() else None
+    if c.isascii():
+        return c
+    # Mathematical, circled and full-width forms are letters and signs in another dress.
+    form = unicodedata.decomposition(c).split(" ")
+    if len(form) == 2 and form[0] in ("<font>", "<circle>", "<wide>") and (plain := chr(int(form[1], 16))).isascii():
+        return plain
+    value = unicodedata.decimal(c, None)
     return str(value) if value is not None else _LOOKALIKES.get(c, c)
 
 
@@ -138,25 +143,27 @@ def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
     copy = Normalised(text)
     if not copy.replaced and not copy.letters:
         return []
-    found = []
+    found, known = [], set(plain)
     first = [r[0] for r in copy.replaced]
     letters = sorted(copy.letters)
     spans = plain_spans(copy.text)
     # Spelled numbers are phone numbers also without the sign of the country code.
     spans += [(*m.span(), "spelled") for m in _DIGITS.finditer(copy.text)
               if 10 <= len(_NOT_DIGIT.sub("", m[0])) <= 15]
+    others = None
     for a, b, kind in spans:
         start, end = copy.source_span(a, b)
         inside = copy.replaced[bisect_right(first, start - 1):bisect_right(first, end - 1)]
         ways = [r[2] for r in inside]
         if kind == "spelled":
-            if ways.count("digit") < 7 or any(x <= start and end <= y for x, y, _ in found):
+            others = others or Cover(found)
+            if ways.count("digit") < 7 or others.holds(start, end):
                 continue
             kind = "phone"
         if "bare" in ways and "dot" not in ways:
             continue  # "look at example.com" is ordinary prose
         changed = ways or bisect_right(letters, end - 1) > bisect_right(letters, start - 1)
-        if changed and (start, end, kind) not in plain:
+        if changed and (start, end, kind) not in known:
             found.append((start, end, kind))
     return found
 

@@ -7,7 +7,8 @@ hashed byte trigrams, and a gated attention layer (Ilse, Tomczak and Welling,
 score comes from the passages' weighted mean.
 
 The model is fitted on the driver from a sample of at most ``SAMPLE`` labelled
-documents of at most ``SAMPLE_BYTES`` each; scoring reads every text in full.
+documents.  Of texts over ``SAMPLE_BYTES`` it learns from that much, in passages
+from all over the text; scoring reads every text in full.
 
 Defined results for odd input: null texts are scored like empty ones; equal
 texts get equal scores; labels other than 0 and 1 are ignored; without any
@@ -144,6 +145,14 @@ class AttentionModel:
         return self.attend(np.concatenate(hidden), n)["score"]
 
 
+def _excerpt(text: Column) -> Column:
+    """A text, or passages at even distances over all of it where it exceeds ``SAMPLE_BYTES``."""
+    n = SAMPLE_BYTES // PASSAGE_BYTES
+    gap = (F.length(text) - PASSAGE_BYTES) / (n - 1)
+    passages = [F.substring(text, F.floor(gap * i).cast("int") + 1, F.lit(PASSAGE_BYTES)) for i in range(n)]
+    return F.when(F.length(text) > SAMPLE_BYTES, F.concat(*passages)).otherwise(text)
+
+
 def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, seed: int = 0) -> AttentionModel | None:
     """Fit the model from ``docs`` (``doc_id, text``) and ``labels`` (``doc_id, quality``)."""
     chosen = (labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
@@ -151,7 +160,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, seed: int =
               .orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(sample))
     rows = (docs.select("doc_id", F.col("text").cast("binary").alias("text"))
             .join(F.broadcast(chosen), "doc_id")  # at most ``sample`` rows
-            .where(F.coalesce(F.length("text"), F.lit(0)) <= SAMPLE_BYTES)
+            .select("doc_id", "quality", _excerpt(F.col("text")).alias("text"))
             .dropDuplicates(["doc_id"]).orderBy("doc_id").toPandas())
     if rows.empty:
         return None

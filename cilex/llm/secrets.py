@@ -22,7 +22,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame
 
-from cilex.llm.spans import Span, redact, span_table
+from cilex.llm.spans import Cover, Span, redact, span_table
 
 BASE_KINDS = ("assign", "access", "hex")
 KINDS = (*BASE_KINDS, "random")
@@ -120,7 +120,7 @@ def _random_parts(string: str, vocabulary) -> Iterator[tuple[int, int]]:
 
 def random_strings(text: str, plain: list[Span], vocabulary) -> list[Span]:
     """Strings with few characters per token that no plain span holds."""
-    found = []
+    found, known = [], Cover(plain)
     for m in _STRING.finditer(text):
         string = m[0].strip("=-_/+")
         if len(string) < MIN_RANDOM:
@@ -128,7 +128,7 @@ def random_strings(text: str, plain: list[Span], vocabulary) -> list[Span]:
         first = m.start() + m[0].index(string)
         for start, end in _random_parts(string, vocabulary):
             start, end = first + start, first + end
-            if not any(a <= start and end <= b for a, b, _ in plain):
+            if not known.holds(start, end):
                 found.append((start, end, "random"))
     return found
 

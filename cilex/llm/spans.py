@@ -6,7 +6,9 @@ A span is ``(start, end, kind)`` in code points, end exclusive.
 from __future__ import annotations
 
 import hashlib
+from bisect import bisect_right
 from collections.abc import Callable, Iterator, Sequence
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,6 +23,19 @@ def in_order(spans: Sequence[Span], kinds: Sequence[str]) -> list[Span]:
     return sorted(set(spans), key=lambda s: (s[0], rank[s[2]], s[1]))
 
 
+class Cover:
+    """Tells whether any of some spans holds another one, in logarithmic time."""
+
+    def __init__(self, spans: Sequence[Span]) -> None:
+        ordered = sorted(spans)
+        self.starts = [s[0] for s in ordered]
+        self.reach = list(accumulate((s[1] for s in ordered), max))
+
+    def holds(self, start: int, end: int) -> bool:
+        before = bisect_right(self.starts, start)
+        return before > 0 and self.reach[before - 1] >= end
+
+
 def written(spans: Sequence[Span]) -> str:
     """``kind:start:end``, joined by commas."""
     return ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
