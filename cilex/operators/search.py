@@ -6,24 +6,28 @@ import math
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cilex.functions import text as X
 from cilex.session import stored
 
 
+def _digest() -> Column:
+    return F.unhex(F.md5(F.array_join("features", " "))).alias("id")
+
+
 def text_vectors(texts: DataFrame, vectors: DataFrame) -> DataFrame:
-    """``features, vector``: the summed word vectors of every distinct token list.
+    """``id, vector``: the summed word vectors of every distinct token list (``id, features``).
 
     Repeated words count each time; lists without a known word give no row.
     Tokens stay with their list while the model is small enough for Spark to
     send it to all tasks; a larger one is joined by word.
     """
-    words = (texts.select("features").distinct()
-             .select("features", F.explode_outer("features").alias("word")).where(F.col("word").isNotNull()))
+    words = (texts.groupBy("id").agg(F.first("features").alias("features"))
+             .select("id", F.explode_outer("features").alias("word")).where(F.col("word").isNotNull()))
     doubles = vectors.select("word", array_to_vector(F.transform("vector", lambda x: x.cast("double"))).alias("v"))
-    return words.join(doubles, "word").groupBy("features").agg(vector_to_array(Summarizer.sum(F.col("v"))).alias("vector"))
+    return words.join(doubles, "word").groupBy("id").agg(vector_to_array(Summarizer.sum(F.col("v"))).alias("vector"))
 
 
 def search_similar_failures(lines: DataFrame, vectors: DataFrame, query: str, stop_words: list[str],
@@ -37,7 +41,7 @@ def search_similar_failures(lines: DataFrame, vectors: DataFrame, query: str, st
     """
     spark = lines.sparkSession
     asked = spark.range(1).select(X.features(X.clean_message(F.lit(query)), stop_words).alias("features"))
-    found = text_vectors(asked, vectors).first()
+    found = text_vectors(asked.withColumn("id", F.lit(b"")), vectors).first()
     norm = math.sqrt(sum(x * x for x in found.vector)) if found else 0.0
     if not norm:
         raise ValueError(f"the model knows no word of the query: {query!r}")
@@ -45,12 +49,13 @@ def search_similar_failures(lines: DataFrame, vectors: DataFrame, query: str, st
 
     texts = stored(
         lines.select("artifact_url", "partition", "offset", X.features("cleaned_message", stop_words).alias("features"))
-        .groupBy("artifact_url", "features").agg(F.min(F.struct("partition", "offset")).alias("at")), "line-words")
+        .groupBy("artifact_url", _digest())
+        .agg(F.min(F.struct("partition", "offset")).alias("at"), F.first("features").alias("features")), "line-words")
     dot = F.aggregate(F.zip_with("vector", unit, lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
     close = (text_vectors(texts, vectors).withColumn("length", length).where(F.col("length") > 0)
-             .select("features", F.round(dot / F.col("length"), 6).alias("similarity")))
-    best = (texts.join(close, "features").groupBy("artifact_url")
+             .select("id", F.round(dot / F.col("length"), 6).alias("similarity")))
+    best = (texts.select("id", "artifact_url", "at").join(close, "id").groupBy("artifact_url")
             .agg(F.min(F.struct((-F.col("similarity")).alias("distance"), "at")).alias("best"))
             .orderBy("best.distance", "artifact_url").limit(k).collect())
     # At most k rows: their texts are fetched by position, which reaches the scan.
