@@ -91,14 +91,9 @@ def similar_artifacts(artifact_vecs: DataFrame, k: int = 10,
                       block_rows: int = NB.DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Per artifact, the ``k`` most similar other artifacts by cosine of mean vectors.
 
-    The vectors are checkpointed once: both sides of the blocked search and
-    its block sizing read them, and recomputing them means re-reading and
-    re-tokenizing the whole topic.
+    Exact, but only vectors of cells that can hold a near enough one are compared.
     """
-    checkpoint_dir(artifact_vecs.sparkSession)
-    fixed = artifact_vecs.select("artifact_url", "vector").checkpoint(eager=True)
-    v = fixed.select(F.lit(0).alias("part"), F.col("artifact_url").alias("id"), "vector")
-    top = NB.blocked_top_k(v, v, k, block_rows)
+    top = NB.pruned_top_k(artifact_vecs.select(F.col("artifact_url").alias("id"), "vector"), k, block_rows=block_rows)
     return top.select(F.col("query").alias("artifact_url"), "rank",
                       F.col("candidate").alias("other_url"), "similarity")
 

@@ -26,11 +26,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cilex.session import checkpoint_dir
+from cilex.session import checkpoint_dir, stored
 
-DEFAULT_BLOCK_ROWS = 16384
+DEFAULT_BLOCK_ROWS = 4096
 # Query rows scored per matrix product inside a task (bounds task memory to
-# QUERY_CHUNK x block_rows doubles, 64 MiB at the defaults).
+# QUERY_CHUNK x block_rows doubles, 16 MiB at the defaults).
 QUERY_CHUNK = 512
 
 _TOPK_SCHEMA = T.StructType([
@@ -47,9 +47,17 @@ _PAIR_SCHEMA = T.StructType([
 ])
 
 
-def _unit_rows(vectors) -> np.ndarray:
-    """Stack vectors into a float64 matrix with unit rows (zero rows stay zero)."""
-    m = np.stack([np.asarray(v, dtype=np.float64) for v in vectors])
+def _unit_rows(vectors, ids=None) -> np.ndarray:
+    """Stack vectors into a float64 matrix with unit rows (zero rows stay zero).
+
+    With ``ids``, a vector that has no cosine with the others is an error that names it.
+    """
+    rows = [np.asarray(v, dtype=np.float64) for v in vectors]
+    if ids is not None:
+        for i, row in zip(ids, rows):
+            if row.shape != rows[0].shape or not np.isfinite(row).all():
+                raise ValueError(f"the vector of {i!r} has another length or a component that is not a number")
+    m = np.stack(rows)
     norms = np.linalg.norm(m, axis=1)
     safe = np.where(norms > 0, norms, 1.0)
     m = m / safe[:, None]
@@ -151,8 +159,8 @@ def blocked_top_k(queries: DataFrame, candidates: DataFrame, k: int,
             return _empty(_TOPK_SCHEMA)
         q_ids = qdf["id"].to_numpy(dtype=object)
         c_ids = cdf["id"].to_numpy(dtype=object)
-        return _top_k_block(q_ids, _unit_rows(qdf["vector"]), c_ids,
-                            _unit_rows(cdf["vector"]), k, exclude_self)
+        mat = _unit_rows([*qdf["vector"], *cdf["vector"]], [*q_ids, *c_ids])
+        return _top_k_block(q_ids, mat[:len(q_ids)], c_ids, mat[len(q_ids):], k, exclude_self)
 
     scored = (qq.groupBy("part", "qb", "cb")
               .cogroup(cc.groupBy("part", "qb", "cb"))
@@ -162,6 +170,95 @@ def blocked_top_k(queries: DataFrame, candidates: DataFrame, k: int,
     return rank_neighbours(scored, k, key="query", other="candidate")
 
 
+# Cells of the pruned search, at most, and how many of them each vector searches first.
+MAX_CELLS = 512
+FIRST_CELLS = 2
+
+
+def cell_bounds(units: np.ndarray, centres: np.ndarray, radius: np.ndarray) -> np.ndarray:
+    """The highest cosine that each vector can have with any vector of each cell.
+
+    A cell holds vectors at an angle of at most ``radius`` to its centre.  Angles
+    obey the triangle inequality, so none is closer than the rest of the way.
+    """
+    angle = np.arccos(np.clip(units @ centres.T, -1, 1))
+    return np.cos(np.clip(angle - radius, 0, np.pi))
+
+
+def pruned_top_k(vectors: DataFrame, k: int, cells: int | None = None,
+                 block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Exact top-``k`` among ``vectors`` (``id, vector``), skipping cells that hold nothing near.
+
+    Every vector lies in the cell of its nearest pivot and searches the cells
+    closest to it first.  Its ``k``-th best cosine then rules out all cells whose
+    upper bound is lower; only the others are searched.  Returns what
+    :func:`blocked_top_k` returns.  Zero vectors have cosine 0 with all others.
+    """
+    vectors = stored(vectors.select("id", "vector"), "vectors")
+    is_zero = F.forall("vector", lambda x: x == 0)
+    usable = vectors.where(~is_zero)
+    n = vectors.count()
+    wanted = cells or min(MAX_CELLS, max(1, math.isqrt(n)))
+    pivots = usable.orderBy(F.xxhash64("id"), "id").limit(wanted).collect()
+    zeros = vectors.where(is_zero)
+    # A zero vector's neighbours are the first ids of all, as every cosine is 0.
+    first = [r.id for r in vectors.select("id").orderBy("id").limit(k + 1).collect()]
+    of_zeros = rank_neighbours(
+        zeros.select(F.col("id").alias("query"), F.explode(F.lit(first).cast("array<string>")).alias("candidate"),
+                     F.lit(0.0).alias("similarity")).where("query <> candidate"), k, key="query", other="candidate"
+    ).select("query", "rank", "candidate", "similarity")
+    if not pivots:
+        return of_zeros
+    centres = _unit_rows([p.vector for p in pivots], [p.id for p in pivots])
+
+    def place(batches):
+        for pdf in batches:
+            if len(pdf):
+                near = _unit_rows([*pdf["vector"], pivots[0].vector], [*pdf["id"], pivots[0].id])[:-1] @ centres.T
+                yield pd.DataFrame({"id": pdf["id"], "vector": pdf["vector"], "cell": near.argmax(axis=1).astype("int32"),
+                                    "angle": np.arccos(np.clip(near.max(axis=1), -1, 1))})
+
+    kind = vectors.schema["vector"].dataType.simpleString()
+    placed = stored(usable.mapInPandas(place, f"id string, vector {kind}, cell int, angle double"), "placed-vectors")
+    radius = np.full(len(centres), -np.inf)
+    for r in placed.groupBy("cell").agg(F.max("angle").alias("angle")).collect():
+        # A little wider, so rounding never hides a vector at the very edge.
+        radius[r.cell] = r.angle + 1e-7
+
+    def choose(pdf: pd.DataFrame, searched_first: bool) -> list[np.ndarray]:
+        bound = cell_bounds(_unit_rows(pdf["vector"]), centres, radius)
+        start = np.argsort(-(_unit_rows(pdf["vector"]) @ centres.T), axis=1, kind="stable")[:, :FIRST_CELLS]
+        if searched_first:
+            return list(start)
+        np.put_along_axis(bound, start, -np.inf, axis=1)
+        return [np.flatnonzero(b >= s - 1e-9) for b, s in zip(bound, pdf["least"])]
+
+    def route(searched_first: bool):
+        def run(batches):
+            for pdf in batches:
+                if len(pdf):
+                    yield pd.DataFrame({"id": pdf["id"], "vector": pdf["vector"], "parts": choose(pdf, searched_first)})
+        return run
+
+    def search(queries: DataFrame, searched_first: bool) -> DataFrame:
+        asked = queries.mapInPandas(route(searched_first), f"id string, vector {kind}, parts array<int>")
+        return blocked_top_k(asked.select(F.explode("parts").alias("part"), "id", "vector"),
+                             placed.select(F.col("cell").alias("part"), "id", "vector"), k, block_rows)
+
+    near = stored(search(placed, True), "near-vectors")
+    least = near.where(F.col("rank") == k).select(F.col("query").alias("id"), F.col("similarity").alias("least"))
+    open_queries = placed.join(least, "id", "left").fillna(-2.0, ["least"])
+    columns = ["query", "candidate", "similarity"]
+    # Zero vectors matter to queries with a k-th cosine of 0 or less; k of them are enough.
+    some_zeros = [r.id for r in zeros.select("id").orderBy("id").limit(k).collect()]
+    beside = open_queries.where("least <= 0").select(
+        F.col("id").alias("query"), F.explode(F.lit(some_zeros).cast("array<string>")).alias("candidate"),
+        F.lit(0.0).alias("similarity"))
+    every = near.select(columns).union(search(open_queries, False).select(columns)).union(beside)
+    return rank_neighbours(every, k, key="query", other="candidate").select(
+        "query", "rank", "candidate", "similarity").union(of_zeros)
+
+
 def rank_neighbours(scores: DataFrame, k: int = 10, key: str = "keyword",
                     other: str = "synonym") -> DataFrame:
     """Number each key's candidates from 1, best first (ties by candidate), keep ``k``.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from cilex.operators import graph as G
 from cilex.operators import neighbours as NB
@@ -124,3 +125,35 @@ def test_connected_components(spark):
     ed = spark.createDataFrame(sorted(edges), "a string, b string")
     got = {r.node: (r.component, r.size) for r in G.connected_components(nd, ed).collect()}
     assert got == want
+
+
+def test_pruned_search_equals_all_pairs_and_skips_cells(spark):
+    rng = np.random.default_rng(9)
+    centres = rng.normal(size=(12, 10))
+    rows = [(f"w{i:03}", centres[i % 12] + 0.1 * rng.normal(size=10)) for i in range(400)]
+    rows += [(f"z{i}", np.zeros(10)) for i in range(15)] + [("same", rows[5][1]), ("minus", -rows[5][1])]
+    v = vectors_df(spark, rows)
+    for k in (3, 20):
+        want = {(r.keyword, r.rank): (r.synonym, round(r.similarity, 9)) for r in NB.nearest_words(v, k).collect()}
+        got = NB.pruned_top_k(v.withColumnRenamed("word", "id"), k).collect()
+        assert {(r.query, r.rank): (r.candidate, round(r.similarity, 9)) for r in got} == want
+    units = np.array([r[1] / np.linalg.norm(r[1]) for r in rows[:400]])
+    bounds = NB.cell_bounds(units, units[:12], np.full(12, 0.3))
+    near = units @ units[:12].T >= np.cos(0.3)
+    # No vector of a cell is closer than its bound, and most cells are out of reach of a close neighbour.
+    assert all((units[i] @ units[near[:, c]].T <= bounds[i, c] + 1e-9).all() for i in range(0, 400, 7) for c in range(12))
+    assert (bounds < 0.9).mean() > 0.7
+
+
+def test_pruned_search_of_few_or_only_zero_vectors(spark):
+    for rows in ([], [("a", [0.0, 0.0]), ("b", [0.0, 0.0])], [("a", [1.0, 0.0])], [("a", [1.0, 0.0]), ("b", [0.0, 0.0])]):
+        v = vectors_df(spark, rows)
+        got = {(r.query, r.rank, r.candidate, r.similarity) for r in NB.pruned_top_k(v.withColumnRenamed("word", "id"), 3).collect()}
+        ids = [i for i, _ in rows]
+        assert got == {(a, 1, b, 0.0) for a in ids for b in ids if a != b}
+
+
+def test_vectors_without_a_cosine_are_named(spark):
+    for bad in ([1.0], [float("nan"), 1.0]):
+        with pytest.raises(Exception, match="odd one"):
+            NB.nearest_words(vectors_df(spark, [("a", [1.0, 0.0]), ("b", [0.0, 1.0]), ("odd one", bad)]), 2).collect()
