@@ -197,8 +197,12 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     """The mixture itself: a row of ``docs`` for each use of a document.
 
     Documents stay whole: the use at which a source's target ends counts if at
-    least half of the document's words fall within it.
+    least half of the document's words fall within it.  The documents that a
+    shard has drawn come together, in slices that tasks share out, and in random
+    order, so repeated uses of a document don't follow each other.
     """
-    mixed = mix(docs, keep=tuple(docs.columns))
-    return (mixed.withColumn("use", F.explode("uses")).where(2 * F.col("use.words") >= F.col("size"))
-            .select("row.*"))
+    uses = mix(docs, keep=tuple(docs.columns)).select("row", "size", F.posexplode("uses").alias("turn", "use"))
+    order = F.xxhash64(F.lit(1), "row.doc_id", "turn")
+    return (uses.where(2 * F.col("use.words") >= F.col("size"))
+            .withColumn("slice", F.pmod(F.shiftright(order, 32), F.lit(BUCKETS))).withColumn("order", order)
+            .repartition("use.shard", "slice").sortWithinPartitions("use.shard", "order").select("row.*"))
