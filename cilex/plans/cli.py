@@ -8,8 +8,13 @@
   ``ES_HOST`` and ``ES_PORT``), ``--output_topic``, or a CSV table at ``--output_path``.
 * ``log_extract``: copy the index hits of ``--hits`` logged from ``--start`` up to
   ``--end`` to ``--output_topic``.
+* ``nightly_report`` and ``nightly_model``: copy these hits to ``--input_topic``,
+  then report on exactly them, or train a model on them.  What the run writes lies
+  under ``--output_path``, a new folder; the report also goes to the search index
+  if ``--output_channel`` is ``ELK``, and becomes a CSV table if it is ``Excel``.
 * ``corpus_stream`` and ``report_stream``: read the topic every ``--interval`` and
-  write cleaned lines or reports to ``--output_path``.
+  write cleaned lines or reports to ``--output_path``, until the process gets a
+  termination signal; the next start goes on from there.
 
 An unknown channel or operation, or a missing option, exits with status 1.
 """
@@ -20,7 +25,9 @@ import argparse
 import datetime as dt
 import json
 import os
+import signal
 import sys
+import threading
 import urllib.request
 
 from pyspark.sql import SparkSession
@@ -36,11 +43,14 @@ from cilex.sources import topic as TS
 from cilex.streaming import jobs as ST
 
 ACTIONS = {"model_builder": "build_model", "report_generator": "generate_report", "log_extract": "extract_logs",
-           "corpus_stream": "stream_corpus", "report_stream": "stream_report"}
+           "nightly_report": "report_hits", "nightly_model": "train_on_hits", "corpus_stream": "stream_corpus", "report_stream": "stream_report"}
 # Options that an action cannot do without.
 NEEDED = {"build_model": ("servers", "stop_words", "model_save_path"),
           "generate_report": ("servers", "stop_words", "model_save_path", "model_date"),
           "extract_logs": ("servers", "hits", "start", "end", "output_topic"),
+          "report_hits": ("servers", "hits", "stop_words", "model_save_path", "model_date", "output_channel",
+                          "output_path"),
+          "train_on_hits": ("servers", "hits", "stop_words", "model_save_path", "output_path"),
           "stream_corpus": ("servers", "output_path"),
           "stream_report": ("servers", "stop_words", "model_save_path", "model_date", "output_path")}
 
@@ -61,6 +71,7 @@ def parse_args(argv=None) -> argparse.Namespace:
     p.add_argument("--index_url", default=None)
     p.add_argument("--index_prefix", default=os.environ.get("ES_OUTPUT_INDEX", "ci-synonyms"))
     p.add_argument("--output_path", help="folder for the report as a wide CSV table, or for a stream's tables")
+    p.add_argument("--output_channel", help="where a nightly report goes: " + " or ".join(J.REPORT_CHANNELS))
     p.add_argument("--output_topic", help="Kafka topic that receives the report or the extracted logs")
     p.add_argument("--hits", help="Parquet export of the search index")
     p.add_argument("--start", help="first log time to extract, yyyy-MM-dd HH:mm:ss in UTC")
@@ -91,6 +102,10 @@ def problem_with(args: argparse.Namespace, action: str) -> str | None:
         return f"{args.operation_type} needs {', '.join(missing)}"
     if action == "generate_report" and not (args.output_path or args.output_topic or index_url(args)):
         return "the report has no destination: give --index_url, --output_topic or --output_path"
+    if action == "report_hits" and args.output_channel not in J.REPORT_CHANNELS:
+        return f"unknown output channel {args.output_channel!r}"
+    if action == "report_hits" and args.output_channel == "ELK" and not index_url(args):
+        return "the search index has no address: give --index_url"
     return None
 
 
@@ -131,6 +146,37 @@ def start_stream(spark: SparkSession, action: str, args: argparse.Namespace, sto
                             f"{root}/report", f"{root}/_progress", trigger=trigger)
 
 
+def wait_for_end(query: StreamingQuery) -> None:
+    """Wait until the stream ends or the process is asked to terminate, then stop it."""
+    asked = threading.Event()
+    before = signal.signal(signal.SIGTERM, lambda *_: asked.set())
+    try:
+        while not query.awaitTermination(1):
+            if asked.is_set():
+                query.stop()
+                return
+    finally:
+        signal.signal(signal.SIGTERM, before)
+
+
+def run_on_hits(spark: SparkSession, action: str, args: argparse.Namespace, stop_words: list[str]) -> None:
+    """The nightly jobs on search-index hits."""
+    hits = spark.read.parquet(args.hits)
+
+    def send(messages):
+        SK.write_topic(messages, args.servers, args.input_topic)
+
+    if action == "train_on_hits":
+        run_date = args.run_date or dt.datetime.now(dt.timezone.utc).date().isoformat()
+        J.nightly_model(hits, stop_words, args.model_save_path, run_date, args.output_path, args.start, args.end, send,
+                        num_partitions=args.num_partitions)
+        return
+    url = index_url(args)
+    J.nightly_report(hits, stop_words, M.model_store(spark, args.model_save_path), args.model_date, args.output_channel,
+                     args.output_path, args.start, args.end, send, http_transport(url) if url else None,
+                     args.index_prefix)
+
+
 def main(argv=None) -> int:
     args = parse_args(argv)
     action = choose_action(args.input_channel, args.operation_type)
@@ -145,7 +191,10 @@ def main(argv=None) -> int:
         return 0
     stop_words = C.stop_word_list(spark.read.parquet(args.stop_words)) if args.stop_words else []
     if action.startswith("stream_"):
-        start_stream(spark, action, args, stop_words).awaitTermination()
+        wait_for_end(start_stream(spark, action, args, stop_words))
+        return 0
+    if action.endswith("_hits"):
+        run_on_hits(spark, action, args, stop_words)
         return 0
     topic = TS.read_topic(spark, args.servers, args.input_topic)
     if action == "build_model":

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import signal
 
 from cilex.plans import cli
 from tests.conftest import data_dir
@@ -75,3 +77,36 @@ def test_corpus_stream_writes_lines(spark, scratch, monkeypatch):
     query.processAllAvailable()
     query.stop()
     assert cli.ST.read_lines_table(spark, f"{scratch}/lines").count() > 0
+
+
+def test_nightly_report_of_a_window(spark, scratch, monkeypatch, capsys):
+    folder = data_dir("sf0.001")
+    sent = stand_in_topic(spark, monkeypatch, folder)
+    vectors = spark.read.parquet(f"{folder}/model_vectors.parquet")
+    day: dt.date = vectors.selectExpr("max(model_date)").first()[0]
+    vectors.write.partitionBy("model_date").parquet(f"{scratch}/models")
+    args = ["--input_channel", "Kafka", "--operation_type", "nightly_report", "--servers", "broker.invalid:9092",
+            "--hits", f"{folder}/indexed_logs.parquet", "--stop_words", f"{folder}/stop_words.parquet",
+            "--model_save_path", f"{scratch}/models", "--model_date", day.isoformat(), "--output_path", f"{scratch}/run"]
+    assert cli.main([*args, "--output_channel", "excel"]) == 1 and not sent
+    assert cli.main([*args, "--output_channel", "ELK"]) == 1 and "--index_url" in capsys.readouterr().err
+    assert cli.main([*args, "--output_channel", "Excel"]) == 0
+    assert sent == [("ci-logs", spark.read.parquet(f"{scratch}/run/log_topic").count())]
+    assert spark.read.option("header", True).csv(f"{scratch}/run/report_table").count() > 0
+
+
+def test_a_termination_signal_stops_the_stream():
+    class Stream:
+        """Stands in for a stream that never ends by itself."""
+        stopped = False
+
+        def awaitTermination(self, timeout):
+            os.kill(os.getpid(), signal.SIGTERM)
+            return False
+
+        def stop(self):
+            self.stopped = True
+
+    stream = Stream()
+    cli.wait_for_end(stream)
+    assert stream.stopped
