@@ -9,7 +9,7 @@ winners.  No task ever holds more than two blocks, no pair of rows is
 materialised, and nothing passes through the driver except the block counts.
 
 The same kernel serves the approximate search: vectors are first routed to
-inverted lists (k-means cells) and only lists a query probes are paired.
+k-means cells of limited size, and only cells that a query searches are paired.
 
 Scores are cosines in double precision; a zero vector scores 0 with every
 vector; ties order by id ascending in code-point order; a query never lists
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cilex.session import checkpoint_dir, stored
+from cilex.session import stored
 
 DEFAULT_BLOCK_ROWS = 4096
 # Query rows scored per matrix product inside a task (bounds task memory to
@@ -340,21 +340,16 @@ def similar_word_pairs(vectors: DataFrame, threshold: float = 0.9,
         q_ids = qdf["id"].to_numpy(dtype=object)
         c_ids = cdf["id"].to_numpy(dtype=object)
         qm, cm = _unit_rows(qdf["vector"]), _unit_rows(cdf["vector"])
-        rows_a, rows_b, rows_s = [], [], []
+        found = []
         for start in range(0, len(q_ids), QUERY_CHUNK):
             s = qm[start:start + QUERY_CHUNK] @ cm.T
             ri, ci = np.nonzero(s >= threshold)
-            for r, cix in zip(ri.tolist(), ci.tolist()):
-                a, b = q_ids[start + r], c_ids[cix]
-                if a == b or (same and not a < b):
-                    continue
-                lo, hi = (a, b) if a < b else (b, a)
-                rows_a.append(lo)
-                rows_b.append(hi)
-                rows_s.append(float(s[r, cix]))
-        return pd.DataFrame({"word_a": pd.Series(rows_a, dtype=object),
-                             "word_b": pd.Series(rows_b, dtype=object),
-                             "similarity": pd.Series(rows_s, dtype="float64")})
+            a, b = q_ids[start + ri], c_ids[ci]
+            ordered = (a < b).astype(bool)
+            keep = ordered if same else np.ones(len(a), dtype=bool)
+            found.append(pd.DataFrame({"word_a": np.where(ordered, a, b)[keep], "word_b": np.where(ordered, b, a)[keep],
+                                       "similarity": s[ri, ci][keep]}))
+        return pd.concat(found)
 
     return (q.groupBy("qb", "cb").cogroup(c.groupBy("qb", "cb"))
             .applyInPandas(kernel, _PAIR_SCHEMA))
@@ -440,66 +435,98 @@ def similar_word_edges(vectors: DataFrame, threshold: float = 0.9,
             .applyInPandas(kernel, _EDGE_SCHEMA))
 
 
-def approx_nearest_words(vectors: DataFrame, k: int = 10, lists: int | None = None,
-                         probes: int | None = None, seed: int = 7, iterations: int = 5,
-                         init_mode: str = "random",
-                         block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """Approximate top-``k`` neighbours with an inverted-file index.
-
-    Unit vectors are clustered with MLlib k-means into ``lists`` cells (about
-    the square root of the vocabulary by default).  Each word is stored in its
-    nearest cell and searches its ``probes`` nearest cells, so a query is
-    scored against roughly ``probes / lists`` of the vocabulary.  Returned
-    scores are exact cosines; only recall is traded.  Zero vectors have no
-    direction and are not searched as keywords.
+# The approximate search: words per cell, cells that each word searches, groups of cells in
+# which it looks for them, and words from which the centres of a group are learnt at most.
+CELL_WORDS = 128
+PROBED_CELLS = 8
+PROBED_GROUPS = 4
+FIT_WORDS = 20_000
+
+
+def _centres(units: np.ndarray, count: int, turns: int = 6) -> np.ndarray:
+    """Directions of about ``count`` cells of unit vectors, by k-means on the cosine."""
+    centres = units[:count].copy()
+    for _ in range(turns):
+        sums = np.zeros_like(centres)
+        np.add.at(sums, (units @ centres.T).argmax(axis=1), units)
+        norms = np.linalg.norm(sums, axis=1)
+        centres[norms > 0] = sums[norms > 0] / norms[norms > 0, None]
+    # Copies of one vector can start several cells, of which only the first gets words.
+    return centres[np.unique((units @ centres.T).argmax(axis=1))]
+
+
+def word_cells(vectors: DataFrame, cell_words: int = CELL_WORDS, probes: int = PROBED_CELLS) -> DataFrame:
+    """The cell of each word and the cells it searches: ``word, vector, home, cells``.
+
+    Cells have two levels.  Words are put into groups, whose number grows with
+    the square root of the vocabulary, and each group is divided into cells of
+    about ``cell_words`` words.  A word looks for its ``probes`` nearest cells in
+    the few groups nearest to it, so it meets neither all words nor all centres.
+    Centres are learnt from up to ``FIT_WORDS`` words a group; every word is
+    indexed.  All centres go to each task: one per ``cell_words`` vectors of a
+    model that its training held in one process.  Zero vectors are left out.
     """
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.functions import array_to_vector
-
-    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda acc, x: acc + x.cast("double") * x))
-    unit = (vectors.select("word", "vector", norm.alias("_n"))
-            .where(F.col("_n") > 0)
-            .select("word", "vector",
-                    F.transform("vector", lambda x: x.cast("double") / F.col("_n")).alias("unit")))
-    n = unit.count()
+    usable = stored(vectors.where(F.exists("vector", lambda x: x != 0))
+                    .select("word", "vector", F.xxhash64("word").alias("order")), "word-vectors")
+    n = usable.count()
+    kind = usable.schema["vector"].dataType.simpleString()
     if n == 0:
-        return nearest_words(vectors, k, queries=unit.select("word"), block_rows=block_rows)
-    n_lists = lists or max(1, int(round(math.sqrt(n / 2))))
-    n_lists = min(n_lists, n)
-    n_probes = probes or max(2, math.ceil(n_lists / 8))
-    n_probes = min(n_probes, n_lists)
-    feats = unit.select("word", "vector", array_to_vector("unit").alias("features"))
-    feats = feats.persist()
-    try:
-        model = KMeans(k=n_lists, seed=seed, maxIter=iterations, initMode=init_mode,
-                       featuresCol="features").fit(feats)
-    finally:
-        feats.unpersist()
-    centres = np.stack([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
-    cn = np.linalg.norm(centres, axis=1)
-    centres = centres / np.where(cn > 0, cn, 1.0)[:, None]
-    n_cells = centres.shape[0]
-    probe_count = min(n_probes, n_cells)
-
-    def route(batches):
+        return usable.select("word", "vector", F.lit(0).alias("home"), F.array(F.lit(0)).alias("cells"))
+    sample = usable.orderBy("order", "word").limit(FIT_WORDS).toPandas()
+    groups = _centres(_unit_rows(sample["vector"], sample["word"]), math.ceil(math.sqrt(n / cell_words)))
+
+    def grouped(batches):
+        for pdf in batches:
+            if len(pdf):
+                near = _unit_rows(pdf["vector"], pdf["word"]) @ groups.T
+                yield pdf.assign(group=near.argmax(axis=1).astype("int32"))
+
+    placed = stored(usable.mapInPandas(grouped, f"word string, vector {kind}, order long, group int"), "word-groups")
+    sizes = {r.group: r.words for r in placed.groupBy("group").agg(F.count("*").alias("words")).collect()}
+
+    def divided(pdf: pd.DataFrame) -> pd.DataFrame:
+        group = int(pdf["group"].iloc[0])
+        found = _centres(_unit_rows(pdf.sort_values("place")["vector"]), math.ceil(sizes[group] / cell_words))
+        return pd.DataFrame({"group": group, "centre": list(found)})
+
+    place = F.row_number().over(Window.partitionBy("group").orderBy("order", "word"))
+    cells = (placed.withColumn("place", place).where(F.col("place") <= FIT_WORDS)
+             .groupBy("group").applyInPandas(divided, "group int, centre array<double>").toPandas()
+             .sort_values("group", kind="stable"))
+    centres = np.stack(cells["centre"])
+    first = np.searchsorted(cells["group"], np.arange(len(groups) + 1))
+
+    def routed(batches):
         for pdf in batches:
-            if pdf.empty:
+            if not len(pdf):
                 continue
-            m = np.stack([np.asarray(u, dtype=np.float64) for u in pdf["unit"]])
-            scores = m @ centres.T
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :probe_count]
-            yield pd.DataFrame({
-                "word": pdf["word"].to_numpy(dtype=object),
-                "vector": pdf["vector"],
-                "home": best[:, 0].astype("int32"),
-                "probes": [row.astype("int32").tolist() for row in best],
-            })
-
-    # Routed once and checkpointed: both sides of the search and the block
-    # sizing read it, and routing runs Python over every vector.
-    checkpoint_dir(vectors.sparkSession)
-    routed = (unit.mapInPandas(route, "word string, vector array<float>, home int, probes array<int>")
-              .checkpoint(eager=True))
-    cand = routed.select(F.col("home").alias("part"), F.col("word").alias("id"), "vector")
-    q = routed.select(F.explode("probes").alias("part"), F.col("word").alias("id"), "vector")
-    return _as_neighbours(blocked_top_k(q, cand, k, block_rows))
+            units = _unit_rows(pdf["vector"])
+            near = np.argsort(-(units @ groups.T), axis=1, kind="stable")[:, :PROBED_GROUPS]
+            score = np.full((*near.shape, probes), -np.inf)
+            cell = np.full(score.shape, -1)
+            for group in np.unique(near):
+                row, slot = np.nonzero(near == group)
+                found = units[row] @ centres[first[group]:first[group + 1]].T
+                top = np.argsort(-found, axis=1, kind="stable")[:, :probes]
+                score[row, slot, :top.shape[1]] = np.take_along_axis(found, top, axis=1)
+                cell[row, slot, :top.shape[1]] = first[group] + top
+            score, cell = score.reshape(len(units), -1), cell.reshape(len(units), -1)
+            best = np.take_along_axis(cell, np.argsort(-score, axis=1, kind="stable")[:, :probes], axis=1)
+            yield pd.DataFrame({"word": pdf["word"], "vector": pdf["vector"], "home": best[:, 0].astype("int32"),
+                                "cells": [b[b >= 0].astype("int32") for b in best]})
+
+    return stored(placed.mapInPandas(routed, f"word string, vector {kind}, home int, cells array<int>"), "word-cells")
+
+
+def approx_nearest_words(vectors: DataFrame, k: int = 10, cell_words: int = CELL_WORDS, probes: int = PROBED_CELLS,
+                         block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Approximate top-``k`` neighbours: each word searches a fixed number of cells of limited size.
+
+    See :func:`word_cells`.  A word is compared with about ``probes * cell_words``
+    others however many there are.  Returned scores are exact cosines; only
+    recall is traded.  Zero vectors have no direction and are not searched.
+    """
+    routed = word_cells(vectors, cell_words, probes)
+    held = routed.select(F.col("home").alias("part"), F.col("word").alias("id"), "vector")
+    asked = routed.select(F.explode("cells").alias("part"), F.col("word").alias("id"), "vector")
+    return _as_neighbours(blocked_top_k(asked, held, k, block_rows))

@@ -78,6 +78,34 @@ def test_approximate_search_recall(spark):
     assert all(sorted(x) == list(range(1, len(x) + 1)) for x in ranks.values())
 
 
+def test_approximate_search_compares_as_many_words_in_large_models(spark):
+    rng = np.random.default_rng(8)
+    compared = {}
+    for n in (1000, 8000):
+        topics = rng.normal(size=(n // 40, 24))
+        mat = topics[rng.integers(0, len(topics), n)] + 0.4 * rng.normal(size=(n, 24))
+        v = vectors_df(spark, [(f"w{i:05d}", row) for i, row in enumerate(mat.tolist())])
+        cells = {r.word: r for r in NB.word_cells(v, cell_words=32).collect()}
+        assert len(cells) == n
+        held = {}
+        for r in cells.values():
+            held[r.home] = held.get(r.home, 0) + 1
+            assert r.home == r.cells[0] and len(set(r.cells)) == len(r.cells) <= NB.PROBED_CELLS
+        compared[n] = sum(held.get(c, 0) for r in cells.values() for c in r.cells) / len(cells)
+    assert compared[8000] < 1.5 * compared[1000]
+
+
+def test_approximate_search_among_many_copies(spark):
+    words, mat = random_vectors(600, 16, 4)
+    mat[:200] = mat[0]
+    v = vectors_df(spark, list(zip(words, mat.tolist())))
+    exact = {(r.keyword, r.rank): r.similarity for r in NB.nearest_words(v, 10).collect()}
+    got = {(r.keyword, r.rank): r.similarity for r in NB.approx_nearest_words(v, 10, cell_words=32).collect()}
+    right = sum(abs(exact[key] - s) < 1e-9 for key, s in got.items())
+    assert {key[0] for key in got} == {w for w, row in zip(words, mat) if row.any()}
+    assert right >= 0.7 * len(got)
+
+
 def test_similar_pairs_equal_brute_force(spark):
     words, mat = random_vectors(250, 8, 3, dup=3)
     v = vectors_df(spark, list(zip(words, mat.tolist())))
