@@ -12,7 +12,9 @@ words are compared by document.  Words are compared exactly, not by hash.
 
 A passage that very many documents share does not pile up in one bucket: of
 equal strings that meet in one slice of the input only that of the smallest
-document travels, and the others are settled on the spot.
+document travels, and the others are settled on the spot.  Nor does a very common
+run of ``GRAM`` words in ever new surroundings: the buckets are weighed first, and
+windows from a crowded one are dealt out by all their words instead.
 
 Defined results for odd input: null texts have no words; documents shorter than
 a window keep all words; documents without an id count as the last ones and
@@ -35,6 +37,10 @@ WINDOW = 13
 GRAM = 4
 SLICE_BYTES = 8_000_000
 BUCKETS_PER_PARTITION = 16
+CROWDED = 8
+"""A bucket is crowded if it holds this many times the text of a mean one ..."""
+CROWDED_BYTES = 1_000_000
+"""... and more than this."""
 
 _LAST_ID = (1 << 63) - 1
 _MARKS = "doc_id long, version long, first int, last int"
@@ -59,14 +65,21 @@ def _lowest(values: np.ndarray, size: int) -> np.ndarray:
     return np.minimum(values[:-rest], values[rest:]) if rest else values
 
 
-def _stretches(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First window, number of windows and minimiser of each super-k-mer of a document."""
+def _mixed(values: np.ndarray) -> np.ndarray:
+    return (values ^ values >> np.uint64(29)) * _MIX
+
+
+def _stretches(words: list[bytes], crowded: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First window, number of windows and key of each super-k-mer of a document.
+
+    The key is the minimiser or, if that leads to a ``crowded`` bucket, the hash of the whole window.
+    """
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    grams = _rolling(hashes, GRAM)
-    grams = (grams ^ grams >> np.uint64(29)) * _MIX
-    lowest = _lowest(grams, WINDOW - GRAM + 1)
-    start = np.flatnonzero(np.r_[True, lowest[1:] != lowest[:-1]])
-    return start, np.diff(np.r_[start, len(lowest)]), lowest[start]
+    key = _lowest(_mixed(_rolling(hashes, GRAM)), WINDOW - GRAM + 1)
+    if crowded.any():
+        key = np.where(crowded[key % np.uint64(len(crowded))], _mixed(_rolling(hashes, WINDOW)), key)
+    start = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
+    return start, np.diff(np.r_[start, len(key)]), key[start]
 
 
 def _packed(doc: np.ndarray, version: np.ndarray, first: np.ndarray, count: np.ndarray, texts: list[bytes]) -> bytes:
@@ -87,57 +100,79 @@ def _unpacked(packed: bytes) -> tuple[np.ndarray, bytes]:
     return numbers, zstandard.decompress(packed[16 + size:])
 
 
-def _send(buckets: int):
-    """Pack the super-k-mers of each slice of documents by bucket."""
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int, int, bytes]]]:
+    """Documents in slices of about ``SLICE_BYTES``."""
+    rows, size = [], 0
+    for part in batches:
+        for doc_id, version, text in zip(*part.columns):
+            rows.append((doc_id.as_py(), version.as_py(), text.as_py()))
+            size += len(rows[-1][2])
+            if size >= SLICE_BYTES:
+                yield rows
+                rows, size = [], 0
+    yield rows
 
-    def pack(rows: list[tuple[int, int, bytes]]) -> Iterator[tuple[int, bytes]]:
-        rows.sort(key=lambda r: r[:2])
-        doc, version, first, count, key, texts = [], [], [], [], [], []
-        for doc_id, hashed, text in rows:
-            words = text.split()
-            if len(words) < WINDOW:
-                continue
-            start, n, lowest = _stretches(words)
-            text = b" ".join(words)
-            ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
-            begin = np.r_[0, ends][start]
-            texts += [text[a:b] for a, b in zip(begin.tolist(), (ends[start + n + WINDOW - 2] - 1).tolist())]
-            doc.append(np.full(len(start), doc_id))
-            version.append(np.full(len(start), hashed))
-            first.append(start)
-            count.append(n)
-            key.append(lowest)
-        if not texts:
-            return
-        doc, version, first, count, key = map(np.concatenate, (doc, version, first, count, key))
-        seen: dict[bytes, int] = {}
-        earliest = np.fromiter((seen.setdefault(t, i) for i, t in enumerate(texts)), np.int64, len(texts))
-        settled = doc[earliest] < doc
-        bucket = (key % np.uint64(buckets)).astype(np.int64)
-        bucket[settled] = -1 - int(key[0] % np.uint64(buckets))
-        order = np.argsort(bucket, kind="stable")
-        cuts = np.flatnonzero(np.diff(bucket[order], prepend=np.iinfo(np.int64).min))
-        for part in np.split(order, cuts[1:]):
-            here = int(bucket[part[0]])
-            yield here, _packed(doc[part], version[part], first[part], count[part],
-                                [texts[i] for i in part.tolist()] if here >= 0 else [])
+
+def _strings(rows: list[tuple[int, int, bytes]], crowded: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, list[bytes]]:
+    """The super-k-mers of a slice: document, version, first window and number of windows; bucket; text.
+
+    Those whose text an earlier document of the slice has are settled and get a bucket below 0.
+    """
+    rows.sort(key=lambda r: r[:2])
+    numbers, keys, texts = [], [], []
+    for doc_id, hashed, text in rows:
+        words = text.split()
+        if len(words) < WINDOW:
+            continue
+        start, n, key = _stretches(words, crowded)
+        text = b" ".join(words)
+        ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
+        begin = np.r_[0, ends][start]
+        texts += [text[a:b] for a, b in zip(begin.tolist(), (ends[start + n + WINDOW - 2] - 1).tolist())]
+        numbers.append((np.full(len(start), doc_id), np.full(len(start), hashed), start, n))
+        keys.append(key)
+    if not texts:
+        return [], np.empty(0, np.int64), []
+    numbers, key = [np.concatenate(c) for c in zip(*numbers)], np.concatenate(keys)
+    seen: dict[bytes, int] = {}
+    earliest = np.fromiter((seen.setdefault(t, i) for i, t in enumerate(texts)), np.int64, len(texts))
+    bucket = (key % np.uint64(len(crowded))).astype(np.int64)
+    bucket[numbers[0][earliest] < numbers[0]] = -1 - bucket[0]
+    return numbers, bucket, texts
+
+
+def _weigh(buckets: int):
+    """The bytes of text that each bucket would get from a task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def batch(rows: list) -> pa.RecordBatch:
-            out = list(pack(rows))
-            return pa.RecordBatch.from_arrays(
-                [pa.array([b for b, _ in out], pa.int32()), pa.array([p for _, p in out], pa.binary())],
-                ["bucket", "packed"])
-
-        rows, size = [], 0
-        for part in batches:
-            for doc_id, version, text in zip(*part.columns):
-                rows.append((doc_id.as_py(), version.as_py(), text.as_py()))
-                size += len(rows[-1][2])
-                if size >= SLICE_BYTES:
-                    yield batch(rows)
-                    rows, size = [], 0
-        yield batch(rows)
+        total = np.zeros(buckets)
+        for rows in _slices(batches):
+            _, bucket, texts = _strings(rows, np.zeros(buckets, bool))
+            size = np.fromiter(map(len, texts), np.int64, len(texts))
+            total += np.bincount(bucket[bucket >= 0], size[bucket >= 0], buckets)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(total[used].astype(np.int64))],
+                                         ["bucket", "size"])
+
+    return run
+
+
+def _send(crowded: np.ndarray):
+    """Pack the super-k-mers of each slice of documents by bucket."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _slices(batches):
+            numbers, bucket, texts = _strings(rows, crowded)
+            if not texts:
+                continue
+            order = np.argsort(bucket, kind="stable")
+            cuts = np.flatnonzero(np.diff(bucket[order]))
+            parts = np.split(order, cuts + 1)
+            here = [int(bucket[part[0]]) for part in parts]
+            packed = [_packed(*(n[part] for n in numbers), [texts[i] for i in part.tolist()] if b >= 0 else [])
+                      for b, part in zip(here, parts)]
+            yield pa.RecordBatch.from_arrays([pa.array(here, pa.int32()), pa.array(packed, pa.binary())],
+                                             ["bucket", "packed"])
 
     return run
 
@@ -206,10 +241,20 @@ def _keyed(docs: DataFrame) -> DataFrame:
                        F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
 
 
+def crowded_buckets(docs: DataFrame, buckets: int) -> np.ndarray:
+    """Which buckets minimisers would fill far beyond the mean.  Only one sum per bucket is gathered."""
+    sums = _keyed(docs).mapInArrow(_weigh(buckets), "bucket int, size long").groupBy("bucket").agg(F.sum("size").alias("size"))
+    size = np.zeros(buckets)
+    for row in sums.collect():
+        size[row.bucket] = row["size"]
+    return size > max(CROWDED * size.mean(), CROWDED_BYTES)
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """``doc_id, version, first, last``: runs of words of ``docs`` to remove; runs may overlap."""
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (_keyed(docs).mapInArrow(_send(partitions * BUCKETS_PER_PARTITION), "bucket int, packed binary")
+    crowded = crowded_buckets(docs, partitions * BUCKETS_PER_PARTITION)
+    return (_keyed(docs).mapInArrow(_send(crowded), "bucket int, packed binary")
             .repartition(partitions, "bucket").sortWithinPartitions("bucket").mapInArrow(_judge, _MARKS))
 
 

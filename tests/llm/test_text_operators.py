@@ -101,8 +101,7 @@ def test_crowded_keys_are_compared_in_blocks(spark, monkeypatch):
     assert _groups({v: v for v in values}, lambda a, b: (a, b) in linked or (b, a) in linked) == expected
 
 
-def test_repeated_windows_are_removed(spark):
-    texts = [*TEXTS, " ".join(["new"] * 5 + TEXTS[2].split()[10:40] + ["end"])]
+def check_removal(spark, texts):
     words = [(t or "").split() for t in texts]
     first = {}
     for i, w in enumerate(words):
@@ -118,6 +117,28 @@ def test_repeated_windows_are_removed(spark):
         assert (rows[i].n_words, rows[i].n_removed, rows[i].text) == (len(w), len(w) - len(kept), " ".join(kept))
 
 
+def test_repeated_windows_are_removed(spark):
+    check_removal(spark, [*TEXTS, " ".join(["new"] * 5 + TEXTS[2].split()[10:40] + ["end"])])
+
+
+def test_a_very_common_run_of_words_is_dealt_out(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "CROWDED_BYTES", 0)
+    # Five words that come again and again between others; every tenth text repeats an earlier one's middle.
+    texts = [" ".join(f"a{i * 31 + k} b{i + k} c{k * i} of the said first part" for k in range(12)) for i in range(200)]
+    texts = [t if i % 10 else f"x{i} " + texts[i // 2][40:400] for i, t in enumerate(texts)]
+    docs = documents(spark, texts)
+    crowded = substrings.crowded_buckets(docs, 512)
+    assert 0 < crowded.sum() < 64
+    rows = [(i, 0, t.encode()) for i, t in enumerate(texts)]
+
+    def fullest(crowded):
+        _, bucket, strings = substrings._strings(list(rows), crowded)
+        return max(np.bincount(bucket[bucket >= 0], [len(t) for t, b in zip(strings, bucket) if b >= 0]))
+
+    assert fullest(crowded) < fullest(np.zeros(512, bool)) / 5
+    check_removal(spark, texts)
+
+
 def test_documents_without_an_id_keep_their_own_words(spark):
     passage = " ".join(f"p{i}" for i in range(20))
     # Among so many texts, short hashes of two would coincide.
