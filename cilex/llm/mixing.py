@@ -32,8 +32,8 @@ WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
 SHARDS = 16
 BLOCKS_PER_SHARD = 256
-BUCKETS = 1024
-"""Parts in which the documents of one source are ordered."""
+BUCKET_DOCUMENTS = 10_000
+"""Documents that a task orders at a time if all come from one source; more make more buckets."""
 
 
 def word_count(text: str) -> Column:
@@ -41,6 +41,11 @@ def word_count(text: str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
+def bucket_count(docs: DataFrame) -> int:
+    """In how many parts the documents of a source are ordered.  Few documents have some, too, for all cores."""
+    return max(64, -(-docs.count() // BUCKET_DOCUMENTS))
+
+
 def _source_key() -> Column:
     return F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit(""))
 
@@ -133,19 +138,21 @@ def split_quotas(quotas: DataFrame, shards: int = SHARDS, seed: int = 0) -> Data
 
 
 def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS, shards: int = SHARDS,
-        seed: int = 0, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+        seed: int = 0, keep: tuple[str, ...] = ("doc_id",), parts: int | None = None) -> DataFrame:
     """What the mixture takes from every row of ``docs`` (``doc_id, text, source``).
 
     Returns the columns ``keep`` as the struct ``row`` and ``size``,
     ``source_size``, ``target``, ``taken`` (words, repeats counted) and
     ``uses``: an array with the shard and the number of words of each use.
     Within a partition, documents come by the shard of their first use and then
-    in random order.
+    in random order.  ``parts`` is what :func:`bucket_count` gives, if known.
     """
+    parts = parts or bucket_count(docs)
     shuffled = F.xxhash64(F.lit(seed), "doc_id")
     sized = docs.select(
         F.struct(*keep).alias("row"), _source_key().alias("key"), word_count("text").alias("size"),
-        F.pmod(F.xxhash64(F.lit(seed + 1), "doc_id"), F.lit(BUCKETS)).alias("bucket"),
+        # With the text, as documents without an id would all meet in one bucket.
+        F.pmod(F.xxhash64(F.lit(seed + 1), "doc_id", "text"), F.lit(parts)).alias("bucket"),
         shuffled.alias("order"), F.xxhash64("text").alias("tie"))
     buckets = sized.groupBy("key", "bucket").agg(F.sum("size").alias("bucket_size")).checkpoint()
     sizes = buckets.groupBy("key").agg(F.sum("bucket_size").alias("source_size"))
@@ -201,8 +208,9 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     shard has drawn come together, in slices that tasks share out, and in random
     order, so repeated uses of a document don't follow each other.
     """
-    uses = mix(docs, keep=tuple(docs.columns)).select("row", "size", F.posexplode("uses").alias("turn", "use"))
+    parts = bucket_count(docs)
+    uses = mix(docs, keep=tuple(docs.columns), parts=parts).select("row", "size", F.posexplode("uses").alias("turn", "use"))
     order = F.xxhash64(F.lit(1), "row.doc_id", "turn")
     return (uses.where(2 * F.col("use.words") >= F.col("size"))
-            .withColumn("slice", F.pmod(F.shiftright(order, 32), F.lit(BUCKETS))).withColumn("order", order)
+            .withColumn("slice", F.pmod(F.shiftright(order, 32), F.lit(parts))).withColumn("order", order)
             .repartition("use.shard", "slice").sortWithinPartitions("use.shard", "order").select("row.*"))

@@ -218,6 +218,17 @@ def test_mixture_meets_the_targets(spark):
         assert abs(sum(r.taken for r in rows if sources[r.doc_id] == s) - target) <= 1
 
 
+def test_documents_without_an_id_are_ordered_in_many_buckets(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BUCKET_DOCUMENTS", 5)
+    docs = spark.createDataFrame([(None, f"w{i} a b", "s" if i % 3 else "t") for i in range(1000)],
+                                 "doc_id long, text string, source string")
+    assert mixing.bucket_count(docs) == 200
+    rows = mixing.mix(docs, keep=("text",)).collect()
+    assert len({r.row.text for r in rows}) == len(rows) == 1000
+    taken = {s: sum(r.taken for r in rows if r.source_size == s) for s in (1998, 1002)}
+    assert abs(taken[1998] - 3000 * 5 / 7) <= 1 and abs(taken[1002] - 3000 * 2 / 7) <= 1
+
+
 def test_quotas_are_split_exactly(spark):
     quotas = spark.createDataFrame([([1000, 37, 0, 1],)], "blocks array<long>")
     rows = mixing.split_quotas(quotas, shards=8).collect()
