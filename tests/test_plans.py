@@ -13,9 +13,10 @@ def plan_of(df) -> str:
 def test_corpus_plan_stays_in_the_jvm_and_prunes_columns(spark):
     plan = plan_of(Q.prepare_corpus(spark, data_dir("sf0.001")))
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
-    df = Q.prepare_corpus(spark, data_dir("sf0.001"))
-    scan = df._jdf.queryExecution().executedPlan().toString()
-    assert "struct<value:binary,partition:int,offset:bigint>" in scan
+    # The topic is decoded once into stored records; both reads take only the columns they need.
+    assert "struct<partition:int,offset:bigint,message:string,original_url:string>" in plan
+    topic = plan_of(Q.clean_log_lines(spark, data_dir("sf0.001")))
+    assert "struct<value:binary,partition:int,offset:bigint>" in topic
     # Ranges of an artifact's lines are sorted apart, then put in order.
     assert plan.count("hashpartitioning(artifact_url") == 2
 
