@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import os
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -60,6 +61,25 @@ def test_neighbours_have_exact_scores_and_good_recall(spark):
     assert hits >= 0.9 * 300
 
 
+def test_search_stores_less_than_the_vectors_hold(spark):
+    def held():
+        root = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+        return sum(os.path.getsize(os.path.join(at, name)) for at, _, names in os.walk(root) for name in names)
+
+    x = np.random.default_rng(6).standard_normal((20_000, 32))
+    table = spark.createDataFrame([(i, r) for i, r in enumerate(x.tolist())], "vec_id long, embedding array<float>")
+    before = held()
+    assert ann.nearest_neighbours(table, F.col("vec_id") % 100 == 0).count() == 2000
+    assert held() - before < x.size * 4
+
+
+def test_rows_given_twice_are_one_neighbour(spark):
+    _, _, table = _vectors(spark, 300)
+    once = ann.nearest_neighbours(table, F.col("vec_id") == 7)
+    twice = ann.nearest_neighbours(table.union(table), F.col("vec_id") == 7)
+    assert once.count() == twice.count() == 10
+
+
 def test_few_vectors_are_all_found(spark):
     rows, _, table = _vectors(spark, 6)
     got = ann.nearest_neighbours(table, F.col("vec_id") == 0).collect()
