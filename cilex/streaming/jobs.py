@@ -84,6 +84,17 @@ def _read_batches(spark: SparkSession, path: str, columns: str) -> DataFrame:
     return spark.read.schema(f"{columns}, {BATCH_COL} long").parquet(path)
 
 
+def _spread(batch: DataFrame) -> DataFrame:
+    """What a batch's records are decoded from, dealt evenly to several tasks a core.
+
+    A source can hand out much of a batch as one piece, such as a large topic file;
+    each later step over the kept batch would read that piece in a single task.
+    """
+    spark = batch.sparkSession
+    tasks = max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return batch.select("partition", "offset", "value").repartition(tasks, "partition", "offset")
+
+
 def _start(df: DataFrame, handler, checkpoint: str, trigger: dict | None,
            output_mode: str = "append") -> StreamingQuery:
     trigger = trigger or {"availableNow": True}
@@ -100,7 +111,7 @@ def stream_corpus(stream: DataFrame, lines_path: str, rejects_path: str, checkpo
     was cut into batches.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = _spread(batch).persist()
         decoded = TS.decode_records(batch, keep=("partition", "offset", "value"))
         flat = R.exclude_artifacts(R.flatten_logs(decoded))
         lines = C.clean_log_lines(flat, keep=("result",)).select(
@@ -131,7 +142,7 @@ def stream_report(stream: DataFrame, versions: DataFrame, model_date, stop_words
     vectors = M.load_model_version(versions, model_date).persist()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = _spread(batch).persist()
         lines = C.corpus_lines(batch, stop_words)
         report = RP.generate_report(lines, vectors, k).report
         write_batch(report, out_path, batch_id)

@@ -128,3 +128,13 @@ def test_registered_streams_read_any_topic_table(spark, scratch):
     assert lines.count() == SQ.stream_corpus(spark, f"{scratch}/parts").count() > 0
     for query in (SQ.stream_vocabulary, SQ.stream_corpus, SQ.stream_report):
         assert query(spark, f"{scratch}/broken").collect() == []
+
+
+def test_a_batch_from_one_file_is_dealt_to_several_tasks(spark, scratch):
+    rows = topic_rows([record(f"u{i}", f"line {i} of the log") for i in range(200)])
+    land([spark.createDataFrame(rows, S.TOPIC)], f"{scratch}/in")
+    SJ.stream_corpus(SJ.read_topic_files(spark, f"{scratch}/in"), f"{scratch}/lines", f"{scratch}/rejects",
+                     f"{scratch}/checkpoint").awaitTermination()
+    lines = SJ.read_lines_table(spark, f"{scratch}/lines")
+    assert lines.count() == 200
+    assert lines.select(F.input_file_name()).distinct().count() > 4
