@@ -10,6 +10,7 @@ from cilex.operators import corpus as C
 from cilex.operators import graph as G
 from cilex.operators import neighbours as NB
 from cilex.operators import vocab as V
+from cilex.operators.word_sums import summed_vectors
 from cilex.session import checkpoint_dir
 
 
@@ -60,24 +61,16 @@ def keyword_coverage(lines: DataFrame, vectors: DataFrame, min_tokens: int = 3)
 def artifact_vectors(lines: DataFrame, vectors: DataFrame) -> DataFrame:
     """Mean word vector per artifact, unknown tokens diluting the mean.
 
-    Per-(artifact, word) counts are joined to the model (Catalyst broadcasts
-    it when its measured size allows, else sort-merge joins), then MLlib's
-    ``Summarizer`` sums count-weighted vectors with partial aggregation.
+    Per-(artifact, word) counts meet the model in groups of artifacts (see
+    :mod:`cilex.operators.word_sums`), so no vector is shuffled for each count.
     Artifacts with no known token get a zero vector of the model's dimension.
     """
-    from pyspark.ml.functions import array_to_vector, vector_to_array
-    from pyspark.ml.stat import Summarizer
-
     counts = V.stored_word_counts(lines)
     totals = counts.groupBy("artifact_url").agg(F.sum("count").alias("tokens"))
     dim_row = vectors.agg(F.max(F.size("vector")).alias("d")).first()
     dim = int(dim_row.d) if dim_row and dim_row.d is not None else 0
-    known = counts.join(vectors.select(F.col("word"), "vector"), "word").select(
-        "artifact_url", F.col("count").cast("double").alias("w"),
-        array_to_vector(F.transform("vector", lambda x: x.cast("double"))).alias("v"))
-    sums = known.groupBy("artifact_url").agg(
-        vector_to_array(Summarizer.sum(F.col("v"), F.col("w"))).alias("s"),
-        F.sum("w").cast("long").alias("known_tokens"))
+    sums = summed_vectors(counts.select(F.col("artifact_url").alias("id"), "word", "count"), vectors).select(
+        F.col("id").alias("artifact_url"), F.col("vector").alias("s"), F.col("known").alias("known_tokens"))
     zeros = F.array_repeat(F.lit(0.0), dim)
     joined = totals.join(sums, "artifact_url", "left")
     mean = F.when((F.col("tokens") == 0) | F.col("s").isNull(), zeros).otherwise(
