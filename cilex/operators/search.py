@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cilex.functions import text as X
+from cilex.operators.word_sums import summed_vectors
 from cilex.session import stored
 
 
@@ -21,13 +20,10 @@ def text_vectors(texts: DataFrame, vectors: DataFrame) -> DataFrame:
     """``id, vector``: the summed word vectors of every distinct token list (``id, features``).
 
     Repeated words count each time; lists without a known word give no row.
-    Tokens stay with their list while the model is small enough for Spark to
-    send it to all tasks; a larger one is joined by word.
     """
     words = (texts.groupBy("id").agg(F.first("features").alias("features"))
-             .select("id", F.explode_outer("features").alias("word")).where(F.col("word").isNotNull()))
-    doubles = vectors.select("word", array_to_vector(F.transform("vector", lambda x: x.cast("double"))).alias("v"))
-    return words.join(doubles, "word").groupBy("id").agg(vector_to_array(Summarizer.sum(F.col("v"))).alias("vector"))
+             .select("id", F.explode_outer("features").alias("word"), F.lit(1).alias("count")))
+    return summed_vectors(stored(words, "text-words"), vectors).select("id", "vector")
 
 
 def search_similar_failures(lines: DataFrame, vectors: DataFrame, query: str, stop_words: list[str],
