@@ -141,6 +141,12 @@ def test_phrases_equal_a_plain_reading(spark):
     assert got == {u: joined(d, phrases) for u, d in docs.items()}
 
 
+def test_phrases_are_joined_one_artifact_at_a_time(spark):
+    corpus = spark.createDataFrame([("u", ["disk", "full"])], "artifact_url string, features array<string>")
+    plan = PH.join_phrases(corpus)._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapGroupsInPandas" in plan and "ArrowEvalPython" not in plan
+
+
 def test_alignment_undoes_a_rotation(spark):
     rng = np.random.default_rng(2)
     old = rng.normal(size=(150, 100))
