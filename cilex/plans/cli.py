@@ -66,8 +66,8 @@ def parse_args(argv=None) -> argparse.Namespace:
     p.add_argument("--stop_words", help="Parquet table of stop words (word, list_name)")
     p.add_argument("--run_date", help="model version date to write, default today (UTC)")
     p.add_argument("--max_records", type=int, help="cap raw input (first messages)")
-    p.add_argument("--num_partitions", type=int, default=M.TRAINING_PARTITIONS,
-                   help="Word2Vec training partitions; with more than one, vectors differ between runs")
+    p.add_argument("--num_partitions", type=int, default=None,
+                   help="parts in which the corpus is trained; by default its size decides")
     p.add_argument("--index_url", default=None)
     p.add_argument("--index_prefix", default=os.environ.get("ES_OUTPUT_INDEX", "ci-synonyms"))
     p.add_argument("--output_path", help="folder for the report as a wide CSV table, or for a stream's tables")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,6 +44,21 @@ def test_vocabulary_and_training(spark):
     assert set(c) == vocab and c == d
 
 
+def test_training_in_parts_is_repeatable_and_groups_words_by_use(spark):
+    rng = np.random.default_rng(3)
+    # Made-up text: every sentence uses the words of one of four topics.
+    rows = [(f"u{i}", [f"topic{i % 4}word{w}" for w in rng.integers(0, 10, 40)]) for i in range(1600)]
+    corpus = spark.createDataFrame(rows, "artifact_url string, features array<string>").repartition(8)
+    first, again = ({r.word: r.vector for r in M.train_embeddings(c, num_partitions=3).collect()}
+                    for c in (corpus, corpus.repartition(5)))
+    assert first == again and len(first) == 40
+    words = sorted(first)
+    units = np.array([first[w] for w in words])
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    near = np.argsort(-(units @ units.T), axis=1)[:, 1:6]
+    assert np.mean([words[j][:6] == w[:6] for w, js in zip(words, near) for j in js]) > 0.9
+
+
 def test_empty_vocabulary_is_an_error(spark):
     corpus = spark.createDataFrame([("u", ["once", "only"])], "artifact_url string, features array<string>")
     with pytest.raises(M.EmptyVocabularyError):
