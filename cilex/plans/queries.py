@@ -309,7 +309,7 @@ def model_vocabulary_diff(spark, folder, older=None, newer=None):
 
 
 def train_embeddings(spark, folder):
-    """Word2Vec vectors trained on the whole corpus with the application's fixed parameters."""
+    """Skip-gram word vectors trained on the whole corpus with the application's fixed parameters."""
     return M.train_embeddings(C.training_sentences(lines(spark, folder)))
 
 
