@@ -199,8 +199,7 @@ def training_sentences(lines: DataFrame, span: int = SENTENCE_OFFSETS) -> DataFr
 
     Each artifact's lines are cut into consecutive offset ranges of ``span``
     and each range is joined in order, so no artifact, however large, becomes
-    one row.  Word2Vec splits sentences into pieces of 1000 known words
-    anyway; the cut only moves a few context windows to range edges.
+    one row.  The cut only loses the word pairs across range edges.
     """
     keyed = lines.withColumn("chunk", F.floor(F.col("offset") / F.lit(span)).cast("long"))
     entry = F.struct("offset", "features")

@@ -21,7 +21,7 @@ from cilex.sources import topic as TS
 def build_model(topic: DataFrame, stop_words: list[str], store_root: str, run_date,
                 max_records: int | None = None, quarantine: str | None = None,
                 **train_args) -> DataFrame:
-    """Nightly build: topic -> corpus -> Word2Vec -> store under ``run_date``.
+    """Nightly build: topic -> corpus -> word vectors -> store under ``run_date``.
 
     The corpus is fed to training as bounded sentences (consecutive line
     ranges of each artifact) so no artifact becomes one oversized row.
