@@ -173,6 +173,11 @@ def test_pruned_search_equals_all_pairs_and_skips_cells(spark):
     assert (bounds < 0.9).mean() > 0.7
 
 
+def test_vectors_are_sent_to_few_blocks_however_many_there_are():
+    assert [NB.block_count(n) for n in (0, 4096, 20_000, 43_000, 262_144)] == [1, 1, 5, 8, 8]
+    assert NB.block_count(2**20) == 32
+
+
 def test_pruned_search_of_few_or_only_zero_vectors(spark):
     for rows in ([], [("a", [0.0, 0.0]), ("b", [0.0, 0.0])], [("a", [1.0, 0.0])], [("a", [1.0, 0.0]), ("b", [0.0, 0.0])]):
         v = vectors_df(spark, rows)
