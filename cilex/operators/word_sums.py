@@ -1,9 +1,11 @@
 """Sums of word vectors over many texts.
 
-A text's words and a model's vectors meet in groups of texts: each group gets
-the vector of a word once, however many of its texts hold the word, and only
-finished sums leave it.  So what is shuffled are words and their counts, not a
-vector for every word of every text.
+A text's words and a model's vectors meet in groups: each group gets the vector
+of a word once, however many of its texts hold the word, and one sum for each
+text leaves it.  So what is shuffled are words and their counts, not a vector for
+every word of every text.  Where texts are long and many, groups hold a part of
+the texts and a part of the words.  Then neither the whole model goes to every
+group nor a sum of every text leaves it.
 """
 
 from __future__ import annotations
@@ -48,6 +50,19 @@ def _add_up(words: pd.DataFrame, vectors: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"id": ids, "vector": list(sums), "known": known})
 
 
+def word_parts(rows: int, texts: int, words: int, groups: int) -> int:
+    """The number of parts to divide a model's ``words`` into, so that ``groups`` groups exchange least.
+
+    With more parts a word goes to fewer groups, but a text's sum comes in more
+    pieces, each as large as two vectors of a model in single precision.
+    """
+    def sent(parts: int) -> int:
+        sums = 2 * min(texts * parts, rows) if parts > 1 else 0
+        return min(words * -(-groups // parts), rows) + sums
+
+    return min(range(1, groups + 1), key=sent)
+
+
 def summed_vectors(counts: DataFrame, vectors: DataFrame) -> DataFrame:
     """``id, vector, known``: the count-weighted sum of the word vectors of every text, in double precision.
 
@@ -56,11 +71,19 @@ def summed_vectors(counts: DataFrame, vectors: DataFrame) -> DataFrame:
     counts the words that have a vector; texts without one give no row.
     """
     counts = counts.where(F.col("word").isNotNull()).select("id", "word", F.col("count").cast("long").alias("count"))
-    rows = counts.count()
-    groups = max(1, -(-rows // GROUP_ROWS),
-                 min(3 * counts.sparkSession.sparkContext.defaultParallelism, -(-rows // _LEAST_ROWS)))
-    grouped = counts.withColumn("group", F.pmod(F.xxhash64("id"), F.lit(groups)).cast("int"))
+    size = counts.agg(F.count("*").alias("rows"), F.approx_count_distinct("id").alias("texts")).first()
+    groups = max(1, -(-size.rows // GROUP_ROWS),
+                 min(3 * counts.sparkSession.sparkContext.defaultParallelism, -(-size.rows // _LEAST_ROWS)))
+    parts = word_parts(size.rows, size.texts, vectors.count(), groups) if groups > 1 else 1
+    part = F.pmod(F.xxhash64("word"), F.lit(parts))
+    grouped = counts.withColumn("group", (F.pmod(F.xxhash64("id"), F.lit(-(-groups // parts))) * parts + part).cast("int"))
     wanted = grouped.select("group", "word").distinct().join(vectors.select("word", "vector"), "word")
     kind = counts.schema["id"].dataType.simpleString()
-    return (grouped.groupBy("group").cogroup(wanted.toDF(*wanted.columns).groupBy("group"))
+    sums = (grouped.groupBy("group").cogroup(wanted.toDF(*wanted.columns).groupBy("group"))
             .applyInPandas(_add_up, f"id {kind}, vector array<double>, known long"))
+    if parts == 1:
+        return sums
+    pieces = F.collect_list("vector")
+    return sums.groupBy("id").agg(pieces.alias("pieces"), F.sum("known").alias("known")).select(
+        "id", F.aggregate(F.slice("pieces", 2, parts), F.col("pieces")[0],
+                          lambda total, piece: F.zip_with(total, piece, lambda x, y: x + y)).alias("vector"), "known")

@@ -9,6 +9,23 @@ from tests.builders import vectors_df
 
 
 def test_sums_equal_a_join(spark, monkeypatch):
+    _check_sums(spark, monkeypatch)
+
+
+def test_sums_of_a_model_in_parts_equal_a_join(spark, monkeypatch):
+    monkeypatch.setattr(WS, "word_parts", lambda *size: 3)
+    _check_sums(spark, monkeypatch)
+
+
+def test_long_texts_do_not_send_the_whole_model_to_each_group():
+    rows, texts, words, groups = 360_000_000, 300_000, 1_200_000, 360
+    parts = WS.word_parts(rows, texts, words, groups)
+    assert words * -(-groups // parts) + 2 * texts * parts < words * groups / 8
+    # Short texts would exchange more sums than vectors, so the model stays in one part.
+    assert WS.word_parts(480_000_000, 60_000_000, 1_200_000, 480) == 1
+
+
+def _check_sums(spark, monkeypatch):
     monkeypatch.setattr(WS, "GROUP_ROWS", 40)
     monkeypatch.setattr(WS, "_ROWS_AT_ONCE", 7)
     rng = np.random.default_rng(3)
