@@ -84,15 +84,21 @@ def _read_batches(spark: SparkSession, path: str, columns: str) -> DataFrame:
     return spark.read.schema(f"{columns}, {BATCH_COL} long").parquet(path)
 
 
-def _spread(batch: DataFrame) -> DataFrame:
+# Offsets in a row that one task counts words of: they often belong to one artifact.
+NEIGHBOURING_OFFSETS = 256
+
+
+def _spread(batch: DataFrame, together: int = 1) -> DataFrame:
     """What a batch's records are decoded from, dealt evenly to several tasks a core.
 
     A source can hand out much of a batch as one piece, such as a large topic file;
-    each later step over the kept batch would read that piece in a single task.
+    each later step over the batch would read that piece in a single task.  Ranges of
+    ``together`` offsets stay whole.
     """
     spark = batch.sparkSession
     tasks = max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return batch.select("partition", "offset", "value").repartition(tasks, "partition", "offset")
+    return batch.select("partition", "offset", "value").repartition(
+        tasks, "partition", F.floor(F.col("offset") / F.lit(together)))
 
 
 def _start(df: DataFrame, handler, checkpoint: str, trigger: dict | None,
@@ -142,11 +148,10 @@ def stream_report(stream: DataFrame, versions: DataFrame, model_date, stop_words
     vectors = M.load_model_version(versions, model_date).persist()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = _spread(batch).persist()
-        lines = C.corpus_lines(batch, stop_words)
+        # The report stores its word counts in one pass over the batch, so the batch isn't kept.
+        lines = C.corpus_lines(_spread(batch, NEIGHBOURING_OFFSETS), stop_words)
         report = RP.generate_report(lines, vectors, k).report
         write_batch(report, out_path, batch_id)
-        batch.unpersist()
 
     return _start(stream, handle, checkpoint, trigger)
 

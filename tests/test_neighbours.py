@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pytest
 
@@ -178,6 +180,13 @@ def test_vectors_are_sent_to_few_blocks_however_many_there_are():
     assert NB.block_count(2**20) == 32
 
 
+def test_pairs_of_blocks_get_tasks_of_their_own(spark):
+    v = vectors_df(spark, [(f"w{i:02}", [1.0, float(i)]) for i in range(60)])
+    plan = NB.nearest_words(v, 2, block_rows=5)._jdf.queryExecution().executedPlan().toString()
+    tasks = [int(n) for n in re.findall(r"hashpartitioning\(.*qb.*, (\d+)\), REPARTITION_BY_NUM", plan)]
+    assert len(tasks) == 2 and min(tasks) >= NB.block_count(60, 5) ** 2 == 64
+
+
 def test_pruned_search_of_few_or_only_zero_vectors(spark):
     for rows in ([], [("a", [0.0, 0.0]), ("b", [0.0, 0.0])], [("a", [1.0, 0.0])], [("a", [1.0, 0.0]), ("b", [0.0, 0.0])]):
         v = vectors_df(spark, rows)

@@ -138,3 +138,20 @@ def test_a_batch_from_one_file_is_dealt_to_several_tasks(spark, scratch):
     lines = SJ.read_lines_table(spark, f"{scratch}/lines")
     assert lines.count() == 200
     assert lines.select(F.input_file_name()).distinct().count() > 4
+
+
+def test_a_reported_batch_is_read_once_and_not_kept(spark, scratch, monkeypatch):
+    rows = topic_rows([record("u1", "connect timeout retry")] * 3)
+    land([spark.createDataFrame(rows, S.TOPIC)], f"{scratch}/in")
+    vs = vectors_df(spark, [("connect", [1.0, 0.0]), ("retry", [1.0, 1.0])]).withColumn("model_date", F.lit("2026-01-02").cast("date"))
+    kept = []
+    report = RP.generate_report
+
+    def watched(lines, vectors, k):
+        kept.append("InMemoryRelation" in lines._jdf.queryExecution().withCachedData().toString())
+        return report(lines, vectors, k)
+    monkeypatch.setattr(RP, "generate_report", watched)
+    SJ.stream_report(SJ.read_topic_files(spark, f"{scratch}/in"), vs, "2026-01-02", STOP, f"{scratch}/report",
+                     f"{scratch}/checkpoint").awaitTermination()
+    assert kept == [False]
+    assert SJ.read_report_table(spark, f"{scratch}/report").count() == 2
