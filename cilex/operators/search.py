@@ -21,9 +21,10 @@ def text_vectors(texts: DataFrame, vectors: DataFrame) -> DataFrame:
 
     Repeated words count each time; lists without a known word give no row.
     """
-    words = (texts.groupBy("id").agg(F.first("features").alias("features"))
-             .select("id", F.explode_outer("features").alias("word"), F.lit(1).alias("count")))
-    return summed_vectors(stored(words, "text-words"), vectors).select("id", "vector")
+    # Stored as lists: the sums read them several times, and a list is one row however many words it has.
+    distinct = stored(texts.groupBy("id").agg(F.first("features").alias("features")), "distinct-texts")
+    words = distinct.select("id", F.explode_outer("features").alias("word"), F.lit(1).alias("count"))
+    return summed_vectors(words, vectors).select("id", "vector")
 
 
 def search_similar_failures(lines: DataFrame, vectors: DataFrame, query: str, stop_words: list[str],
@@ -43,10 +44,12 @@ def search_similar_failures(lines: DataFrame, vectors: DataFrame, query: str, st
         raise ValueError(f"the model knows no word of the query: {query!r}")
     unit = F.array(*[F.lit(x / norm) for x in found.vector])
 
+    # Written before any shuffle: the words are then only shuffled to find the distinct lists, and the
+    # places of the lines only to meet their similarities.
     texts = stored(
-        lines.select("artifact_url", "partition", "offset", X.features("cleaned_message", stop_words).alias("features"))
-        .groupBy("artifact_url", _digest())
-        .agg(F.min(F.struct("partition", "offset")).alias("at"), F.first("features").alias("features")), "line-words")
+        lines.select("artifact_url", F.struct("partition", "offset").alias("at"),
+                     X.features("cleaned_message", stop_words).alias("features"))
+        .select("artifact_url", "at", "features", _digest()), "line-words")
     dot = F.aggregate(F.zip_with("vector", unit, lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
     close = (text_vectors(texts, vectors).withColumn("length", length).where(F.col("length") > 0)

@@ -17,6 +17,7 @@ from cilex.operators import phrases as PH
 from cilex.operators import search as SE
 from cilex.operators import timeline as TL
 from cilex.plans import jobs as J
+from cilex.session import stored
 from cilex.sources import topic as TS
 from tests.builders import topic_df, vectors_df
 
@@ -176,6 +177,28 @@ def test_search_finds_the_closest_line_of_each_artifact(spark):
         SE.search_similar_failures(lines, vectors, "nothing known", [])
 
 
+def test_search_keeps_each_line_as_one_row_until_its_words_meet_the_model(spark, monkeypatch):
+    kept = []
+
+    def store(rows, name):
+        # Nothing is shuffled before the lines are written.
+        assert name != "line-words" or "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
+        kept.append(stored(rows, name))
+        return kept[-1]
+
+    monkeypatch.setattr(SE, "stored", store)
+    vectors = vectors_df(spark, [("disk", [1, 0]), ("full", [0, 1])])
+    # Made-up lines: repeated, without an artifact, without text, empty, and copies of one position.
+    rows = [(0, "a", "disk full disk full"), (1, "a", "disk full disk full"), (2, None, "full disk disk disk"),
+            (3, "b", None), (4, "c", ""), (5, "d", "disk full disk full"), (5, "d", "disk full disk full")]
+    lines = spark.createDataFrame([(0, *r) for r in rows],
+                                  "partition int, offset long, artifact_url string, cleaned_message string")
+    found = SE.search_similar_failures(lines, vectors, "disk", [])
+    got = sorted((r.rank, r.artifact_url, r.offset, r.similarity) for r in found.collect())
+    assert got == [(1, None, 2, 0.948683), (2, "a", 0, 0.707107), (3, "d", 5, 0.707107), (3, "d", 5, 0.707107)]
+    assert len(kept) == 3 and all(table.count() <= len(rows) for table in kept)
+
+
 def test_nightly_report_checks_before_it_writes(spark, scratch):
     hits = hits_df(spark, [(0, "disk full again"), (60, "disk"), (None, "undated")])
     day = dt.date(2026, 3, 1)
