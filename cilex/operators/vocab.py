@@ -20,17 +20,19 @@ def artifact_word_counts(lines: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("count")))
 
 
-def stored_word_counts(lines: DataFrame, *extra) -> DataFrame:
+def stored_word_counts(lines: DataFrame, *extra, by_artifact: bool = False) -> DataFrame:
     """Occurrences of each word in each artifact, computed now and stored.
 
     For results that read the counts more than once: the lines are decoded and
     tokenized a single time.  Artifacts whose lines hold no token keep a row
     with a null word and count 0.  ``extra`` are further aggregates per
-    (artifact, word) over the columns of ``lines``.
+    (artifact, word) over the columns of ``lines``.  ``by_artifact`` keeps the words of an
+    artifact side by side within each partition, so its URL compresses when they are shuffled.
     """
     checkpoint_dir(lines.sparkSession)
-    return (lines.withColumn("word", F.explode_outer("features")).groupBy("artifact_url", "word")
-            .agg(F.count("word").alias("count"), *extra).checkpoint(eager=True))
+    counts = (lines.withColumn("word", F.explode_outer("features")).groupBy("artifact_url", "word")
+              .agg(F.count("word").alias("count"), *extra))
+    return (counts.sortWithinPartitions("artifact_url") if by_artifact else counts).checkpoint(eager=True)
 
 
 def vocabulary(lines: DataFrame, min_count: int = 3) -> DataFrame:
@@ -50,13 +52,17 @@ def keyword_document_frequency(lines: DataFrame) -> DataFrame:
 def artifact_keywords(lines: DataFrame, min_tokens: int = 3) -> DataFrame:
     """Distinct keywords of each reportable artifact: ``artifact_url, keyword, count``.
 
-    Reportable artifacts have at least ``min_tokens`` tokens; their totals are
-    the sums of the stored per-word counts.
+    Reportable artifacts have at least ``min_tokens`` tokens.  A line with so many
+    makes its artifact reportable by itself, so its words need no look at the
+    artifact's total.  Only words of shorter lines are shuffled to meet the
+    totals, which are the sums of the stored per-word counts.
     """
-    counts = stored_word_counts(lines).where(F.col("word").isNotNull())
+    marked = lines.withColumn("_enough", F.size(F.array_compact("features")) >= min_tokens)
+    counts = (stored_word_counts(marked, F.max("_enough").alias("_enough"), by_artifact=True)
+              .where(F.col("word").isNotNull() & F.col("artifact_url").isNotNull()))
     totals = counts.groupBy("artifact_url").agg(F.sum("count").alias("_t"))
     keep = totals.where(F.col("_t") >= min_tokens).select("artifact_url")
-    return (counts.join(keep, "artifact_url", "left_semi")
+    return (counts.where("_enough").unionByName(counts.where("not _enough").join(keep, "artifact_url", "left_semi"))
             .select("artifact_url", F.col("word").alias("keyword"),
                     F.col("count").cast("long").alias("count")))
 

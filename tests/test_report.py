@@ -9,6 +9,7 @@ from cilex.operators import ids as I
 from cilex.operators import report as RP
 from cilex.operators import vocab as V
 from tests.builders import record, topic_df, vectors_df
+from tests.test_plans import plan_of
 
 STOP = ["the"]
 
@@ -53,6 +54,18 @@ def test_keywords_known_unknown_partition(spark):
     assert not known & unknown
 
 
+def test_words_of_long_lines_do_not_wait_for_the_total_of_their_artifact(spark):
+    # Made-up lines: one long, short ones that add up or not, without an artifact, without words, with a missing word.
+    rows = [("long", ["fail", "build", "fail"]), ("long", ["once"]), ("adds", ["fail", "fail"]), ("adds", ["disk"]),
+            ("short", ["fail", "disk"]), (None, ["fail", "disk", "full"]), ("none", None), ("none", []),
+            ("gap", ["fail", None, None, "disk"])]
+    found = V.artifact_keywords(spark.createDataFrame(rows, "artifact_url string, features array<string>"))
+    assert {tuple(r) for r in found.collect()} == {
+        ("long", "fail", 2), ("long", "build", 1), ("long", "once", 1), ("adds", "fail", 2), ("adds", "disk", 1)}
+    long_lines = plan_of(found).split("Union")[1].split("Join")[0]
+    assert "Scan" in long_lines and "Exchange" not in long_lines
+
+
 def test_report_repeats_a_word_across_artifacts(spark):
     rows = [("u1", "alpha alpha alpha"), ("u2", "alpha bravo zulu"), ("u3", "x")]
     lines = C.corpus_lines(topic_df(spark, [record(u, m) for u, m in rows]), STOP)
