publish_report_index: look keywords up in the model once

Symptom: publishing the report of 1,011,903 messages shuffled 470 MB and read 528 MB of shuffled data.
Evidence: the known and the unknown keywords were found by two separate joins that each shuffled all keywords again, and the neighbour search repeated the numbering to learn which words to search.
Fix: keywords are stored with a mark that says whether the model knows them. The numbering, the neighbour search and the list of unknown keywords read that table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2138 -> 1932 s, shuffle 2.88 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 90 -> 96 s, peak JVM execution memory of a task 537 -> 705 MB; at 6 GB of input CPU 9988 -> 9336 s, shuffle 18.72 -> 11.21 GB, spill 0.00 -> 0.00 GB, read 4.79 -> 4.80 GB, longest task 137 -> 134 s, peak JVM execution memory of a task 772 -> 805 MB; with hot keys, at 1 GB of input CPU 2050 -> 1947 s, shuffle 2.88 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 94 -> 91 s, peak JVM execution memory of a task 537 -> 705 MB.

@@ -13,14 +13,29 @@ from cilex.operators import vocab as V
 from cilex.session import checkpoint_dir
 
 
+def mark_known(keywords: DataFrame, vectors: DataFrame) -> DataFrame:
+    """``artifact_url, keyword, known``: whether the model has a vector for each keyword.
+
+    :func:`known_keywords` and :func:`unknown_keywords` go by the mark where there
+    is one, so keywords that are stored with it meet the model once for both.
+    """
+    words = vectors.select(F.col("word").alias("keyword")).distinct().withColumn("known", F.lit(True))
+    return keywords.join(words, "keyword", "left").select(
+        "artifact_url", "keyword", F.col("known").isNotNull().alias("known"))
+
+
 def known_keywords(keywords: DataFrame, vectors: DataFrame) -> DataFrame:
     """Artifact keywords the model has a vector for: ``artifact_url, keyword``."""
+    if "known" in keywords.columns:
+        return keywords.where("known").select("artifact_url", "keyword")
     words = vectors.select(F.col("word").alias("keyword"))
     return keywords.join(words, "keyword", "left_semi").select("artifact_url", "keyword")
 
 
 def unknown_keywords(keywords: DataFrame, vectors: DataFrame) -> DataFrame:
     """Artifact keywords the model lacks (the report skips them)."""
+    if "known" in keywords.columns:
+        return keywords.where("not known").select("artifact_url", "keyword")
     words = vectors.select(F.col("word").alias("keyword"))
     return keywords.join(words, "keyword", "left_anti").select("artifact_url", "keyword")
 
@@ -59,14 +74,13 @@ def report_documents(neighbours: DataFrame) -> DataFrame:
 def number_reports(known: DataFrame) -> DataFrame:
     """Gapless ids 1..N over known pairs in (artifact_url, keyword) order.
 
-    The pairs are materialised once.  Artifacts are numbered by prefix sums
+    ``known`` is read twice, so it should be stored.  Artifacts are numbered by prefix sums
     of their pair counts (one row per artifact), and keywords are ranked
     within their artifact; a window partition holds one artifact's known
     keywords, at most the model's vocabulary.  The id is the artifact's start
     plus the rank, so recomputing any part gives the same ids.
     """
-    checkpoint_dir(known.sparkSession)
-    pairs = known.select("artifact_url", "keyword").checkpoint(eager=True)
+    pairs = known.select("artifact_url", "keyword")
     counts = pairs.groupBy("artifact_url").agg(F.count(F.lit(1)).alias("pairs"))
     starts = I.prefix_sums(counts, ["artifact_url"], "pairs", out="start")
     in_artifact = Window.partitionBy("artifact_url").orderBy("keyword")
@@ -113,14 +127,13 @@ def generate_report(lines: DataFrame, vectors: DataFrame, k: int = 10,
     artifact), folded into one map per keyword, and joined back to the
     numbered (artifact, keyword) pairs.
     """
-    keywords = V.artifact_keywords(lines, min_tokens)
+    checkpoint_dir(lines.sparkSession)
+    # Stored once: the numbering, the neighbour search and the list of unknown keywords read it.
+    keywords = mark_known(V.artifact_keywords(lines, min_tokens), vectors).checkpoint(eager=True)
     known = known_keywords(keywords, vectors)
     unknown = unknown_keywords(keywords, vectors)
-    # Numbering materialises the known pairs; the neighbour search reads its
-    # keywords from there instead of recomputing the corpus.
     numbered = number_reports(known)
-    neighbours = NB.nearest_words(vectors, k,
-                                  queries=numbered.select(F.col("keyword").alias("word")))
+    neighbours = NB.nearest_words(vectors, k, queries=known.select(F.col("keyword").alias("word")))
     docs = report_documents(neighbours)
     report = (numbered.join(docs, numbered["keyword"] == docs["Keywords"], "left")
               .select("id", "artifact_url", F.col("keyword").alias("Keywords"),

@@ -411,7 +411,7 @@ def report_documents(spark, folder, model_date=None, k: int = K):
 
 def number_reports(spark, folder, model_date=None):
     """Gapless report ids over known (artifact, keyword) pairs in sorted order."""
-    return RP.number_reports(known_keywords(spark, folder, model_date))
+    return RP.number_reports(_written(spark, known_keywords(spark, folder, model_date), "known-keywords"))
 
 
 def _written(spark, rows, name: str):

@@ -66,6 +66,22 @@ def test_words_of_long_lines_do_not_wait_for_the_total_of_their_artifact(spark):
     assert "Scan" in long_lines and "Exchange" not in long_lines
 
 
+def test_marked_keywords_divide_as_a_look_into_the_model_does(spark):
+    rows = [("u1", "fail"), ("u1", "fail"), ("u2", "fail"), (None, "fail"), ("u1", None), ("u1", "other"), ("", "")]
+    keywords = spark.createDataFrame(rows, "artifact_url string, keyword string")
+    vec = vectors_df(spark, [("fail", (1, 0)), ("fail", (1, 1)), ("disk", (0, 1))])
+    marked = RP.mark_known(keywords, vec)
+    for divide in (RP.known_keywords, RP.unknown_keywords):
+        assert sorted(divide(marked, vec).collect(), key=repr) == sorted(divide(keywords, vec).collect(), key=repr)
+
+
+def test_report_looks_its_keywords_up_once(spark):
+    lines = C.corpus_lines(topic_df(spark, [record("u1", "alpha bravo zulu")]), STOP)
+    run = RP.generate_report(lines, vectors_df(spark, [("alpha", (1, 0)), ("bravo", (1, 1))]), k=1)
+    assert "Join" not in plan_of(run.unknown) and "Exchange" not in plan_of(run.unknown)
+    assert [tuple(r) for r in run.unknown.collect()] == [("u1", "zulu")]
+
+
 def test_report_repeats_a_word_across_artifacts(spark):
     rows = [("u1", "alpha alpha alpha"), ("u2", "alpha bravo zulu"), ("u3", "x")]
     lines = C.corpus_lines(topic_df(spark, [record(u, m) for u, m in rows]), STOP)
